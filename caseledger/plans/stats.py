@@ -433,3 +433,57 @@ def first_followups(report: DataFrame, followup: DataFrame) -> DataFrame:
 def followup_latency(spark: SparkSession, source_dir: str) -> DataFrame:
     t = Tables(spark, source_dir)
     return first_followups(t.report, t.report_followup)
+
+
+_DUCK_START = (
+    "CASE WHEN regexp_full_match(trim({c}, ' '), '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}') "
+    "THEN try_strptime(trim({c}, ' '), '%Y-%m-%d')::DATE END"
+)
+
+INCIDENT_SUMMARY_SQL = OPERATIONS_SQL + f"""
+, names AS (SELECT DISTINCT name FROM incident WHERE name IS NOT NULL),
+rs AS (
+  SELECT incident_name, count(*) AS n_rows,
+         count(DISTINCT (agent_code, agent_nr)) FILTER (WHERE agent_code IS NOT NULL AND agent_nr IS NOT NULL) AS n_agents,
+         min({_DUCK_START.format(c='start_date')}) AS first_start, max({_DUCK_START.format(c='end_date')}) AS last_end
+  FROM operation_finished GROUP BY 1
+), os AS (SELECT incident_name, count(*) AS n_operations, count(*) FILTER (WHERE ok) AS n_successful FROM ops GROUP BY 1),
+rp AS (SELECT incident_name, count(*) AS n_reports FROM report GROUP BY 1),
+g AS (SELECT incident_name, avg(grade)::DOUBLE AS mean_grade FROM observation WHERE grade IS NOT NULL GROUP BY 1)
+SELECT n.name, coalesce(rs.n_rows, 0) AS n_rows, coalesce(os.n_operations, 0) AS n_operations,
+       coalesce(os.n_successful, 0) AS n_successful, coalesce(rs.n_agents, 0) AS n_agents,
+       rs.first_start, rs.last_end, coalesce(rp.n_reports, 0) AS n_reports, g.mean_grade
+FROM names n
+LEFT JOIN rs ON rs.incident_name = n.name LEFT JOIN os ON os.incident_name = n.name
+LEFT JOIN rp ON rp.incident_name = n.name LEFT JOIN g ON g.incident_name = n.name
+"""
+
+EQUIPMENT_USAGE_SQL = OPERATIONS_SQL + """
+, keys AS (SELECT DISTINCT name, nr FROM equipment),
+rs AS (
+  SELECT equipment_name, equipment_nr, count(*) AS n_rows,
+         count(DISTINCT (agent_code, agent_nr)) FILTER (WHERE agent_code IS NOT NULL AND agent_nr IS NOT NULL) AS n_agents
+  FROM operation_finished GROUP BY 1, 2
+), pairs AS (
+  SELECT DISTINCT r.equipment_name, r.equipment_nr, o.code_name, o.op_type, o.start_d, o.incident_name, o.ok
+  FROM op_rows r JOIN ops o USING (code_name, op_type, start_d, incident_name)
+), os AS (
+  SELECT equipment_name, equipment_nr, count(*) AS n_operations, count(*) FILTER (WHERE ok) AS n_successful
+  FROM pairs GROUP BY 1, 2
+)
+SELECT k.name, k.nr, coalesce(rs.n_rows, 0) AS n_rows, coalesce(os.n_operations, 0) AS n_operations,
+       coalesce(os.n_successful, 0) AS n_successful, coalesce(rs.n_agents, 0) AS n_agents
+FROM keys k
+LEFT JOIN rs ON rs.equipment_name = k.name AND rs.equipment_nr = k.nr
+LEFT JOIN os ON os.equipment_name = k.name AND os.equipment_nr = k.nr
+"""
+
+FOLLOWUP_LATENCY_SQL = f"""
+WITH r AS (SELECT DISTINCT report_date, title FROM report),
+f AS (SELECT report_date, title, count(*) AS n_followups, min(followup_at) AS first_followup_at
+      FROM report_followup GROUP BY 1, 2)
+SELECT r.report_date, r.title, f.n_followups, f.first_followup_at,
+       CAST(f.first_followup_at::DATE - {_DUCK_START.format(c='r.report_date')} AS INTEGER) AS days_to_first
+FROM r JOIN f ON f.report_date = r.report_date AND f.title = r.title
+WHERE {_DUCK_START.format(c='r.report_date')} IS NOT NULL
+"""
