@@ -181,22 +181,34 @@ def agent_equipment_batch(raw: DataFrame, equipment: DataFrame, agents: DataFram
 INCIDENT_LOG_COLUMNS = ("user_name", "logged_at", "name", "nr", "place")
 
 
-def incident_batch(raw: DataFrame) -> tuple[IntakeResult, DataFrame]:
-    """Accepted incidents and, second, their audit rows (who entered each and when)."""
-    rules = [
+def incident_rules() -> list[tuple[str, Column]]:
+    return [
         ("null_key", _null("name", "nr")),
         ("null_place", _c("place").isNull()),
         ("too_wide", _wide({"name": 30, "place": 30})),
     ]
-    valid, bad = split_valid(raw, rules)
+
+
+def incident_order(df: DataFrame) -> list[Column]:
+    """Earliest entry first, then the smaller number and place; the rest makes it total."""
     first = [_c("entered_at").asc_nulls_last(), _c("nr").asc(), _c("place").asc()]
-    order = _then_all(valid, first, skip=("entered_at", "nr", "place"))
+    return _then_all(df, first, skip=("entered_at", "nr", "place"))
+
+
+def incident_log_of(accepted_rows: DataFrame) -> DataFrame:
+    return accepted_rows.select(
+        _c("entered_by").alias("user_name"), _c("entered_at").alias("logged_at"), "name", "nr", "place"
+    )
+
+
+def incident_batch(raw: DataFrame) -> tuple[IntakeResult, DataFrame]:
+    """Accepted incidents and, second, their audit rows (who entered each and when)."""
+    valid, bad = split_valid(raw, incident_rules())
+    order = incident_order(valid)
     by_name, lost_name = first_wins(valid, ["name"], order, "repeated_name")
     by_nr, lost_nr = first_wins(by_name, ["nr"], order, "repeated_nr")
     accepted = by_nr.select("name", "nr", "place")
-    log = by_nr.select(
-        _c("entered_by").alias("user_name"), _c("entered_at").alias("logged_at"), "name", "nr", "place"
-    )
+    log = incident_log_of(by_nr)
     return _result(accepted, [bad, lost_name, lost_nr], accepted.limit(0).select("name", F.lit("").alias("rule"))), log
 
 
@@ -248,8 +260,9 @@ def typed_operations(df: DataFrame, has_success: bool) -> DataFrame:
     return df.select(*cols)
 
 
-def operation_batch(raw: DataFrame, parents: dict[str, DataFrame], finished: bool = True) -> IntakeResult:
-    valid, bad = operation_checks(raw, parents, finished)
+def operation_order(valid: DataFrame, finished: bool) -> list[Column]:
+    """Earliest entry wins; finished rows then prefer the smaller success (NULL last),
+    ongoing rows the earlier repaired end and the smaller leader key."""
     if finished:
         first = [_c("entered_at").asc_nulls_last(), _c("success").asc_nulls_last()]
         skip = ("entered_at", "success")
@@ -259,7 +272,15 @@ def operation_batch(raw: DataFrame, parents: dict[str, DataFrame], finished: boo
             _c("leader_code").asc_nulls_last(), _c("leader_nr").asc_nulls_last(),
         ]
         skip = ("entered_at", "end_d", "leader_code", "leader_nr")
-    order = _then_all(valid, first, skip=skip)
+    return _then_all(valid, first, skip=skip)
+
+
+OPERATION_KEY_TYPED = tuple(_OP_KEY_TYPED)
+
+
+def operation_batch(raw: DataFrame, parents: dict[str, DataFrame], finished: bool = True) -> IntakeResult:
+    valid, bad = operation_checks(raw, parents, finished)
+    order = operation_order(valid, finished)
     winners, losers = first_wins(valid, _OP_KEY_TYPED, order, "repeated_key")
     losers = losers.drop("start_d", "end_given", "end_d")
     accepted = typed_operations(winners, finished)

@@ -76,6 +76,32 @@ class TableStore:
             raise FileNotFoundError(f"no committed version of table {name} under {self.root}")
         return self.spark.read.parquet(current)
 
+    # -- versions keyed by the caller (stream batches)
+    def write_version(self, df: DataFrame, name: str, version: int) -> str:
+        """Write ``df`` as version ``version`` of ``name``, replacing an earlier attempt."""
+        target = f"{self.path(name)}/v{version:06d}"
+        df.write.mode("overwrite").parquet(target)
+        return target
+
+    def committed_versions(self, name: str) -> list[int]:
+        return [v for v in self.versions(name) if self._committed(f"{self.path(name)}/v{v:06d}")]
+
+    def read_version(self, name: str, version: int) -> DataFrame:
+        return self.spark.read.parquet(f"{self.path(name)}/v{version:06d}")
+
+    def latest_before(self, name: str, version: int) -> int | None:
+        earlier = [v for v in self.committed_versions(name) if v < version]
+        return earlier[-1] if earlier else None
+
+    def read_all_versions(self, name: str, schema=None) -> DataFrame:
+        paths = [f"{self.path(name)}/v{v:06d}" for v in self.committed_versions(name)]
+        if not paths:
+            if schema is None:
+                raise FileNotFoundError(f"no versions of table {name} under {self.root}")
+            return self.spark.createDataFrame([], schema)
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(*paths)
+
     # -- append-only tables
     def write_load(self, df: DataFrame, name: str, load_id: str) -> str:
         """Write one load of an append-only table; writing the same load again replaces it."""
