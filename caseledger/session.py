@@ -67,3 +67,17 @@ def local_session(app: str = "caseledger", cores: int = 8, checkpoint_dir: str |
     if checkpoint_dir:
         builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     return builder.getOrCreate()
+
+
+def materialize(df, label: str = "step"):
+    """Write ``df`` to a new folder under the shared folder and read it back.
+
+    This cuts the lineage like ``checkpoint()`` does, and the result is a plain Parquet
+    relation that may be joined with itself freely.
+    """
+    import uuid
+
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/materialized/{label}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
