@@ -17,10 +17,12 @@ def lenient_date(text: Column | str) -> Column:
     """Read a date text, accepting an unpadded month or day; anything else gives NULL.
 
     Leading and trailing spaces are removed first.  The text must name a real day, so
-    ``2017-02-30`` gives NULL rather than an error.
+    ``2017-02-30`` gives NULL rather than an error.  Behind the pattern guard, Spark's
+    own string-to-date cast does the reading: it accepts one-digit months and days and
+    is much cheaper than a pattern-based parser.
     """
     t = F.trim(_col(text))
-    return F.when(t.rlike(DATE_TEXT_PATTERN), F.try_to_date(t, "y-M-d"))
+    return F.when(t.rlike(DATE_TEXT_PATTERN), t.try_cast("date"))
 
 
 def is_readable_date(text: Column | str) -> Column:

@@ -344,39 +344,39 @@ def _in(col: str, lo: int, hi: int) -> str:
 _OP_FITS = _fits(_OP_WIDTHS)
 
 ACCEPTED_TABLES_SQL = f"""
-WITH et_valid AS (
-  SELECT DISTINCT type_code, ordinal, type_name FROM equipment_type
+WITH et_rows AS (
+  SELECT type_code, ordinal, type_name FROM equipment_type
   WHERE type_code IS NOT NULL AND ordinal IS NOT NULL AND {_in('type_code', -32768, 32767)}
     AND {_in('ordinal', -128, 127)} AND {_fits({'type_name': 20})}
-), et_ok AS (SELECT * FROM et_valid QUALIFY count(*) OVER (PARTITION BY type_code, ordinal) = 1),
-eq_valid AS (
-  SELECT DISTINCT e.* FROM equipment e
+), et_valid AS (SELECT DISTINCT * FROM et_rows), et_ok AS (SELECT * FROM et_valid QUALIFY count(*) OVER (PARTITION BY type_code, ordinal) = 1),
+eq_rows AS (
+  SELECT e.* FROM equipment e
   WHERE name IS NOT NULL AND nr IS NOT NULL AND {_fits({'name': 20, 'description': 30})}
     AND {_in('nr', -32768, 32767)} AND {_in('type_code', -32768, 32767)} AND {_in('ordinal', -128, 127)}
     AND (type_code IS NULL OR ordinal IS NULL
          OR EXISTS (SELECT 1 FROM et_ok t WHERE t.type_code = e.type_code AND t.ordinal = e.ordinal))
-), eq_ok AS (SELECT * FROM eq_valid QUALIFY count(*) OVER (PARTITION BY name, nr) = 1),
-ld_valid AS (
-  SELECT DISTINCT code, nr, coalesce(salary, 13000) AS salary, first_name, last_name, successes, operations,
+), eq_valid AS (SELECT DISTINCT * FROM eq_rows), eq_ok AS (SELECT * FROM eq_valid QUALIFY count(*) OVER (PARTITION BY name, nr) = 1),
+ld_rows AS (
+  SELECT code, nr, coalesce(salary, 13000) AS salary, first_name, last_name, successes, operations,
          success_share
   FROM leader
   WHERE code IS NOT NULL AND nr IS NOT NULL AND {_fits({'code': 1, 'first_name': 25, 'last_name': 25})}
     AND {_in('nr', -128, 127)}
-), ld_ok AS (SELECT * FROM ld_valid QUALIFY count(*) OVER (PARTITION BY code, nr) = 1),
-fa_valid AS (
-  SELECT DISTINCT code, nr, coalesce(salary, 13000) AS salary, first_name, last_name, competence, speciality
+), ld_valid AS (SELECT DISTINCT * FROM ld_rows), ld_ok AS (SELECT * FROM ld_valid QUALIFY count(*) OVER (PARTITION BY code, nr) = 1),
+fa_rows AS (
+  SELECT code, nr, coalesce(salary, 13000) AS salary, first_name, last_name, competence, speciality
   FROM field_agent
   WHERE code IS NOT NULL AND nr IS NOT NULL AND competence IS NOT NULL AND speciality IS NOT NULL
     AND {_fits({'code': 1, 'first_name': 25, 'last_name': 25, 'competence': 30, 'speciality': 30})}
     AND {_in('nr', -128, 127)}
-), fa_ok AS (SELECT * FROM fa_valid QUALIFY count(*) OVER (PARTITION BY code, nr) = 1),
-ae_ok AS (
-  SELECT DISTINCT equipment_name, equipment_nr, agent_code, agent_nr FROM agent_equipment a
+), fa_valid AS (SELECT DISTINCT * FROM fa_rows), fa_ok AS (SELECT * FROM fa_valid QUALIFY count(*) OVER (PARTITION BY code, nr) = 1),
+ae_rows AS (
+  SELECT equipment_name, equipment_nr, agent_code, agent_nr FROM agent_equipment a
   WHERE equipment_name IS NOT NULL AND equipment_nr IS NOT NULL AND agent_code IS NOT NULL AND agent_nr IS NOT NULL
     AND {_in('equipment_nr', -32768, 32767)} AND {_in('agent_nr', -128, 127)}
     AND EXISTS (SELECT 1 FROM eq_ok e WHERE e.name = a.equipment_name AND e.nr = a.equipment_nr)
     AND EXISTS (SELECT 1 FROM fa_ok f WHERE f.code = a.agent_code AND f.nr = a.agent_nr)
-),
+), ae_ok AS (SELECT DISTINCT * FROM ae_rows),
 inc_valid AS (
   SELECT * FROM incident
   WHERE name IS NOT NULL AND nr IS NOT NULL AND place IS NOT NULL AND {_fits({'name': 30, 'place': 30})}
@@ -489,3 +489,113 @@ SELECT date_d AS report_date, title, n_lines, comment, agent_code, agent_nr, lea
        report_type, body
 FROM rp_ok
 """
+
+SALARY_RAISE_SQL = ACCEPTED_TABLES_SQL + """
+SELECT code, nr, salary AS salary_before,
+       CAST(CASE WHEN salary < 60000 AND salary >= 0 THEN (salary * 110 + 50) // 100
+                 WHEN salary < 60000 THEN -((-salary * 110 + 50) // 100)
+                 ELSE salary END AS INTEGER) AS salary
+FROM fa_ok
+"""
+
+_ACCEPTED_OPS_SQL = """
+, ops AS (
+  SELECT code_name, op_type, start_d, incident_name, coalesce(min(success) = 1, false) AS ok
+  FROM opf_ok GROUP BY ALL
+), lead_ops AS (
+  SELECT DISTINCT f.leader_code, f.leader_nr, o.code_name, o.op_type, o.start_d, o.incident_name, o.ok
+  FROM opf_ok f JOIN ops o USING (code_name, op_type, start_d, incident_name)
+  WHERE f.leader_code IS NOT NULL AND f.leader_nr IS NOT NULL
+), lead_stats AS (
+  SELECT leader_code, leader_nr, count(*) AS n, count(*) FILTER (WHERE ok) AS s FROM lead_ops GROUP BY ALL
+)
+"""
+
+LEADER_STATS_REFRESH_SQL = ACCEPTED_TABLES_SQL + _ACCEPTED_OPS_SQL + """
+SELECT l.code, l.nr, l.salary, l.first_name, l.last_name,
+       CAST(coalesce(t.s, 0) AS INTEGER) AS successes, CAST(coalesce(t.n, 0) AS INTEGER) AS operations,
+       CASE WHEN coalesce(t.n, 0) > 0 THEN CAST(((200 * t.s + t.n) // (2 * t.n)) / 100 AS DECIMAL(3,2)) END
+         AS success_share
+FROM ld_ok l LEFT JOIN lead_stats t ON t.leader_code = l.code AND t.leader_nr = l.nr
+"""
+
+OPERATION_STATE_MERGE_SQL = ACCEPTED_TABLES_SQL + """
+, fin AS (
+  SELECT code_name, op_type, start_d AS start_date, incident_name, 'finished' AS state, max(end_d) AS end_date,
+         count(*) AS n_rows, count(DISTINCT (agent_code, agent_nr)) AS n_agents, min(success) AS success
+  FROM opf_ok GROUP BY 1, 2, 3, 4
+), ong AS (
+  SELECT code_name, op_type, start_d AS start_date, incident_name, 'ongoing' AS state, max(end_d) AS end_date,
+         count(*) AS n_rows, count(DISTINCT (agent_code, agent_nr)) AS n_agents, NULL::INTEGER AS success
+  FROM opo_ok o
+  WHERE NOT EXISTS (SELECT 1 FROM opf_ok f WHERE f.code_name = o.code_name AND f.op_type = o.op_type
+                    AND f.start_d = o.start_d AND f.incident_name = o.incident_name)
+  GROUP BY 1, 2, 3, 4
+)
+SELECT * FROM fin UNION ALL SELECT * FROM ong
+"""
+
+OPERATION_CORRECTION_UPSERT_SQL = ACCEPTED_TABLES_SQL + """
+, cv AS (
+  SELECT DISTINCT code_name, op_type, start_date, end_date, incident_name, success, leader_code, leader_nr,
+         equipment_name, equipment_nr, agent_code, agent_nr, entered_at, start_d, end_d
+  FROM opf_valid
+), ranked AS (
+  SELECT *, count(*) OVER k AS n_versions,
+         row_number() OVER (k ORDER BY entered_at DESC, (success IS NOT NULL) DESC, success DESC,
+                            end_d DESC NULLS LAST, leader_code DESC NULLS LAST, leader_nr DESC NULLS LAST) AS r
+  FROM cv
+  WINDOW k AS (PARTITION BY code_name, op_type, start_d, incident_name, equipment_name, equipment_nr, agent_code,
+               agent_nr)
+)
+SELECT code_name, op_type, start_d AS start_date, incident_name, equipment_name, equipment_nr, agent_code, agent_nr,
+       end_d AS end_date, success, leader_code, leader_nr, entered_at, n_versions
+FROM ranked WHERE r = 1
+"""
+
+OPERATIONS_BY_END_LAYOUT_SQL = OPERATION_FINISHED_INTAKE_SQL
+INCIDENT_BY_NR_LAYOUT_SQL = INCIDENT_INTAKE_SQL
+AGENT_INFO_LAYOUT_SQL = ACCEPTED_TABLES_SQL + "SELECT code, nr, speciality, competence FROM fa_ok"
+
+ROLE_EXTRACT_LEADER_SQL = ACCEPTED_TABLES_SQL + """
+SELECT 'leader' AS role, 'field_agent' AS object_name, (SELECT count(*) FROM fa_ok) AS n_rows
+UNION ALL SELECT 'leader', 'operation_ongoing', (SELECT count(*) FROM opo_ok)
+UNION ALL SELECT 'leader', 'operation_finished', (SELECT count(*) FROM opf_ok)
+UNION ALL SELECT 'leader', 'incident', (SELECT count(*) FROM inc_ok)
+UNION ALL SELECT 'leader', 'report', (SELECT count(*) FROM rp_ok)
+UNION ALL SELECT 'leader', 'equipment', (SELECT count(*) FROM eq_ok)
+UNION ALL SELECT 'leader', 'equipment_type', (SELECT count(*) FROM et_ok)
+UNION ALL SELECT 'leader', 'agent_equipment', (SELECT count(*) FROM ae_ok)
+UNION ALL SELECT 'leader', 'leader_stats_view', (SELECT count(*) FROM ld_ok)
+"""
+
+ROLE_EXTRACT_AGENT_SQL = ACCEPTED_TABLES_SQL + """
+SELECT 'agent' AS role, 'leader_names_view' AS object_name, (SELECT count(*) FROM ld_ok) AS n_rows
+UNION ALL SELECT 'agent', 'operation_history_view', (SELECT count(*) FROM opf_ok)
+UNION ALL SELECT 'agent', 'incident_history_join',
+  (SELECT count(*) FROM inc_ok i JOIN opf_ok f ON f.incident_name = i.name)
+UNION ALL SELECT 'agent', 'report', (SELECT count(*) FROM rp_ok)
+"""
+
+FULL_REBUILD_SQL = ACCEPTED_TABLES_SQL + """
+SELECT 'equipment_type' AS table_name, (SELECT count(*) FROM et_ok) AS accepted_rows,
+       (SELECT count(*) FROM equipment_type) - (SELECT count(*) FROM et_rows)
+         + (SELECT count(*) FROM et_valid) - (SELECT count(*) FROM et_ok) AS rejected_rows
+UNION ALL SELECT 'equipment', (SELECT count(*) FROM eq_ok),
+       (SELECT count(*) FROM equipment) - (SELECT count(*) FROM eq_rows)
+         + (SELECT count(*) FROM eq_valid) - (SELECT count(*) FROM eq_ok)
+UNION ALL SELECT 'leader', (SELECT count(*) FROM ld_ok),
+       (SELECT count(*) FROM leader) - (SELECT count(*) FROM ld_rows)
+         + (SELECT count(*) FROM ld_valid) - (SELECT count(*) FROM ld_ok)
+UNION ALL SELECT 'field_agent', (SELECT count(*) FROM fa_ok),
+       (SELECT count(*) FROM field_agent) - (SELECT count(*) FROM fa_rows)
+         + (SELECT count(*) FROM fa_valid) - (SELECT count(*) FROM fa_ok)
+UNION ALL SELECT 'agent_equipment', (SELECT count(*) FROM ae_ok),
+       (SELECT count(*) FROM agent_equipment) - (SELECT count(*) FROM ae_rows)
+UNION ALL SELECT 'incident', (SELECT count(*) FROM inc_ok), (SELECT count(*) FROM incident) - (SELECT count(*) FROM inc_ok)
+UNION ALL SELECT 'operation_finished', (SELECT count(*) FROM opf_ok),
+       (SELECT count(*) FROM operation_finished) - (SELECT count(*) FROM opf_ok)
+UNION ALL SELECT 'operation_ongoing', (SELECT count(*) FROM opo_ok),
+       (SELECT count(*) FROM operation_ongoing) - (SELECT count(*) FROM opo_ok)
+UNION ALL SELECT 'report', (SELECT count(*) FROM rp_ok), (SELECT count(*) FROM report) - (SELECT count(*) FROM rp_ok)
+"""
