@@ -15,8 +15,9 @@ Every input row ends up accepted, rejected (with reasons) or removed as an exact
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,21 +38,43 @@ def reasons_of(rules: Sequence[tuple[str, Column]]) -> Column:
 
 @dataclass
 class IntakeResult:
-    """Outcome of one batch: accepted rows, rejected rows and rule warnings."""
+    """Outcome of one batch: accepted rows, rejected rows and rule warnings.
+
+    ``cached`` holds intermediate frames that the three outputs share; they are kept
+    (memory, then local disk) while the outputs are written and released afterwards.
+    Lost blocks are recomputed from their lineage, so an executor loss costs time only.
+    """
 
     accepted: DataFrame
     rejected: DataFrame
     warnings: DataFrame
+    cached: list[DataFrame] = field(default_factory=list)
+
+    def release(self) -> None:
+        for df in self.cached:
+            df.unpersist()
+        self.cached.clear()
+
 
+def kept(df: DataFrame, cache: list[DataFrame] | None) -> DataFrame:
+    """Persist ``df`` when the caller collects shared frames in ``cache``."""
+    if cache is None:
+        return df
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    cache.append(df)
+    return df
 
-def split_valid(df: DataFrame, rules: Sequence[tuple[str, Column]]) -> tuple[DataFrame, DataFrame]:
+
+def split_valid(
+    df: DataFrame, rules: Sequence[tuple[str, Column]], cache: list[DataFrame] | None = None
+) -> tuple[DataFrame, DataFrame]:
     """(rows breaking no rule, rows breaking some rule with their ``reasons``)."""
-    tagged = df.withColumn("reasons", reasons_of(rules))
+    tagged = kept(df.withColumn("reasons", reasons_of(rules)), cache)
     return tagged.where(F.size("reasons") == 0).drop("reasons"), tagged.where(F.size("reasons") > 0)
 
 
 def first_wins(
-    valid: DataFrame, key: Sequence[str], order: Sequence[Column], reason: str
+    valid: DataFrame, key: Sequence[str], order: Sequence[Column], reason: str, cache: list[DataFrame] | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """One winner per key by ``order``; losers carry ``reasons = [reason]``.
 
@@ -60,17 +83,19 @@ def first_wins(
     holds only the rows sharing that key.
     """
     w = Window.partitionBy(*key).orderBy(*order)
-    ranked = valid.withColumn("_rank", F.row_number().over(w))
+    ranked = kept(valid.withColumn("_rank", F.row_number().over(w)), cache)
     winners = ranked.where(F.col("_rank") == 1).drop("_rank")
     losers = ranked.where(F.col("_rank") > 1).drop("_rank").withColumn("reasons", F.array(F.lit(reason)))
     return winners, losers
 
 
-def collapse_copies(valid: DataFrame, key: Sequence[str], reason: str = "repeated_key") -> tuple[DataFrame, DataFrame]:
+def collapse_copies(
+    valid: DataFrame, key: Sequence[str], reason: str = "repeated_key", cache: list[DataFrame] | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Exact copies collapse; keys held by differing rows are rejected on every row."""
     distinct = valid.distinct()
     w = Window.partitionBy(*key)
-    counted = distinct.withColumn("_variants", F.count(F.lit(1)).over(w))
+    counted = kept(distinct.withColumn("_variants", F.count(F.lit(1)).over(w)), cache)
     accepted = counted.where(F.col("_variants") == 1).drop("_variants")
     rejected = counted.where(F.col("_variants") > 1).drop("_variants").withColumn("reasons", F.array(F.lit(reason)))
     return accepted, rejected

@@ -69,29 +69,45 @@ def operation_frame(rows: DataFrame) -> DataFrame:
     )
 
 
-def _rates(train_ops: DataFrame, members: DataFrame, member: list[str], name: str, prior: float) -> DataFrame:
-    """Smoothed success rate per member over labelled training operations."""
+FOLDS = 5
+
+
+def _fold() -> F.Column:
+    """The cross-fitting fold of an operation, fixed by a hash of its identity."""
+    return F.pmod(F.xxhash64(*IDENTITY), F.lit(FOLDS)).cast("int")
+
+
+def _member_stats(train_ops: DataFrame, members: DataFrame, member: list[str]) -> DataFrame:
+    """Per member and fold: labelled training operations ``n_f`` and successes ``s_f``,
+    with the member's totals ``s`` and ``n`` over all folds."""
     labelled = members.join(train_ops.select(*IDENTITY, "label"), list(IDENTITY)).where(F.col("label").isNotNull())
-    stats = labelled.groupBy(*member).agg(F.sum("label").alias("s"), F.count(F.lit(1)).alias("n"))
-    return stats.select(
-        *member, ((F.col("s") + F.lit(PRIOR_WEIGHT * prior)) / (F.col("n") + F.lit(PRIOR_WEIGHT))).alias(name)
+    by_fold = labelled.groupBy(*member, _fold().alias("fold")).agg(
+        F.sum("label").alias("s_f"), F.count(F.lit(1)).alias("n_f")
     )
+    totals = by_fold.groupBy(*member).agg(F.sum("s_f").alias("s"), F.sum("n_f").alias("n"))
+    return by_fold.join(totals, member)
+
+
+def _smoothed(s: F.Column, n: F.Column, prior: float) -> F.Column:
+    return (s + F.lit(PRIOR_WEIGHT * prior)) / (n + F.lit(PRIOR_WEIGHT))
 
 
 class SuccessFeatures:
-    """Feature builder fitted on the training operations of a finished feed."""
+    """Feature builder fitted on the training operations of a finished feed.
+
+    Rates are cross-fitted: a training operation sees rates computed without the
+    operations of its own fold, so the model learns how far rates measured on other
+    operations carry over, which is what it meets on held-out and ongoing operations.
+    """
 
     def __init__(self, finished: DataFrame, field_agent: DataFrame, train_before: datetime.date = TRAIN_BEFORE):
+        self.train_before = train_before
         ops = operation_frame(finished)
         self.train_ops = ops.where(F.col("start_date") < F.lit(train_before))
         prior_row = self.train_ops.where(F.col("label").isNotNull()).agg(F.avg("label").alias("p"))
         self.prior = prior_row.first()["p"] or 0.5
-        members = self.members(finished)
-        self.agent_rates = _rates(self.train_ops, members, ["agent_code", "agent_nr"], "agent_rate", self.prior)
-        leaders = self.train_ops.select(
-            *IDENTITY, F.col("leader.leader_code").alias("leader_code"), F.col("leader.leader_nr").alias("leader_nr")
-        )
-        self.leader_rates = _rates(self.train_ops, leaders, ["leader_code", "leader_nr"], "leader_rate", self.prior)
+        self.agent_stats = _member_stats(self.train_ops, self.members(finished), ["agent_code", "agent_nr"])
+        self.leader_stats = _member_stats(self.train_ops, self.leaders(self.train_ops), ["leader_code", "leader_nr"])
         self.competence = _competence(field_agent)
 
     @staticmethod
@@ -103,12 +119,31 @@ class SuccessFeatures:
             .distinct()
         )
 
+    @staticmethod
+    def leaders(ops: DataFrame) -> DataFrame:
+        return ops.select(
+            *IDENTITY, F.col("leader.leader_code").alias("leader_code"), F.col("leader.leader_nr").alias("leader_nr")
+        )
+
+    def _folds(self, ops: DataFrame) -> DataFrame:
+        """Per operation: its fold when it is a labelled training operation, else -1."""
+        in_train = (F.col("start_date") < F.lit(self.train_before)) & F.col("label").isNotNull()
+        return ops.select(*IDENTITY, F.when(in_train, _fold()).otherwise(F.lit(-1)).alias("fold"))
+
+    def _rate(self, keyed: DataFrame, stats: DataFrame, member: list[str], name: str) -> DataFrame:
+        totals = stats.select(*member, "s", "n").distinct()
+        own_fold = stats.select(*member, "fold", "s_f", "n_f")
+        out = keyed.join(totals, member, "left").join(own_fold, [*member, "fold"], "left")
+        s = F.coalesce("s", F.lit(0.0)) - F.coalesce("s_f", F.lit(0.0))
+        n = F.coalesce("n", F.lit(0.0)) - F.coalesce("n_f", F.lit(0.0))
+        return out.withColumn(name, _smoothed(s, n, self.prior)).drop("s", "n", "s_f", "n_f")
+
     def features(self, rows: DataFrame) -> DataFrame:
         ops = operation_frame(rows)
-        team = self.members(rows).join(self.agent_rates, ["agent_code", "agent_nr"], "left").join(
-            self.competence, ["agent_code", "agent_nr"], "left"
-        )
-        team = team.withColumn("agent_rate", F.coalesce("agent_rate", F.lit(self.prior)))
+        folds = self._folds(ops)
+        team = self.members(rows).join(folds, list(IDENTITY))
+        team = self._rate(team, self.agent_stats, ["agent_code", "agent_nr"], "agent_rate")
+        team = team.join(self.competence, ["agent_code", "agent_nr"], "left")
         team_stats = team.groupBy(*IDENTITY).agg(
             F.avg("agent_rate").alias("agent_rate_mean"),
             F.min("agent_rate").alias("agent_rate_min"),
@@ -116,12 +151,11 @@ class SuccessFeatures:
             F.avg("competence").alias("competence_mean"),
             F.min("competence").alias("competence_min"),
         )
-        out = ops.join(team_stats, list(IDENTITY), "left").join(
-            self.leader_rates,
-            (F.col("leader.leader_code") == self.leader_rates["leader_code"])
-            & (F.col("leader.leader_nr") == self.leader_rates["leader_nr"]),
-            "left",
+        lead = self.leaders(ops).join(folds, list(IDENTITY))
+        lead = self._rate(lead, self.leader_stats, ["leader_code", "leader_nr"], "leader_rate").select(
+            *IDENTITY, "leader_rate"
         )
+        out = ops.join(team_stats, list(IDENTITY), "left").join(lead, list(IDENTITY), "left")
         filled = {c: -1.0 for c in NUMERIC}
         filled["leader_rate"] = self.prior
         out = out.select(*IDENTITY, "label", F.col("op_type").alias("op_type_cat"),
@@ -146,7 +180,7 @@ def p_success(scored: DataFrame) -> DataFrame:
 def train_and_score(finished: DataFrame, field_agent: DataFrame, train_before: datetime.date = TRAIN_BEFORE):
     """(fitted model, feature builder, test scores with labels)."""
     feats = SuccessFeatures(finished, field_agent, train_before)
-    frame = feats.features(finished).where(F.col("label").isNotNull())
+    frame = feats.features(finished).where(F.col("label").isNotNull()).persist()
     train = frame.where(F.col("start_date") < F.lit(train_before))
     test = frame.where(F.col("start_date") >= F.lit(train_before))
     model = success_pipeline().fit(train)

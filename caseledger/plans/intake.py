@@ -69,11 +69,13 @@ def _nr_rule(bounds: tuple[int, int]) -> Column:
     return _c("nr").isNotNull() & (~_c("nr").between(*bounds) | (_c("nr") == BANNED_NR))
 
 
-def _result(accepted: DataFrame, rejected_parts: Sequence[DataFrame], warnings: DataFrame) -> IntakeResult:
+def _result(
+    accepted: DataFrame, rejected_parts: Sequence[DataFrame], warnings: DataFrame, cache: list[DataFrame]
+) -> IntakeResult:
     rejected = rejected_parts[0]
     for p in rejected_parts[1:]:
         rejected = rejected.unionByName(p)
-    return IntakeResult(accepted, rejected, warnings)
+    return IntakeResult(accepted, rejected, warnings, cache)
 
 
 # --------------------------------------------------------------------------- rosters
@@ -84,13 +86,14 @@ def equipment_type_batch(raw: DataFrame) -> IntakeResult:
         ("out_of_type", any_of(_outside("type_code", SMALLINT), _outside("ordinal", TINYINT))),
         ("too_wide", _wide({"type_name": 20})),
     ]
-    valid, bad = split_valid(raw, rules)
-    accepted, repeated = collapse_copies(valid, ["type_code", "ordinal"])
+    cache: list[DataFrame] = []
+    valid, bad = split_valid(raw, rules, cache)
+    accepted, repeated = collapse_copies(valid, ["type_code", "ordinal"], cache=cache)
     accepted = accepted.select(
         _c("type_code").cast("smallint").alias("type_code"), _c("ordinal").cast("tinyint").alias("ordinal"), "type_name"
     )
     warnings = warnings_of(accepted, ["type_code", "ordinal"], [("ordinal_range", _outside("ordinal", ORDINAL))])
-    return _result(accepted, [bad, repeated], warnings)
+    return _result(accepted, [bad, repeated], warnings, cache)
 
 
 def equipment_batch(raw: DataFrame, types: DataFrame) -> IntakeResult:
@@ -101,9 +104,10 @@ def equipment_batch(raw: DataFrame, types: DataFrame) -> IntakeResult:
         ("out_of_type", any_of(_outside("nr", SMALLINT), _outside("type_code", SMALLINT), _outside("ordinal", TINYINT))),
         ("orphan_type", _c("_orphan")),
     ]
-    valid, bad = split_valid(flagged, rules)
+    cache: list[DataFrame] = []
+    valid, bad = split_valid(flagged, rules, cache)
     valid, bad = valid.drop("_orphan"), bad.drop("_orphan")
-    accepted, repeated = collapse_copies(valid, ["name", "nr"])
+    accepted, repeated = collapse_copies(valid, ["name", "nr"], cache=cache)
     accepted = accepted.select(
         "name",
         _c("nr").cast("smallint").alias("nr"),
@@ -111,15 +115,16 @@ def equipment_batch(raw: DataFrame, types: DataFrame) -> IntakeResult:
         _c("type_code").cast("smallint").alias("type_code"),
         _c("ordinal").cast("tinyint").alias("ordinal"),
     )
-    return _result(accepted, [bad, repeated], accepted.limit(0).select("name", "nr", F.lit("").alias("rule")))
+    return _result(accepted, [bad, repeated], accepted.limit(0).select("name", "nr", F.lit("").alias("rule")), cache)
 
 
 def _person_batch(raw: DataFrame, widths: dict[str, int], extra_rules, salary_band, nr_band, out_cols) -> IntakeResult:
     filled = raw.withColumn("salary", F.coalesce(_c("salary"), F.lit(DEFAULT_SALARY)))
     rules = [("null_key", _null("code", "nr")), *extra_rules,
              ("too_wide", _wide(widths)), ("out_of_type", _outside("nr", TINYINT))]
-    valid, bad = split_valid(filled, rules)
-    accepted, repeated = collapse_copies(valid, ["code", "nr"])
+    cache: list[DataFrame] = []
+    valid, bad = split_valid(filled, rules, cache)
+    accepted, repeated = collapse_copies(valid, ["code", "nr"], cache=cache)
     accepted = accepted.select(*[_c(c).cast("tinyint").alias(c) if c == "nr" else _c(c) for c in out_cols])
     warnings = warnings_of(
         accepted,
@@ -130,7 +135,7 @@ def _person_batch(raw: DataFrame, widths: dict[str, int], extra_rules, salary_ba
             ("denylisted_name", _banned_name()),
         ],
     )
-    return _result(accepted, [bad, repeated], warnings)
+    return _result(accepted, [bad, repeated], warnings, cache)
 
 
 def leader_batch(raw: DataFrame) -> IntakeResult:
@@ -165,7 +170,8 @@ def agent_equipment_batch(raw: DataFrame, equipment: DataFrame, agents: DataFram
         ("orphan_equipment", _c("_no_eq")),
         ("orphan_agent", _c("_no_ag")),
     ]
-    valid, bad = split_valid(flagged, rules)
+    cache: list[DataFrame] = []
+    valid, bad = split_valid(flagged, rules, cache)
     valid, bad = valid.drop("_no_eq", "_no_ag"), bad.drop("_no_eq", "_no_ag")
     accepted = valid.distinct().select(
         "equipment_name",
@@ -173,7 +179,7 @@ def agent_equipment_batch(raw: DataFrame, equipment: DataFrame, agents: DataFram
         "agent_code",
         _c("agent_nr").cast("tinyint").alias("agent_nr"),
     )
-    return _result(accepted, [bad], accepted.limit(0).select(*cols, F.lit("").alias("rule")))
+    return _result(accepted, [bad], accepted.limit(0).select(*cols, F.lit("").alias("rule")), cache)
 
 
 # --------------------------------------------------------------------------- incidents
@@ -203,13 +209,15 @@ def incident_log_of(accepted_rows: DataFrame) -> DataFrame:
 
 def incident_batch(raw: DataFrame) -> tuple[IntakeResult, DataFrame]:
     """Accepted incidents and, second, their audit rows (who entered each and when)."""
-    valid, bad = split_valid(raw, incident_rules())
+    cache: list[DataFrame] = []
+    valid, bad = split_valid(raw, incident_rules(), cache)
     order = incident_order(valid)
-    by_name, lost_name = first_wins(valid, ["name"], order, "repeated_name")
-    by_nr, lost_nr = first_wins(by_name, ["nr"], order, "repeated_nr")
+    by_name, lost_name = first_wins(valid, ["name"], order, "repeated_name", cache)
+    by_nr, lost_nr = first_wins(by_name, ["nr"], order, "repeated_nr", cache)
     accepted = by_nr.select("name", "nr", "place")
     log = incident_log_of(by_nr)
-    return _result(accepted, [bad, lost_name, lost_nr], accepted.limit(0).select("name", F.lit("").alias("rule"))), log
+    empty = accepted.limit(0).select("name", F.lit("").alias("rule"))
+    return _result(accepted, [bad, lost_name, lost_nr], empty, cache), log
 
 
 # --------------------------------------------------------------------------- operations and reports
@@ -226,7 +234,9 @@ def repaired_operations(raw: DataFrame, weeks: int = CLAMP_WEEKS) -> DataFrame:
     return d.withColumn("end_d", clamp_end_date("start_d", "end_given", weeks))
 
 
-def operation_checks(raw: DataFrame, parents: dict[str, DataFrame], has_success: bool) -> tuple[DataFrame, DataFrame]:
+def operation_checks(
+    raw: DataFrame, parents: dict[str, DataFrame], has_success: bool, cache: list[DataFrame] | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Row-local rules of operation intake: (valid rows, rejected rows with reasons)."""
     d = repaired_operations(raw)
     d = flag_missing(d, parents["incident"].select("name"), ["incident_name"], ["name"], "_no_inc")
@@ -240,7 +250,7 @@ def operation_checks(raw: DataFrame, parents: dict[str, DataFrame], has_success:
         ("out_of_type", any_of(*[_outside(c, TINYINT) for c in tiny], _outside("equipment_nr", SMALLINT))),
         ("orphan", any_of(_c("_no_inc"), _c("_no_eq"), _c("_no_ag"), _c("_no_ld"))),
     ]
-    valid, bad = split_valid(d, rules)
+    valid, bad = split_valid(d, rules, cache)
     helper = ["_no_inc", "_no_eq", "_no_ag", "_no_ld"]
     return valid.drop(*helper), bad.drop(*helper, "start_d", "end_given", "end_d")
 
@@ -279,9 +289,10 @@ OPERATION_KEY_TYPED = tuple(_OP_KEY_TYPED)
 
 
 def operation_batch(raw: DataFrame, parents: dict[str, DataFrame], finished: bool = True) -> IntakeResult:
-    valid, bad = operation_checks(raw, parents, finished)
+    cache: list[DataFrame] = []
+    valid, bad = operation_checks(raw, parents, finished, cache)
     order = operation_order(valid, finished)
-    winners, losers = first_wins(valid, _OP_KEY_TYPED, order, "repeated_key")
+    winners, losers = first_wins(valid, _OP_KEY_TYPED, order, "repeated_key", cache)
     losers = losers.drop("start_d", "end_given", "end_d")
     accepted = typed_operations(winners, finished)
     warn_rules = [
@@ -289,7 +300,7 @@ def operation_batch(raw: DataFrame, parents: dict[str, DataFrame], finished: boo
         ("date_order", _c("end_date").isNotNull() & ~written_order_pass("start_date", "end_date")),
     ]
     warnings = warnings_of(accepted, list(OPERATION_KEY), warn_rules)
-    return _result(accepted, [bad, losers], warnings)
+    return _result(accepted, [bad, losers], warnings, cache)
 
 
 def report_batch(raw: DataFrame, parents: dict[str, DataFrame]) -> IntakeResult:
@@ -303,12 +314,13 @@ def report_batch(raw: DataFrame, parents: dict[str, DataFrame]) -> IntakeResult:
         ("out_of_type", any_of(_outside("agent_nr", TINYINT), _outside("leader_nr", TINYINT))),
         ("orphan", any_of(_c("_no_inc"), _c("_no_ag"), _c("_no_ld"))),
     ]
-    valid, bad = split_valid(d, rules)
+    cache: list[DataFrame] = []
+    valid, bad = split_valid(d, rules, cache)
     helper = ["_no_inc", "_no_ag", "_no_ld"]
     valid, bad = valid.drop(*helper), bad.drop(*helper, "date_d")
     first = [_c("entered_at").asc_nulls_last(), _c("n_lines").asc_nulls_last()]
     order = _then_all(valid, first, skip=("entered_at", "n_lines"))
-    winners, losers = first_wins(valid, ["date_d", "title"], order, "repeated_key")
+    winners, losers = first_wins(valid, ["date_d", "title"], order, "repeated_key", cache)
     losers = losers.drop("date_d")
     accepted = winners.select(
         _c("date_d").alias("report_date"), "title", "n_lines", "comment",
@@ -321,7 +333,7 @@ def report_batch(raw: DataFrame, parents: dict[str, DataFrame]) -> IntakeResult:
         ["report_date", "title"],
         [("report_type", ~_c("report_type").isin(*REPORT_TYPES)), ("negative_count", _c("n_lines") < 0)],
     )
-    return _result(accepted, [bad, losers], warnings)
+    return _result(accepted, [bad, losers], warnings, cache)
 
 
 # --------------------------------------------------------------------------- reference statements

@@ -124,6 +124,7 @@ class Registry:
             self.store.write(result.warnings, f"warnings_{name}")
             if log is not None:
                 self.store.write_load(log, INCIDENT_LOG, load_id(self.source_dir))
+            result.release()
             self._built.add(name)
         return self.store.read(name)
 

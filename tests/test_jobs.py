@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from caseledger.plans import intake, jobs
 from caseledger.plans.registry import Registry
 from caseledger.streaming import ingest
-from oracle import assert_same, duck_rows
+from oracle import assert_same, duck_rows, normalized
 
 JOBS = [
     "equipment_type_intake",
@@ -43,7 +43,7 @@ def test_job_matches_reference_sql(spark, name, folder, sf001, odd_dir):
 
 
 def _stored(df):
-    return sorted(tuple(r) for r in df.collect())
+    return normalized([tuple(r) for r in df.collect()])
 
 
 @pytest.mark.parametrize(
@@ -153,9 +153,9 @@ def test_incident_stream_replayed_batch_changes_nothing(spark, sf001, tmp_path):
     a, b = feed.randomSplit([1.0, 1.0], seed=5)
     job.process(a, 0)
     job.process(b, 1)
-    before = sorted(tuple(r) for r in job.accepted().collect())
+    before = _stored(job.accepted())
     job.process(b, 1)
-    after = sorted(tuple(r) for r in job.accepted().collect())
+    after = _stored(job.accepted())
     assert before == after
     assert_same(job.accepted(), intake.INCIDENT_INTAKE_SQL, sf001)
 
