@@ -167,7 +167,7 @@ def success_pipeline() -> Pipeline:
     indexer = StringIndexer(inputCol="op_type_cat", outputCol="op_type_idx", handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=["op_type_idx"], outputCols=["op_type_vec"], handleInvalid="keep")
     assembler = VectorAssembler(inputCols=["op_type_vec", *NUMERIC], outputCol="features")
-    gbt = GBTClassifier(labelCol="label", featuresCol="features", maxIter=40, maxDepth=4, stepSize=0.1, seed=7)
+    gbt = GBTClassifier(labelCol="label", featuresCol="features", maxIter=20, maxDepth=4, stepSize=0.2, seed=7)
     return Pipeline(stages=[indexer, encoder, assembler, gbt])
 
 

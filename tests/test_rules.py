@@ -166,3 +166,23 @@ def test_incident_intake_first_valid_row_wins_by_name_then_nr(spark):
         ("West", 8, ("null_place",)),
     ]
     assert sorted((r.user_name, r.name) for r in log.collect()) == [("u3", "North "), ("u4", "South"), ("u6", "East")]
+
+
+def test_insert_by_name_and_defaults(spark):
+    from caseledger.operators.rules import fill_default, insert_by_name
+
+    target = spark.createDataFrame([("A", 1, 20000)], "code string, nr int, salary int")
+    rows = spark.createDataFrame([(2, "B")], "nr int, code string")
+    both = fill_default(insert_by_name(target, rows), "salary", 13000)
+    assert sorted(tuple(r) for r in both.collect()) == [("A", 1, 20000), ("B", 2, 13000)]
+
+
+def test_conform_flags_what_does_not_fit(spark):
+    from pyspark.sql import types as T
+
+    from caseledger.operators.rules import conform
+
+    schema = T.StructType([T.StructField("code", T.StringType()), T.StructField("nr", T.IntegerType())])
+    df = spark.createDataFrame([("A", "5"), ("AB", "300"), ("C", "x")], "code string, nr string")
+    got = [(r.code, r.nr, tuple(r.type_flags)) for r in conform(df, schema, {"code": 1}, tinyint=("nr",)).collect()]
+    assert got == [("A", 5, ()), ("AB", 300, ("code", "nr")), ("C", None, ("nr",))]
