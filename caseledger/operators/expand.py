@@ -4,7 +4,7 @@ When a many-to-many equi-join projects nothing but the key, every output row for
 is the same, so the join reduces to counting each side per key and emitting
 ``left_count * right_count`` copies.  Counting combines map-side, so a key held by a
 third of all rows costs one row in the shuffle; the copies are then emitted in chunks
-of bounded size spread over many tasks instead of one.
+of bounded size (``CHUNK_ROWS``) spread over many tasks instead of one.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CHUNK_ROWS = 1_000_000
+CHUNK_ROWS = 200_000
 
 
 def key_product(left: DataFrame, left_key: str, right: DataFrame, right_key: str, chunk_rows: int = CHUNK_ROWS) -> DataFrame:

@@ -336,7 +336,7 @@ def report_batch(raw: DataFrame, parents: dict[str, DataFrame]) -> IntakeResult:
     return _result(accepted, [bad, losers], warnings, cache)
 
 
-# --------------------------------------------------------------------------- reference statements
+# --------------------------------------------------------------------------- DuckDB statements
 # The same intake rules written as one chain of DuckDB common table expressions, so each
 # accepted table can be checked against a second implementation.
 

@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caseledger.plans.intake import operation_checks
 from caseledger.plans.registry import (
+    BUILD_ORDER,
     Registry,
     latest_versions,
     merge_states,
@@ -121,11 +123,36 @@ def operation_correction_upsert(spark: SparkSession, source_dir: str) -> DataFra
     if reg.store.exists("operation_versions"):
         batch = reg.store.read("operation_versions").unionByName(batch)
     reg.store.write(batch.distinct(), "operation_versions")
-    from caseledger.plans.intake import operation_checks
-
     _, rejected = operation_checks(raw, parents, has_success=True)
     reg.store.write(rejected, "quarantine_operation_corrections")
     versions = reg.store.read("operation_versions")
     typed = valid_corrections(versions, parents)
     reg.store.write(latest_versions(typed, raw_cols), "operation_finished_current")
     return reg.store.read("operation_finished_current")
+
+
+def quarantine_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows refused by each intake, per table and reason (a row may give several reasons)."""
+    reg = Registry(spark, source_dir)
+    parts = []
+    for name in BUILD_ORDER:
+        q = reg.quarantine(name)
+        parts.append(q.select(F.lit(name).alias("table_name"), F.explode("reasons").alias("reason")))
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    return union.groupBy("table_name", "reason").agg(F.count(F.lit(1)).alias("n_rows"))
+
+
+def intake_warnings_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accepted rows that break a declared soft rule, per table and rule."""
+    reg = Registry(spark, source_dir)
+    parts = []
+    for name in BUILD_ORDER:
+        reg.build(name)
+        w = reg.store.read(f"warnings_{name}")
+        parts.append(w.select(F.lit(name).alias("table_name"), "rule"))
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    return union.groupBy("table_name", "rule").agg(F.count(F.lit(1)).alias("n_rows"))

@@ -1,17 +1,13 @@
-"""Streaming intake of incidents and finished operations.
+"""Streaming intake of incidents and finished operations, and arrivals per day.
 
-Each micro-batch is a deterministic function of the batch and the state left by the
-batches before it, and every table it writes is a version keyed by its batch id:
+Every table a micro-batch writes is a version keyed by its batch id, so a replay of a
+batch (after a failure between its writes and the checkpoint commit) overwrites its own
+versions and nothing is written twice; a restart resumes from the checkpoint.
 
-* a replay of a batch (after a failure between its writes and the checkpoint commit)
-  reads the same earlier state and overwrites its own versions, so nothing is written
-  twice;
-* a restart resumes from the checkpoint and the state of the last committed batch.
-
-The state is one row per key (the best row seen so far), and "best" is a minimum over
-an order, so merging a batch into it gives the same result whatever the batch
-boundaries: a row stamped earlier that arrives later still wins.  Nothing is dropped
-for arriving late, because no watermark bounds the keys.
+Key competitions run in Spark's state store as a running minimum over the intake's
+order: the result does not depend on batch boundaries, a row stamped earlier that
+arrives later still wins, and nothing is dropped for arriving late because no
+watermark expires the keys.  Each batch writes only the keys it changed.
 """
 
 from __future__ import annotations
@@ -31,55 +27,123 @@ def feed_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parque[t]"
 
 
-def _previous(store: TableStore, name: str, version: int) -> DataFrame | None:
-    v = store.latest_before(name, version)
-    return None if v is None else store.read_version(name, v)
+# --------------------------------------------------------------------------- keyed winners
 
+def _nulls_last(c: str) -> list[F.Column]:
+    return [F.col(c).isNull(), F.col(c)]
 
-def _run_stream(spark: SparkSession, path: str, schema, handler, checkpoint: str, files_per_batch: int | None) -> None:
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    query = (
-        reader.parquet(path)
-        .writeStream.foreachBatch(handler)
-        .option("checkpointLocation", checkpoint)
+
+def _order_struct(df: DataFrame, first: list[str]) -> F.Column:
+    """An intake's winning order as one struct, so that ``min`` picks the winner.
+
+    ``first`` columns come first, then every other column; each ascends with NULL
+    last, which the ``(c IS NULL, c)`` pairs give.
+    """
+    parts: list[F.Column] = []
+    for c in first:
+        parts += _nulls_last(c)
+    for c in df.columns:
+        if c not in first:
+            parts += _nulls_last(c)
+    return F.struct(*[p.alias(f"k{i}") for i, p in enumerate(parts)])
+
+
+class KeyedWinners:
+    """The winning row per key of a stream, kept in Spark's state store.
+
+    A streaming ``min`` over the intake's order (update mode) holds one row per key;
+    each batch writes only the keys it changed, under its batch id, to a changelog, and
+    readers take the newest change per key.  The minimum does not depend on batch
+    boundaries, a replayed batch rewrites its own changelog version, and no watermark
+    expires keys, so late rows still compete.
+    """
+
+    def __init__(self, store: TableStore, changes: str, key: list[str], first: list[str]):
+        self.store, self.changes, self.key, self.first = store, changes, key, first
+
+    def best_of(self, valid: DataFrame) -> DataFrame:
+        row = F.struct(*[F.col(c) for c in valid.columns])
+        best = F.min(F.struct(_order_struct(valid, self.first).alias("o"), row.alias("r")))
+        return valid.groupBy(*self.key).agg(best.alias("w"))
+
+    def record(self, changed: DataFrame, batch_id: int) -> None:
+        rows = changed.select("w.r.*").withColumn("batch_id", F.lit(batch_id))
+        self.store.write_version(rows, self.changes, batch_id + 1)
+
+    def current(self) -> DataFrame | None:
+        if not self.store.committed_versions(self.changes):
+            return None
+        changes = self.store.read_all_versions(self.changes)
+        cols = [c for c in changes.columns if c != "batch_id"]
+        latest = changes.groupBy(*self.key).agg(F.max_by(F.struct(*cols), F.col("batch_id")).alias("w"))
+        return latest.select("w.*")
+
+
+def _start_both(spark, source, land, winners: KeyedWinners, valid_of, checkpoint: str) -> None:
+    landing = (
+        source().writeStream.foreachBatch(land)
+        .option("checkpointLocation", f"{checkpoint}/rows")
         .trigger(availableNow=True)
         .start()
     )
-    query.awaitTermination()
+    best = (
+        winners.best_of(valid_of(source())).writeStream.outputMode("update")
+        .foreachBatch(winners.record)
+        .option("checkpointLocation", f"{checkpoint}/best")
+        .trigger(availableNow=True)
+        .start()
+    )
+    landing.awaitTermination()
+    best.awaitTermination()
+
+
+def _reader(spark: SparkSession, path: str, schema, files_per_batch: int | None):
+    def source() -> DataFrame:
+        reader = spark.readStream.schema(schema)
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        return reader.parquet(path)
+
+    return source
 
 
 # --------------------------------------------------------------------------- incidents
 
 class IncidentStream:
-    """Incident intake over a stream: accepted incidents, quarantine and audit log."""
+    """Incident intake over a stream: accepted incidents, quarantine and audit log.
 
-    BEST, REJECTS, ACCEPTED, NR_LOSERS = (
-        "stream_incident_best", "stream_incident_rejects", "stream_incident_accepted", "stream_incident_nr_losers",
-    )
+    Names compete in the state store (``KeyedWinners``).  Numbers then compete among
+    the current name winners when the accepted table is read: a number's winner can
+    change when another name's winner moves away from it, so that stage is not a
+    running minimum and is derived from the name winners instead of being stored.
+    """
+
+    REJECTS, LANDED, CHANGES = "stream_incident_rejects", "stream_incident_landed", "stream_incident_changes"
 
     def __init__(self, store: TableStore):
         self.store = store
+        self.names = KeyedWinners(store, self.CHANGES, ["name"], ["entered_at", "nr", "place"])
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        v = batch_id + 1
+    @staticmethod
+    def valid_of(rows: DataFrame) -> DataFrame:
+        valid, _ = split_valid(rows, rules.incident_rules())
+        return valid
+
+    def land(self, batch: DataFrame, batch_id: int) -> None:
         valid, bad = split_valid(batch, rules.incident_rules())
-        prev = _previous(self.store, self.BEST, v)
-        candidates = valid if prev is None else prev.unionByName(valid)
-        best, lost_name = first_wins(candidates, ["name"], rules.incident_order(candidates), "repeated_name")
-        self.store.write_version(best, self.BEST, v)
-        self.store.write_version(bad.unionByName(lost_name), self.REJECTS, v)
-        best = self.store.read_version(self.BEST, v)
-        accepted, lost_nr = first_wins(best, ["nr"], rules.incident_order(best), "repeated_nr")
-        self.store.write_version(accepted, self.ACCEPTED, v)
-        self.store.write_version(lost_nr, self.NR_LOSERS, v)
+        self.store.write_version(bad, self.REJECTS, batch_id + 1)
+        self.store.write_version(valid, self.LANDED, batch_id + 1)
 
-    def accepted_rows(self) -> DataFrame:
-        versions = self.store.committed_versions(self.ACCEPTED)
-        if not versions:
+    def _name_winners(self) -> DataFrame:
+        current = self.names.current()
+        if current is None:
             return self.store.spark.createDataFrame([], RAW_SCHEMAS["incident"])
-        return self.store.read_version(self.ACCEPTED, versions[-1])
+        return current
+
+    def accepted_rows(self) -> DataFrame:
+        winners = self._name_winners()
+        accepted, _ = first_wins(winners, ["nr"], rules.incident_order(winners), "repeated_nr")
+        return accepted
 
     def accepted(self) -> DataFrame:
         return self.accepted_rows().select("name", "nr", "place")
@@ -88,19 +152,23 @@ class IncidentStream:
         return rules.incident_log_of(self.accepted_rows())
 
     def quarantine(self) -> DataFrame:
-        """Rows rejected by rule or by name (final once rejected), and current nr losers."""
+        """Rows rejected by rule, rows that lost their name, and name winners that lost their number."""
         rejects = self.store.read_all_versions(self.REJECTS)
-        versions = self.store.committed_versions(self.NR_LOSERS)
-        if not versions:
+        if not self.store.committed_versions(self.LANDED):
             return rejects
-        return rejects.unionByName(self.store.read_version(self.NR_LOSERS, versions[-1]))
+        landed = self.store.read_all_versions(self.LANDED)
+        _, lost_name = first_wins(landed, ["name"], rules.incident_order(landed), "repeated_name")
+        winners = self._name_winners()
+        _, lost_nr = first_wins(winners, ["nr"], rules.incident_order(winners), "repeated_nr")
+        return rejects.unionByName(lost_name).unionByName(lost_nr)
 
 
 def ingest_incidents(
     spark: SparkSession, stream_path: str, store: TableStore, checkpoint: str, files_per_batch: int | None = None
 ) -> IncidentStream:
     job = IncidentStream(store)
-    _run_stream(spark, stream_path, RAW_SCHEMAS["incident"], job.process, checkpoint, files_per_batch)
+    source = _reader(spark, stream_path, RAW_SCHEMAS["incident"], files_per_batch)
+    _start_both(spark, source, job.land, job.names, job.valid_of, checkpoint)
     return job
 
 
@@ -115,34 +183,46 @@ def incident_stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------- operations
 
 class OperationStream:
-    """Finished-operation intake over a stream, against parents read in full."""
+    """Finished-operation intake over a stream, against parents read in full.
 
-    BEST, REJECTS = "stream_operation_best", "stream_operation_rejects"
+    One streaming query lands each batch's rejected and valid rows under its batch id;
+    a second keeps the winning row per eight-column key in the state store
+    (``KeyedWinners``).  The stored table is the newest change per key, so nothing is
+    rewritten per batch.
+    """
+
+    REJECTS, LANDED, CHANGES = "stream_operation_rejects", "stream_operation_landed", "stream_operation_changes"
 
     def __init__(self, store: TableStore, parents: dict[str, DataFrame]):
         self.store = store
         self.parents = parents
+        self.keys = KeyedWinners(store, self.CHANGES, list(rules.OPERATION_KEY_TYPED), ["entered_at", "success"])
+
+    def valid_of(self, rows: DataFrame) -> DataFrame:
+        valid, _ = rules.operation_checks(rows, self.parents, has_success=True)
+        return valid
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        v = batch_id + 1
+    def land(self, batch: DataFrame, batch_id: int) -> None:
         valid, bad = rules.operation_checks(batch, self.parents, has_success=True)
-        prev = _previous(self.store, self.BEST, v)
-        candidates = valid if prev is None else prev.unionByName(valid)
-        order = rules.operation_order(candidates, finished=True)
-        best, losers = first_wins(candidates, list(rules.OPERATION_KEY_TYPED), order, "repeated_key")
-        self.store.write_version(best, self.BEST, v)
-        losers = losers.drop("start_d", "end_given", "end_d")
-        self.store.write_version(bad.unionByName(losers), self.REJECTS, v)
+        self.store.write_version(bad, self.REJECTS, batch_id + 1)
+        self.store.write_version(valid, self.LANDED, batch_id + 1)
 
     def stored_rows(self) -> DataFrame:
-        versions = self.store.committed_versions(self.BEST)
-        if not versions:
+        current = self.keys.current()
+        if current is None:
             empty = self.store.spark.createDataFrame([], RAW_SCHEMAS["operation_finished"])
             return rules.typed_operations(rules.repaired_operations(empty), True)
-        return rules.typed_operations(self.store.read_version(self.BEST, versions[-1]), True)
+        return rules.typed_operations(current, True)
 
     def quarantine(self) -> DataFrame:
-        return self.store.read_all_versions(self.REJECTS)
+        """Rejected rows with reasons: rule breakers, and valid rows that lost their key."""
+        rejects = self.store.read_all_versions(self.REJECTS)
+        if not self.store.committed_versions(self.LANDED):
+            return rejects
+        landed = self.store.read_all_versions(self.LANDED)
+        order = rules.operation_order(landed, finished=True)
+        _, losers = first_wins(landed, list(rules.OPERATION_KEY_TYPED), order, "repeated_key")
+        return rejects.unionByName(losers.drop("start_d", "end_given", "end_d"))
 
 
 def ingest_operations(
@@ -154,7 +234,8 @@ def ingest_operations(
     files_per_batch: int | None = None,
 ) -> OperationStream:
     job = OperationStream(store, parents)
-    _run_stream(spark, stream_path, RAW_SCHEMAS["operation_finished"], job.process, checkpoint, files_per_batch)
+    source = _reader(spark, stream_path, RAW_SCHEMAS["operation_finished"], files_per_batch)
+    _start_both(spark, source, job.land, job.keys, job.valid_of, checkpoint)
     return job
 
 

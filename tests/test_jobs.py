@@ -1,4 +1,4 @@
-"""Registry jobs: stored results match the reference statements, reruns change nothing,
+"""Registry jobs: stored results match their DuckDB statements, reruns change nothing,
 and layouts keep their order across and within files."""
 
 import pyarrow.parquet as pq
@@ -139,7 +139,7 @@ def test_incident_stream_equals_batch_across_batches_and_restarts(spark, odd_dir
     for i, part in enumerate(parts[3:], start=3):
         part.coalesce(1).write.parquet(f"{folder}/part{i}")
     job = ingest.ingest_incidents(spark, f"{folder}/*", store, checkpoint, files_per_batch=1)
-    assert len(store.committed_versions(job.ACCEPTED)) >= 2
+    assert len(store.committed_versions(job.CHANGES)) >= 2
     assert_same(job.accepted(), intake.INCIDENT_INTAKE_SQL, odd_dir)
     assert_same(job.audit_log(), intake.INCIDENT_AUDIT_LOG_SQL, odd_dir)
     accepted = job.accepted().count()
@@ -151,28 +151,45 @@ def test_incident_stream_replayed_batch_changes_nothing(spark, sf001, tmp_path):
     job = ingest.IncidentStream(store)
     feed = spark.read.parquet(f"{sf001}/incident.parquet")
     a, b = feed.randomSplit([1.0, 1.0], seed=5)
-    job.process(a, 0)
-    job.process(b, 1)
-    before = _stored(job.accepted())
-    job.process(b, 1)
-    after = _stored(job.accepted())
-    assert before == after
-    assert_same(job.accepted(), intake.INCIDENT_INTAKE_SQL, sf001)
+    job.land(a, 0)
+    job.land(b, 1)
+    before = _stored(job.quarantine())
+    job.land(b, 1)
+    assert _stored(job.quarantine()) == before
+    assert len(store.committed_versions(job.LANDED)) == 2
 
 
-def test_operation_stream_equals_batch_with_late_rows(spark, sf001, tmp_path):
+def test_operation_stream_equals_batch_with_late_rows_and_restarts(spark, sf001, tmp_path):
     reg = Registry(spark, sf001, root=str(tmp_path / "store"))
     parents = {p: reg.build(p) for p in ("incident", "leader", "field_agent", "equipment")}
     feed = spark.read.parquet(f"{sf001}/operation_finished.parquet")
+    folder = str(tmp_path / "ops_feed")
+    checkpoint = str(tmp_path / "checkpoint")
     # Batches out of entered_at order: the latest entries arrive first.
     late_first = feed.where(F.year("entered_at") >= 2020)
-    early = feed.where((F.year("entered_at") < 2020) | F.col("entered_at").isNull())
-    job = ingest.OperationStream(reg.store, parents)
-    job.process(late_first, 0)
-    job.process(early, 1)
-    job.process(early, 1)
+    early = feed.where(F.year("entered_at") < 2020)
+    late_first.coalesce(1).write.parquet(f"{folder}/part0")
+    ingest.ingest_operations(spark, f"{folder}/*", reg.store, parents, checkpoint, files_per_batch=1)
+    for i, part in enumerate(early.randomSplit([1.0, 1.0], seed=2), start=1):
+        part.coalesce(1).write.parquet(f"{folder}/part{i}")
+    job = ingest.ingest_operations(spark, f"{folder}/*", reg.store, parents, checkpoint, files_per_batch=1)
+    assert len(reg.store.committed_versions(job.CHANGES)) >= 2
     assert_same(job.stored_rows(), intake.OPERATION_FINISHED_INTAKE_SQL, sf001)
     assert job.stored_rows().count() + job.quarantine().count() == feed.count()
+    # A restart with nothing new changes nothing.
+    again = ingest.ingest_operations(spark, f"{folder}/*", reg.store, parents, checkpoint, files_per_batch=1)
+    assert _stored(again.stored_rows()) == _stored(job.stored_rows())
+
+
+def test_operation_stream_replayed_batch_changes_nothing(spark, sf001, tmp_path):
+    reg = Registry(spark, sf001, root=str(tmp_path / "store"))
+    parents = {p: reg.build(p) for p in ("incident", "leader", "field_agent", "equipment")}
+    feed = spark.read.parquet(f"{sf001}/operation_finished.parquet")
+    job = ingest.OperationStream(reg.store, parents)
+    job.land(feed, 0)
+    job.land(feed, 0)
+    assert job.quarantine().count() + reg.store.read_version(job.LANDED, 1).count() - \
+        job.quarantine().where("reasons[0] = 'repeated_key'").count() == feed.count()
 
 
 def test_arrivals_stream_counts_every_row(spark, sf001, tmp_path):
@@ -195,3 +212,21 @@ def test_arrivals_stream_counts_every_row(spark, sf001, tmp_path):
     )
     want = {d: (n, late) for d, n, late in want_rows}
     assert got == want
+
+
+def test_quarantine_summary_covers_every_rejected_row(spark, odd_dir):
+    rebuilt = {r.table_name: r.rejected_rows for r in jobs.full_rebuild(spark, odd_dir).collect()}
+    summary = jobs.quarantine_summary(spark, odd_dir).collect()
+    per_table = {}
+    for r in summary:
+        per_table[r.table_name] = per_table.get(r.table_name, 0) + r.n_rows
+    for table, rejected in rebuilt.items():
+        assert per_table.get(table, 0) >= rejected, table
+    repeated = {r.table_name: r.n_rows for r in summary if r.reason.startswith("repeated")}
+    assert repeated.get("incident", 0) > 0
+
+
+def test_warnings_summary_counts_accepted_rows_only(spark, odd_dir):
+    accepted = {r.table_name: r.accepted_rows for r in jobs.full_rebuild(spark, odd_dir).collect()}
+    for r in jobs.intake_warnings_summary(spark, odd_dir).collect():
+        assert 0 < r.n_rows <= accepted[r.table_name], (r.table_name, r.rule)

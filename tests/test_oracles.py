@@ -1,4 +1,4 @@
-"""Each query with a reference statement gives the same rows as DuckDB on the same feeds."""
+"""Each query with a DuckDB statement gives the same rows as DuckDB on the same feeds."""
 
 import pytest
 

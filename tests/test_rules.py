@@ -120,6 +120,7 @@ def _leaders(spark, rows):
 
 
 def test_leader_intake_defaults_salary_and_rejects_conflicting_keys(spark):
+    # Made-up leaders for the test, some deliberately broken.
     rows = [
         ("A", 1, None, "Ada", "Berg", None, None, None),
         ("A", 1, None, "Ada", "Berg", None, None, None),   # exact copy collapses
@@ -145,6 +146,7 @@ def test_leader_intake_defaults_salary_and_rejects_conflicting_keys(spark):
 
 def test_incident_intake_first_valid_row_wins_by_name_then_nr(spark):
     ts = dt.datetime
+    # Made-up incident submissions for the test, some deliberately broken.
     rows = [
         ("North", 5, "Here", "u1", ts(2010, 1, 2)),
         ("North", 6, "There", "u2", ts(2010, 1, 1)),    # earlier: wins the name
