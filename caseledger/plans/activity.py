@@ -314,3 +314,66 @@ WHERE g.code_name IS NOT NULL AND g.op_type IS NOT NULL AND g.start_d IS NOT NUL
   AND NOT EXISTS (SELECT 1 FROM ops o WHERE o.code_name = g.code_name AND o.op_type = g.op_type
                   AND o.start_d = g.start_d AND o.incident_name = g.incident_name)
 """
+
+
+# --------------------------------------------------------------------------- workload and span of control
+
+def workload_by_month(finished: DataFrame) -> DataFrame:
+    """Per agent and month of start: operations, successes and days spent on them.
+
+    Days are the agent's latest readable end minus the start, for operations that end on
+    or after they start; other operations count without days.
+    """
+    iv = agent_operation_intervals(finished)
+    ops = operation_outcomes(operation_rows(finished)).select(*IDENTITY, "op_success")
+    joined = iv.join(ops, list(IDENTITY))
+    days = F.datediff("agent_end", "start_date")
+    return joined.groupBy("agent_code", "agent_nr", F.trunc("start_date", "month").alias("start_month")).agg(
+        F.count(F.lit(1)).alias("n_operations"),
+        F.count(F.when(F.col("op_success"), 1)).alias("n_successful"),
+        F.coalesce(F.sum(F.when(days >= 0, days)), F.lit(0)).cast("bigint").alias("busy_days"),
+    )
+
+
+def agent_workload_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return workload_by_month(Tables(spark, source_dir).operation_finished)
+
+
+AGENT_WORKLOAD_BY_MONTH_SQL = _OPS_SQL + """
+, ao AS (
+  SELECT agent_code, agent_nr, code_name, op_type, start_d, incident_name, max(end_d) AS e
+  FROM op_rows WHERE agent_code IS NOT NULL AND agent_nr IS NOT NULL GROUP BY ALL
+)
+SELECT ao.agent_code, ao.agent_nr, date_trunc('month', ao.start_d)::DATE AS start_month, count(*) AS n_operations,
+       count(*) FILTER (WHERE o.ok) AS n_successful,
+       coalesce(sum(CASE WHEN ao.e >= ao.start_d THEN ao.e - ao.start_d END), 0)::BIGINT AS busy_days
+FROM ao JOIN ops o USING (code_name, op_type, start_d, incident_name)
+GROUP BY 1, 2, 3
+"""
+
+
+def span_of_control(finished: DataFrame) -> DataFrame:
+    """Per leader and year of start: distinct operations, agents and equipment items."""
+    rows = operation_rows(
+        finished, "leader_code", "leader_nr", "agent_code", "agent_nr", "equipment_name", "equipment_nr"
+    ).where(F.col("leader_code").isNotNull() & F.col("leader_nr").isNotNull())
+    return rows.groupBy("leader_code", "leader_nr", F.year("start_date").alias("start_year")).agg(
+        F.count_distinct(*IDENTITY).alias("n_operations"),
+        F.count_distinct("agent_code", "agent_nr").alias("n_agents"),
+        F.count_distinct("equipment_name", "equipment_nr").alias("n_equipment"),
+    )
+
+
+def leader_span_of_control(spark: SparkSession, source_dir: str) -> DataFrame:
+    return span_of_control(Tables(spark, source_dir).operation_finished)
+
+
+LEADER_SPAN_OF_CONTROL_SQL = _OPS_SQL + """
+SELECT leader_code, leader_nr, year(start_d) AS start_year,
+       count(DISTINCT (code_name, op_type, start_d, incident_name)) AS n_operations,
+       count(DISTINCT (agent_code, agent_nr)) FILTER (WHERE agent_code IS NOT NULL AND agent_nr IS NOT NULL) AS n_agents,
+       count(DISTINCT (equipment_name, equipment_nr))
+         FILTER (WHERE equipment_name IS NOT NULL AND equipment_nr IS NOT NULL) AS n_equipment
+FROM op_rows WHERE leader_code IS NOT NULL AND leader_nr IS NOT NULL
+GROUP BY 1, 2, 3
+"""

@@ -60,6 +60,8 @@ CASES = [
     (activity, "code_name_reuse"),
     (activity, "unreported_incidents"),
     (activity, "overdue_ongoing_operations"),
+    (activity, "agent_workload_by_month"),
+    (activity, "leader_span_of_control"),
 ]
 
 
