@@ -92,13 +92,33 @@ def agent_info_layout(spark: SparkSession, source_dir: str) -> DataFrame:
     return reg.layout("agent_info", narrow, ["code", "nr", "speciality", "competence"])
 
 
+def _touched_months(df: DataFrame, col: str = "start_month") -> list[str]:
+    """The months a batch touches, as partition folder values.
+
+    This is one row per calendar month, so gathering it on the driver is bounded by the
+    calendar, not by the data; it names the partitions a merge must read and rewrite.
+    """
+    return sorted(r[0].isoformat() for r in df.select(col).distinct().collect() if r[0] is not None)
+
+
+STATES = "operation_state"
+
+
+def merge_operation_states(reg: Registry, incoming: DataFrame) -> None:
+    """Upsert operation states into the stored table, rewriting only the months touched."""
+    incoming = incoming.withColumn("start_month", F.trunc("start_date", "month"))
+    months = _touched_months(incoming)
+    current = reg.store.read_parts(STATES, incoming.schema, months)
+    reg.store.write_parts(merge_states(current, incoming), STATES, "start_month")
+
+
 def operation_state_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     """Upsert the current state of every operation: finished supersedes ongoing."""
     reg = Registry(spark, source_dir)
     incoming = operation_states(reg.build("operation_ongoing"), reg.build("operation_finished"))
-    current = reg.store.read("operation_state") if reg.store.exists("operation_state") else None
-    reg.store.write(merge_states(current, incoming), "operation_state")
-    return reg.store.read("operation_state")
+    merge_operation_states(reg, incoming)
+    schema = incoming.withColumn("start_month", F.trunc("start_date", "month")).schema
+    return reg.store.read_parts(STATES, schema).drop("start_month")
 
 
 def leader_stats_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -109,26 +129,41 @@ def leader_stats_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     return reg.store.read("leader")
 
 
-def operation_correction_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Merge re-sent finished rows into the stored table: the latest entry per key wins.
+VERSIONS, CURRENT = "operation_versions", "operation_finished_current"
 
-    Valid rows are kept (distinct) across batches, so upserting a batch again or in a
-    different order leaves the same table; the quarantine holds the rejects.
+
+def upsert_corrections(reg: Registry, batch: DataFrame, parents: dict[str, DataFrame]) -> None:
+    """Merge a batch of finished rows into the stored table by eight-column key.
+
+    Valid rows are kept once each (distinct) in a versions table partitioned by start
+    month; the current table keeps, per key, the latest entered row and the number of
+    distinct versions.  Only the months the batch touches are read and rewritten, and
+    merging the same rows again, or batches in another order, gives the same table.
     """
+    raw_cols = [f.name for f in RAW_SCHEMAS["operation_finished"].fields]
+    rows = valid_corrections(batch, parents).select(*raw_cols, "start_d", "end_d").withColumn(
+        "start_month", F.trunc("start_d", "month")
+    )
+    months = _touched_months(rows)
+    stored = reg.store.read_parts(VERSIONS, rows.schema, months)
+    reg.store.write_parts(stored.unionByName(rows).distinct(), VERSIONS, "start_month")
+    touched = reg.store.read_parts(VERSIONS, rows.schema, months)
+    current = latest_versions(touched, raw_cols).withColumn("start_month", F.trunc("start_date", "month"))
+    reg.store.write_parts(current, CURRENT, "start_month")
+    _, rejected = operation_checks(batch, parents, has_success=True)
+    reg.store.write(rejected, "quarantine_operation_corrections")
+
+
+def operation_correction_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Apply the finished feed as corrections: per key the latest entered row wins."""
     reg = Registry(spark, source_dir)
     parents = {p: reg.build(p) for p in ("incident", "leader", "field_agent", "equipment")}
     raw = reg.feeds.operation_finished
+    upsert_corrections(reg, raw, parents)
     raw_cols = [f.name for f in RAW_SCHEMAS["operation_finished"].fields]
-    batch = valid_corrections(raw, parents).select(*raw_cols)
-    if reg.store.exists("operation_versions"):
-        batch = reg.store.read("operation_versions").unionByName(batch)
-    reg.store.write(batch.distinct(), "operation_versions")
-    _, rejected = operation_checks(raw, parents, has_success=True)
-    reg.store.write(rejected, "quarantine_operation_corrections")
-    versions = reg.store.read("operation_versions")
-    typed = valid_corrections(versions, parents)
-    reg.store.write(latest_versions(typed, raw_cols), "operation_finished_current")
-    return reg.store.read("operation_finished_current")
+    probe = valid_corrections(raw.limit(0), parents).select(*raw_cols, "start_d", "end_d")
+    schema = latest_versions(probe, raw_cols).withColumn("start_month", F.trunc("start_date", "month")).schema
+    return reg.store.read_parts(CURRENT, schema).drop("start_month")
 
 
 def quarantine_summary(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -102,6 +102,45 @@ class TableStore:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(*paths)
 
+    # -- partition-versioned tables (merges that touch some partitions)
+    PART = "_part"
+
+    def write_parts(self, df: DataFrame, name: str, part_col: str) -> str:
+        """Write the partitions present in ``df`` (by ``part_col``) as a new version.
+
+        Partitions absent from ``df`` keep the version they had, so a merge rewrites only
+        what it touches.  ``part_col`` stays in the files; the folder name repeats it.
+        """
+        from pyspark.sql import functions as F
+
+        existing = self.versions(name)
+        nxt = (existing[-1] + 1) if existing else 1
+        target = f"{self.path(name)}/v{nxt:06d}"
+        df.withColumn(self.PART, F.col(part_col).cast("string")).write.mode("errorifexists").partitionBy(
+            self.PART
+        ).parquet(target)
+        return target
+
+    def part_paths(self, name: str, values: list[str] | None = None) -> list[str]:
+        """Folders of the newest committed version of each partition (optionally only
+        of the partitions named by ``values``, as written in the folder names)."""
+        latest: dict[str, str] = {}
+        for v in self.committed_versions(name):
+            folder = f"{self.path(name)}/v{v:06d}"
+            for child in self._children(folder):
+                if child.startswith(f"{self.PART}="):
+                    latest[child] = f"{folder}/{child}"
+        if values is not None:
+            wanted = {f"{self.PART}={x}" for x in values}
+            latest = {k: p for k, p in latest.items() if k in wanted}
+        return [latest[k] for k in sorted(latest)]
+
+    def read_parts(self, name: str, schema, values: list[str] | None = None) -> DataFrame:
+        paths = self.part_paths(name, values)
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
     # -- append-only tables
     def write_load(self, df: DataFrame, name: str, load_id: str) -> str:
         """Write one load of an append-only table; writing the same load again replaces it."""

@@ -230,3 +230,19 @@ def test_warnings_summary_counts_accepted_rows_only(spark, odd_dir):
     accepted = {r.table_name: r.accepted_rows for r in jobs.full_rebuild(spark, odd_dir).collect()}
     for r in jobs.intake_warnings_summary(spark, odd_dir).collect():
         assert 0 < r.n_rows <= accepted[r.table_name], (r.table_name, r.rule)
+
+
+def test_corrections_merge_in_any_batch_order(spark, sf001, tmp_path):
+    from caseledger.plans.jobs import CURRENT, upsert_corrections
+
+    feed = spark.read.parquet(f"{sf001}/operation_finished.parquet")
+    first, second = feed.randomSplit([1.0, 1.0], seed=9)
+    results = []
+    for name, batches in (("ab", [first, second]), ("ba", [second, first, second])):
+        reg = Registry(spark, sf001, root=str(tmp_path / name))
+        parents = {p: reg.build(p) for p in ("incident", "leader", "field_agent", "equipment")}
+        for b in batches:
+            upsert_corrections(reg, b, parents)
+        paths = reg.store.part_paths(CURRENT)
+        results.append(_stored(spark.read.parquet(*paths)))
+    assert results[0] == results[1]
