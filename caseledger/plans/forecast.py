@@ -1,10 +1,11 @@
 """Predicting whether an operation succeeds from what is known when it starts.
 
 One row per operation carries features known at its start: its type, planned span,
-team size and equipment count, the leader's and agents' success rates on earlier
-(training) operations, and the agents' competence.  A gradient-boosted tree model from
-Spark ML is trained on operations that started before a cut-off date and scores the
-labelled operations from that date on; the same model forecasts ongoing operations.
+team size and row count, the leader's and agents' success rates on training
+operations, and the agents' competence.  A logistic regression from Spark ML (features
+standardized, lightly regularized) is trained on operations that started before a
+cut-off date and scores the labelled operations from that date on; the same model
+forecasts ongoing operations.
 
 Rates are target encodings computed on training operations only, so no test label
 reaches a feature.
@@ -15,7 +16,7 @@ from __future__ import annotations
 import datetime
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -167,8 +168,8 @@ def success_pipeline() -> Pipeline:
     indexer = StringIndexer(inputCol="op_type_cat", outputCol="op_type_idx", handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=["op_type_idx"], outputCols=["op_type_vec"], handleInvalid="keep")
     assembler = VectorAssembler(inputCols=["op_type_vec", *NUMERIC], outputCol="features")
-    gbt = GBTClassifier(labelCol="label", featuresCol="features", maxIter=20, maxDepth=4, stepSize=0.2, seed=7)
-    return Pipeline(stages=[indexer, encoder, assembler, gbt])
+    model = LogisticRegression(labelCol="label", featuresCol="features", maxIter=50, regParam=0.01)
+    return Pipeline(stages=[indexer, encoder, assembler, model])
 
 
 def p_success(scored: DataFrame) -> DataFrame:
