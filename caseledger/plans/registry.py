@@ -200,9 +200,7 @@ class Registry:
     # ------------------------------------------------------------------ layouts
     def layout(self, name: str, df: DataFrame, cols: list) -> DataFrame:
         table = f"layouts/{name}"
-        existing = self.store.versions(table)
-        target = f"{self.store.path(table)}/v{(existing[-1] + 1) if existing else 1:06d}"
-        sorted_layout(df, cols, target)
+        sorted_layout(df, cols, self.store.new_version_path(table))
         return self.store.read(table)
 
 

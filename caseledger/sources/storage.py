@@ -1,9 +1,11 @@
 """Stored tables of the registry: versioned Parquet folders on the cluster's file system.
 
-Each table is a folder of versions ``v000001``, ``v000002``, ...  A write always makes
-a new version, so a job may read a table and write its replacement in one plan; a
-reader takes the newest version whose write committed (Spark leaves ``_SUCCESS`` on
-commit), so a job that dies half way leaves the previous version in force.  Append-only
+Each table is a folder of numbered versions (``v000001-<suffix>``, ...).  A write
+always makes a new version, so a job may read a table and write its replacement in one
+plan; a reader takes the newest version whose write committed (Spark leaves
+``_SUCCESS`` on commit), so a job that dies half way leaves the previous version in
+force, and two writers racing for a number write separate folders.  Stream batches
+write plain ``vNNNNNN`` folders keyed by their batch id, replaced on replay.  Append-only
 tables (the audit log) keep one folder per load instead, and a load written again
 replaces its own folder.
 """
@@ -11,10 +13,12 @@ replaces its own folder.
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-_VERSION = re.compile(r"^v(\d{6})$")
+# A version folder: v + six digits, with a unique suffix when written by ``write``.
+_VERSION = re.compile(r"^v(\d{6})(?:-[0-9a-f]{8})?$")
 
 
 class TableStore:
@@ -44,17 +48,26 @@ class TableStore:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def versions(self, name: str) -> list[int]:
+    def _version_dirs(self, name: str) -> list[tuple[int, str]]:
         found = []
         for child in self._children(self.path(name)):
             m = _VERSION.match(child)
             if m:
-                found.append(int(m.group(1)))
+                found.append((int(m.group(1)), child))
         return sorted(found)
 
+    def versions(self, name: str) -> list[int]:
+        return sorted({v for v, _ in self._version_dirs(name)})
+
+    def _new_version_path(self, name: str) -> str:
+        """A fresh version folder: the next number, and a suffix no other writer uses."""
+        existing = self._version_dirs(name)
+        nxt = (existing[-1][0] + 1) if existing else 1
+        return f"{self.path(name)}/v{nxt:06d}-{uuid.uuid4().hex[:8]}"
+
     def current_path(self, name: str) -> str | None:
-        for v in reversed(self.versions(name)):
-            candidate = f"{self.path(name)}/v{v:06d}"
+        for _, child in reversed(self._version_dirs(name)):
+            candidate = f"{self.path(name)}/{child}"
             if self._committed(candidate):
                 return candidate
         return None
@@ -63,13 +76,19 @@ class TableStore:
         return self.current_path(name) is not None
 
     def write(self, df: DataFrame, name: str) -> str:
-        """Write ``df`` as the next version of ``name`` and return its folder."""
-        existing = self.versions(name)
-        nxt = (existing[-1] + 1) if existing else 1
-        target = f"{self.path(name)}/v{nxt:06d}"
+        """Write ``df`` as the next version of ``name`` and return its folder.
+
+        Two writers racing for the same number write different folders, and readers
+        take the last committed one in (number, folder name) order.
+        """
+        target = self._new_version_path(name)
         df.write.mode("errorifexists").parquet(target)
         return target
 
+    def new_version_path(self, name: str) -> str:
+        """A folder for a writer that lays out the next version itself."""
+        return self._new_version_path(name)
+
     def read(self, name: str) -> DataFrame:
         current = self.current_path(name)
         if current is None:
@@ -84,6 +103,7 @@ class TableStore:
         return target
 
     def committed_versions(self, name: str) -> list[int]:
+        """Committed versions written by ``write_version`` (plain ``vNNNNNN`` folders)."""
         return [v for v in self.versions(name) if self._committed(f"{self.path(name)}/v{v:06d}")]
 
     def read_version(self, name: str, version: int) -> DataFrame:
@@ -113,9 +133,7 @@ class TableStore:
         """
         from pyspark.sql import functions as F
 
-        existing = self.versions(name)
-        nxt = (existing[-1] + 1) if existing else 1
-        target = f"{self.path(name)}/v{nxt:06d}"
+        target = self._new_version_path(name)
         df.withColumn(self.PART, F.col(part_col).cast("string")).write.mode("errorifexists").partitionBy(
             self.PART
         ).parquet(target)
@@ -125,8 +143,10 @@ class TableStore:
         """Folders of the newest committed version of each partition (optionally only
         of the partitions named by ``values``, as written in the folder names)."""
         latest: dict[str, str] = {}
-        for v in self.committed_versions(name):
-            folder = f"{self.path(name)}/v{v:06d}"
+        for _, version_dir in self._version_dirs(name):
+            folder = f"{self.path(name)}/{version_dir}"
+            if not self._committed(folder):
+                continue
             for child in self._children(folder):
                 if child.startswith(f"{self.PART}="):
                     latest[child] = f"{folder}/{child}"
