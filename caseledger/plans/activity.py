@@ -22,7 +22,7 @@ from caseledger.sources.tables import Tables
 AS_OF = datetime.date(2026, 12, 31)
 LATE_AFTER_DAYS = 30
 QUANTILE_ACCURACY = 10_000  # rank error at most 1/10000 of the group size
-DISTINCT_RSD = 0.03  # 2048 registers per sketch: about 2.3 % relative error, well inside 15 %
+DISTINCT_RSD = 0.015  # 8192 registers per sketch: few register collisions among small counts
 
 _OPS_SQL = f"""
 WITH r AS (SELECT *, {duck_date('start_date')} AS start_d, {duck_date('end_date')} AS end_d FROM operation_finished),
