@@ -134,7 +134,12 @@ class TableStore:
         from pyspark.sql import functions as F
 
         target = self._new_version_path(name)
-        df.withColumn(self.PART, F.col(part_col).cast("string")).write.mode("errorifexists").partitionBy(
+        # Range-partitioning on (partition value, row hash) gives each task a contiguous
+        # run of partitions, so files stay few, while a partition holding a large share of
+        # the rows is still split over several tasks by the hash.
+        spread = F.xxhash64(*[F.col(c) for c in df.columns])
+        laid_out = df.repartitionByRange(F.col(part_col), spread)
+        laid_out.withColumn(self.PART, F.col(part_col).cast("string")).write.mode("errorifexists").partitionBy(
             self.PART
         ).parquet(target)
         return target
