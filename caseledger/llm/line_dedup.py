@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 BLANKS = " \t\n\x0b\f\r"
+SALTS = 8
 
 
 def ascii_lower(text: Column) -> Column:
@@ -59,8 +60,10 @@ def drop_shared_lines(
         .where(F.col("docs") >= min_docs)
         .select("h1", "h2", "keeper")
     )
+    # A line of very many documents is met in SALTS tasks, whose rows Spark may split further.
+    salted = keyed.withColumn("salt", F.pmod(F.xxhash64("doc"), F.lit(SALTS)).cast("int"))
     lost = (
-        keyed.join(shared, ["h1", "h2"])
+        salted.join(shared.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))), ["h1", "h2", "salt"])
         .where(F.col("doc") != F.col("keeper"))
         .groupBy("doc", "version")
         .agg(F.collect_set("pos").alias("lost"))
