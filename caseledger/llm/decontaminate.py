@@ -81,7 +81,7 @@ def benchmark_hits(
     benchmark: DataFrame,
     size: int = 10,
     block_chars: int = 20_000_000,
-    id_col: str = "doc_id",
+    id_col: str | None = "doc_id",
     text_col: str = "text",
     item_id: str = "item_id",
     item_text: str = "text",
@@ -93,7 +93,7 @@ def benchmark_hits(
     or all its words if it has fewer.  Null and empty texts have no words and no hits;
     items without id or words are ignored; repeated items count once.  With more than one
     block of items, runs are given per block and may overlap (``covered`` counts each word
-    once), and rows sharing an id are merged.
+    once), and rows sharing an id are merged.  Without an id column the whole row comes back as ``row``.
     """
     items = benchmark.where(F.col(item_id).isNotNull() & F.col(item_text).isNotNull()).select(
         F.col(item_id).cast("string").alias("item"), F.col(item_text).alias("text")
@@ -109,7 +109,7 @@ def benchmark_hits(
     if blocks == 1:
         return found
     merged = lambda c: F.array_sort(F.array_distinct(F.flatten(F.collect_list(c)))).alias(c)
-    return found.groupBy(id_col).agg(F.max("n_words").alias("n_words"), merged("items"), merged("hit_words"), merged("spans"))
+    return found.groupBy(id_col or "row").agg(F.max("n_words").alias("n_words"), merged("items"), merged("hit_words"), merged("spans"))
 
 
 def covered(runs: Column) -> Column:

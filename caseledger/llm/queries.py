@@ -2,13 +2,22 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseledger.llm.decontaminate import benchmark_hits, covered
+from caseledger.llm.labelled import held_out
 from caseledger.llm.licenses import license_notices
 from caseledger.llm.line_dedup import drop_shared_lines
+from caseledger.llm.near_copies import near_copy_groups
+from caseledger.llm.neighbours import nearest
 from caseledger.llm.personal_data import KINDS, personal_spans
+from caseledger.llm.quality import fit_quality, quality_scores
+from caseledger.llm.subwords import encode_texts, read_model
+from caseledger.llm.toxicity import fit_toxicity, toxicity_scores
+from caseledger.llm.url_rules import judge_urls
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -68,3 +77,49 @@ def personal_data_spans(spark: SparkSession, source_dir: str) -> DataFrame:
         F.sha2(text(plain), 256).alias("base_sha256"),
         text(F.col("found")).alias("spans"),
     )
+
+
+def nearest_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five nearest vectors to every fiftieth embedding."""
+    vectors = table(spark, source_dir, "embeddings")
+    return nearest(vectors, vectors.where(F.col("vec_id") % 50 == 0))
+
+
+def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed, and by which rule."""
+    return judge_urls(table(spark, source_dir, "pages"))
+
+
+def judged(threshold: float) -> list:
+    return ["doc_id", held_out().alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted")]
+
+
+def toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How toxic each document is, learned from labels that are not held out."""
+    docs = table(spark, source_dir, "documents")
+    model = fit_toxicity(docs, table(spark, source_dir, "labels").where(~held_out()))
+    return toxicity_scores(docs, model).select(*judged(0.5), "spans")
+
+
+def quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How good each document is, learned from labels that are not held out."""
+    docs = table(spark, source_dir, "documents")
+    model = fit_quality(docs, table(spark, source_dir, "labels").where(~held_out()))
+    return quality_scores(docs, model).select(*judged(0.3))
+
+
+def near_copies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of documents that are near copies by word pairs, and the one to keep of each."""
+    groups = near_copy_groups(table(spark, source_dir, "documents"), size=2)
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def piece_model(folder: str | None = None) -> bytes:
+    """The SentencePiece model in a folder of tokenizers, by default the one TOKENIZER_DIR names."""
+    return read_model(os.path.join(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+
+def subword_pieces(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document as SentencePiece ids, and whether they spell its text again."""
+    encoded = encode_texts(table(spark, source_dir, "documents"), piece_model())
+    return encoded.select("doc_id", F.size("pieces").cast("bigint").alias("n_pieces"), "pieces", "exact")

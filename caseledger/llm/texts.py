@@ -46,16 +46,20 @@ def per_text(
     docs: DataFrame,
     fields: Sequence[StructField],
     prepare: Callable[[], Callable[[list[str | None]], list[tuple]]],
-    id_col: str = "doc_id",
+    id_col: str | None = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
     """One row per row of ``docs``: its id and the ``fields`` an analysis gives for its text.
 
+    Without an id column the whole row is carried along, as a struct named ``row``, so that
+    rows can be judged without joining them again.
+
     ``prepare`` runs once per task and returns the analysis, which takes a list of whole
     texts and returns one tuple for each.  Only the two named columns are read, so other
     columns may have any name.
     """
-    source = docs.select(F.col(id_col), F.col(text_col).cast("string"))
+    carried = F.col(id_col) if id_col else F.struct(*[F.col(c) for c in docs.columns]).alias("row")
+    source = docs.select(carried, F.col(text_col).cast("string"))
     schema = StructType([source.schema[0], *fields])
     arrow = to_arrow_schema(schema)
 
