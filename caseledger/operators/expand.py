@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CHUNK_ROWS = 200_000
+CHUNK_ROWS = 50_000
 
 
 def key_product(left: DataFrame, left_key: str, right: DataFrame, right_key: str, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
@@ -28,7 +28,10 @@ def key_product(left: DataFrame, left_key: str, right: DataFrame, right_key: str
         F.least(F.lit(chunk_rows).cast("bigint"), F.col("_n") - F.col("_chunk") * F.lit(chunk_rows)).alias("_len"),
         "_chunk",
     )
-    spread = chunks.repartition("_k", "_chunk")
+    # Chunk rows are tiny but large once expanded; with a stated number of partitions
+    # adaptive execution does not merge them into one task.
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = chunks.repartition(tasks, "_k", "_chunk")
     rows = spread.select("_k", F.explode(F.sequence(F.lit(1), F.col("_len").cast("int"))).alias("_i"))
     if left_key == right_key:
         return rows.select(F.col("_k").alias(left_key))

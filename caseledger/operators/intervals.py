@@ -37,7 +37,7 @@ def overlapping_pairs(intervals: DataFrame, member: Sequence[str], start: str =
     return per_member.select(
         *member,
         F.col("n").cast("bigint").alias("n_intervals"),
-        (F.col("n") * (F.col("n") - 1) / 2 - F.col("apart")).cast("bigint").alias("n_pairs"),
+        F.expr("n * (n - 1) div 2 - apart").cast("bigint").alias("n_pairs"),
     )
 
 

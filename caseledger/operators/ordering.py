@@ -38,12 +38,12 @@ def with_positions(df: DataFrame, order: Sequence[Column], name: str = "row_posi
     )
 
 
-def sorted_layout(df: DataFrame, cols: Sequence[str | Column], path: str, files: int | None = None) -> None:
+def sorted_layout(df: DataFrame, cols: Sequence[str | Column], path: str) -> None:
     """Write ``df`` ordered by ``cols`` across and within files.
 
     Range partitioning gives each file a slice of the order, so min/max statistics let
-    readers skip files for range lookups; the sort inside each file keeps row order.
+    readers skip files for range lookups; the sort inside each file keeps row order.  End
+    ``cols`` with a key, so that many rows equal in the first column span several files.
     """
-    n = files or max(1, df.sparkSession.sparkContext.defaultParallelism)
     exprs = [F.col(c) if isinstance(c, str) else c for c in cols]
-    df.repartitionByRange(n, *exprs).sortWithinPartitions(*exprs).write.mode("overwrite").parquet(path)
+    df.repartitionByRange(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *exprs).sortWithinPartitions(*exprs).write.mode("overwrite").parquet(path)

@@ -22,7 +22,6 @@ from caseledger.sources.tables import Tables
 AS_OF = datetime.date(2026, 12, 31)
 LATE_AFTER_DAYS = 30
 QUANTILE_ACCURACY = 10_000  # rank error at most 1/10000 of the group size
-DISTINCT_RSD = 0.015  # 8192 registers per sketch: few register collisions among small counts
 
 _OPS_SQL = f"""
 WITH r AS (SELECT *, {duck_date('start_date')} AS start_d, {duck_date('end_date')} AS end_d FROM operation_finished),
@@ -228,15 +227,13 @@ FROM ops WHERE regexp_full_match(code_name, '[A-Z][0-9]{2}') GROUP BY code_name
 """
 
 
-def distinct_agents_estimate(finished: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Per incident name, an estimate of its distinct agents (HyperLogLog++ sketches,
-    merged map-side, so a hot incident costs one sketch per task)."""
-    agent = F.when(
-        F.col("agent_code").isNotNull() & F.col("agent_nr").isNotNull(), F.struct("agent_code", "agent_nr")
-    )
-    return finished.where(F.col("incident_name").isNotNull()).groupBy("incident_name").agg(
-        F.approx_count_distinct(agent, rsd).cast("double").alias("n_agents")
-    )
+def distinct_agents_estimate(finished: DataFrame) -> DataFrame:
+    """Per incident name, an estimate of its distinct agents (sketches merged map-side, so
+    a hot incident costs one sketch per task).  Small counts are nearly exact, since the
+    sketch keeps their hashes as they are."""
+    agent = F.when(F.col("agent_code").isNotNull() & F.col("agent_nr").isNotNull(), F.xxhash64("agent_code", "agent_nr"))
+    sketches = finished.where(F.col("incident_name").isNotNull()).groupBy("incident_name").agg(F.hll_sketch_agg(agent).alias("sketch"))
+    return sketches.select("incident_name", F.coalesce(F.hll_sketch_estimate("sketch"), F.lit(0)).cast("double").alias("n_agents"))
 
 
 def approx_distinct_agents_per_incident(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Predicting whether an operation succeeds from what is known when it starts.
 
 One row per operation carries features known at its start: its type, planned span,
-team size and row count, the leader's and agents' success rates on training
+team size, the leader's and agents' success rates on training
 operations, and the agents' competence.  A logistic regression from Spark ML (features
 standardized, lightly regularized) is trained on operations that started before a
 cut-off date and scores the labelled operations from that date on; the same model
@@ -24,7 +24,9 @@ from pyspark.sql import functions as F
 
 from caseledger.operators.operations import IDENTITY, operation_rows
 from caseledger.plans.registry import Registry
-from caseledger.sources.tables import Tables
+from caseledger.session import materialize
+from caseledger.sources.storage import TableStore
+from caseledger.sources.tables import Tables, table_path
 
 TRAIN_BEFORE = datetime.date(2024, 1, 1)
 PRIOR_WEIGHT = 20.0  # pseudo-operations pulling a rate towards the overall mean
@@ -33,7 +35,7 @@ PRIOR_WEIGHT = 20.0  # pseudo-operations pulling a rate towards the overall mean
 COMPETENCE_RANK = {"novice": 1, "low": 2, "medium": 3, "mellan": 3, "high": 4, "hög": 4, "expert": 5}
 
 NUMERIC = [
-    "span_days", "team_size", "n_rows", "leader_rate", "agent_rate_mean", "agent_rate_min",
+    "span_days", "team_size", "leader_rate", "agent_rate_mean", "agent_rate_min",
     "agent_rate_max", "competence_mean", "competence_min", "start_month",
 ]
 
@@ -49,13 +51,12 @@ def _competence(field_agent: DataFrame) -> DataFrame:
 
 
 def operation_frame(rows: DataFrame) -> DataFrame:
-    """One row per operation: identity, label (when known), span, team and row counts."""
+    """One row per operation: identity, label (when known), span and team size."""
     ops = operation_rows(rows, "end_date", "agent_code", "agent_nr", "leader_code", "leader_nr", "equipment_nr")
     has_success = "success" in ops.columns
     aggs = [
         F.max("end_date").alias("planned_end"),
         F.count_distinct("agent_code", "agent_nr").alias("team_size"),
-        F.count(F.lit(1)).alias("n_rows"),
         F.min(F.struct("leader_code", "leader_nr")).alias("leader"),
     ]
     if has_success:
@@ -181,7 +182,7 @@ def p_success(scored: DataFrame) -> DataFrame:
 def train_and_score(finished: DataFrame, field_agent: DataFrame, train_before: datetime.date = TRAIN_BEFORE):
     """(fitted model, feature builder, test scores with labels)."""
     feats = SuccessFeatures(finished, field_agent, train_before)
-    frame = feats.features(finished).where(F.col("label").isNotNull()).persist()
+    frame = materialize(feats.features(finished).where(F.col("label").isNotNull()), "features")
     train = frame.where(F.col("start_date") < F.lit(train_before))
     test = frame.where(F.col("start_date") >= F.lit(train_before))
     model = success_pipeline().fit(train)
@@ -189,26 +190,34 @@ def train_and_score(finished: DataFrame, field_agent: DataFrame, train_before: d
     return model, feats, scored
 
 
+def _model_name(store: TableStore, source_dir: str) -> str:
+    """Where the model of these feeds is kept; changed feeds have another place."""
+    stamps = [store.stamp(table_path(source_dir, name))[:16] for name in ("operation_finished", "field_agent")]
+    return f"models/operation_success/{'-'.join(stamps)}"
+
+
 def operation_success_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Train on operations before the cut-off, save the model, score later labelled ones."""
     t = Tables(spark, source_dir)
     model, _, scored = train_and_score(t.operation_finished, t.field_agent)
     store = Registry(spark, source_dir).store
-    model.write().overwrite().save(f"{store.root}/models/operation_success")
+    model.write().overwrite().save(store.path(_model_name(store, source_dir)))
     return p_success(scored)
 
 
 def ongoing_success_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Forecast success for ongoing operations that have no finished rows yet."""
+    """Forecast success for ongoing operations that have no finished rows yet.
+
+    A model trained on these very feeds is used again; otherwise one is trained.
+    """
     t = Tables(spark, source_dir)
     store = Registry(spark, source_dir).store
-    model_path = f"{store.root}/models/operation_success"
-    feats = SuccessFeatures(t.operation_finished, t.field_agent)
-    try:
-        model = PipelineModel.load(model_path)
-    except Exception:
-        model, _, _ = train_and_score(t.operation_finished, t.field_agent)
-        model.write().overwrite().save(model_path)
+    name = _model_name(store, source_dir)
+    if store.holds_model(name):
+        model, feats = PipelineModel.load(store.path(name)), SuccessFeatures(t.operation_finished, t.field_agent)
+    else:
+        model, feats, _ = train_and_score(t.operation_finished, t.field_agent)
+        model.write().overwrite().save(store.path(name))
     done = operation_rows(t.operation_finished).select(*IDENTITY).distinct()
     frame = feats.features(t.operation_ongoing).join(done, list(IDENTITY), "left_anti")
     return p_success(model.transform(frame))

@@ -21,7 +21,7 @@ from caseledger.plans.registry import (
     refreshed_leaders,
     valid_corrections,
 )
-from caseledger.sources.tables import RAW_SCHEMAS
+from caseledger.sources.tables import OPERATION_KEY, RAW_SCHEMAS
 
 
 def _intake(name: str):
@@ -57,11 +57,16 @@ def incident_audit_log(spark: SparkSession, source_dir: str) -> DataFrame:
 def salary_raise(spark: SparkSession, source_dir: str, pct: float = 10, limit: int = 60000) -> DataFrame:
     """Raise accepted agents' salaries below ``limit`` by ``pct`` percent into a new snapshot."""
     reg = Registry(spark, source_dir)
-    snapshot = raise_snapshot(reg.build("field_agent"), pct, limit)
+    snapshot = raise_snapshot(reg.table("field_agent"), pct, limit)
     reg.store.write(snapshot, "field_agent_raised")
     return reg.store.read("field_agent_raised")
 
 
+def salary_raise_log(spark: SparkSession, source_dir: str, pct: float = 10, limit: int = 60000) -> DataFrame:
+    """Log a raise of all agents below the limit; the rows this raise adds to the stored log."""
+    return Registry(spark, source_dir).log_raise(pct, limit)
+
+
 def role_extract_leader(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish the objects the leader role may read under its folder; their row counts."""
     return Registry(spark, source_dir).publish_role("leader")
@@ -75,20 +80,20 @@ def role_extract_agent(spark: SparkSession, source_dir: str) -> DataFrame:
 def operations_by_end_layout(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store accepted finished operations ordered by end date, NULL ends first."""
     reg = Registry(spark, source_dir)
-    rows = reg.build("operation_finished")
-    return reg.layout("operation_finished_by_end", rows, [F.col("end_date").asc_nulls_first()])
+    rows = reg.table("operation_finished")
+    return reg.layout("operation_finished_by_end", rows, [F.col("end_date").asc_nulls_first(), *OPERATION_KEY])
 
 
 def incident_by_nr_layout(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store accepted incidents ordered by number."""
     reg = Registry(spark, source_dir)
-    return reg.layout("incident_by_nr", reg.build("incident"), ["nr"])
+    return reg.layout("incident_by_nr", reg.table("incident"), ["nr"])
 
 
 def agent_info_layout(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store a narrow copy of agent details ordered by code, nr, speciality, competence."""
     reg = Registry(spark, source_dir)
-    narrow = reg.build("field_agent").select("code", "nr", "speciality", "competence")
+    narrow = reg.table("field_agent").select("code", "nr", "speciality", "competence")
     return reg.layout("agent_info", narrow, ["code", "nr", "speciality", "competence"])
 
 
@@ -115,7 +120,7 @@ def merge_operation_states(reg: Registry, incoming: DataFrame) -> None:
 def operation_state_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     """Upsert the current state of every operation: finished supersedes ongoing."""
     reg = Registry(spark, source_dir)
-    incoming = operation_states(reg.build("operation_ongoing"), reg.build("operation_finished"))
+    incoming = operation_states(reg.table("operation_ongoing"), reg.table("operation_finished"))
     merge_operation_states(reg, incoming)
     schema = incoming.withColumn("start_month", F.trunc("start_date", "month")).schema
     return reg.store.read_parts(STATES, schema).drop("start_month")
@@ -124,7 +129,7 @@ def operation_state_merge(spark: SparkSession, source_dir: str) -> DataFrame:
 def leader_stats_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Replace the leader table's statistics columns with values from accepted operations."""
     reg = Registry(spark, source_dir)
-    refreshed = refreshed_leaders(reg.build("leader"), reg.build("operation_finished"))
+    refreshed = refreshed_leaders(reg.table("leader"), reg.table("operation_finished"))
     reg.store.write(refreshed, "leader")
     return reg.store.read("leader")
 
@@ -157,7 +162,7 @@ def upsert_corrections(reg: Registry, batch: DataFrame, parents: dict[str, DataF
 def operation_correction_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """Apply the finished feed as corrections: per key the latest entered row wins."""
     reg = Registry(spark, source_dir)
-    parents = {p: reg.build(p) for p in ("incident", "leader", "field_agent", "equipment")}
+    parents = {p: reg.table(p) for p in ("incident", "leader", "field_agent", "equipment")}
     raw = reg.feeds.operation_finished
     upsert_corrections(reg, raw, parents)
     raw_cols = [f.name for f in RAW_SCHEMAS["operation_finished"].fields]
@@ -184,7 +189,7 @@ def intake_warnings_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     reg = Registry(spark, source_dir)
     parts = []
     for name in BUILD_ORDER:
-        reg.build(name)
+        reg.table(name)
         w = reg.store.read(f"warnings_{name}")
         parts.append(w.select(F.lit(name).alias("table_name"), "rule"))
     union = parts[0]

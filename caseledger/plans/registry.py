@@ -10,9 +10,6 @@ the same current contents.
 
 from __future__ import annotations
 
-import hashlib
-import os
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,12 +17,13 @@ from pyspark.sql import types as T
 from caseledger.functions.numbers import scale_to_int
 from caseledger.operators.intake import IntakeResult
 from caseledger.operators.ordering import sorted_layout
+from caseledger.operators.rules import insert_by_name, session_stamp
 from caseledger.plans import intake as rules
 from caseledger.plans.stats import leader_stats
 from caseledger.plans.views import incident_history, leader_names_of, leader_stats_of
 from caseledger.session import store_dir
 from caseledger.sources.storage import TableStore
-from caseledger.sources.tables import OPERATION_IDENTITY, OPERATION_KEY, Tables
+from caseledger.sources.tables import OPERATION_IDENTITY, OPERATION_KEY, Tables, table_path
 
 # Intake order of a full rebuild: every table after the tables it refers to.
 BUILD_ORDER = (
@@ -63,6 +61,12 @@ INCIDENT_LOG_SCHEMA = T.StructType(
     ]
 )
 
+RAISE_LOG = "salary_raise_log"
+RAISE_LOG_SCHEMA = (
+    "raised_by string, raised_at timestamp_ntz, pct tinyint, salary_limit int, code string, nr tinyint, "
+    "salary_before int, salary_after int"
+)
+
 # What each role may read, as granted by the registry.
 ROLE_GRANTS = {
     "leader": (
@@ -73,11 +77,6 @@ ROLE_GRANTS = {
 }
 
 
-def load_id(source_dir: str) -> str:
-    """A stable name for the load of one source folder: reruns replace their own load."""
-    return hashlib.sha1(os.path.normpath(source_dir).encode("utf-8")).hexdigest()[:16]
-
-
 class Registry:
     def __init__(self, spark: SparkSession, source_dir: str, root: str | None = None):
         self.spark = spark
@@ -108,11 +107,24 @@ class Registry:
             return rules.report_batch(raw, parents)
         raise KeyError(name)
 
+    def _stamp(self, name: str) -> str:
+        """What the stored table depends on: its feed's files and those of its parents."""
+        return "-".join(self.store.stamp(table_path(self.source_dir, n))[:12] for n in sorted({name, *self._ancestors(name)}))
+
+    def _ancestors(self, name: str) -> set[str]:
+        return {a for p in PARENTS[name] for a in (p, *self._ancestors(p))}
+
+    def table(self, name: str) -> DataFrame:
+        """The stored table, as later jobs left it; its intake runs only if a feed has changed."""
+        if name in self._built or self.store.exists(f"stamps/{name}/{self._stamp(name)}"):
+            return self.store.read(name)
+        return self.build(name)
+
     def build(self, name: str) -> DataFrame:
-        """Run the intake of ``name`` (after its parents) once in this run; return its table."""
+        """Run the intake of ``name`` once in this run, on current parents; return its table."""
         if name not in self._built:
             for parent in PARENTS[name]:
-                self.build(parent)
+                self.table(parent)
             if name == "incident":
                 result, log = rules.incident_batch(self.feeds.incident)
             else:
@@ -123,17 +135,18 @@ class Registry:
             self.store.write(result.rejected, f"quarantine_{name}")
             self.store.write(result.warnings, f"warnings_{name}")
             if log is not None:
-                self.store.write_load(log, INCIDENT_LOG, load_id(self.source_dir))
+                self.store.append_missing(log, INCIDENT_LOG, "name")
             result.release()
+            self.store.write(self.spark.range(1), f"stamps/{name}/{self._stamp(name)}")
             self._built.add(name)
         return self.store.read(name)
 
     def quarantine(self, name: str) -> DataFrame:
-        self.build(name)
+        self.table(name)
         return self.store.read(f"quarantine_{name}")
 
     def incident_log(self) -> DataFrame:
-        self.build("incident")
+        self.table("incident")
         return self.store.read_loads(INCIDENT_LOG, INCIDENT_LOG_SCHEMA)
 
     def rebuild(self) -> DataFrame:
@@ -158,28 +171,34 @@ class Registry:
             F.coalesce("rejected_rows", F.lit(0)).cast("bigint").alias("rejected_rows"),
         )
 
+    def log_raise(self, pct: float, limit: int) -> DataFrame:
+        """Append a raise to the log, columns placed by name, and return its own rows."""
+        log = self.spark.createDataFrame([], RAISE_LOG_SCHEMA)
+        path = self.store.append(insert_by_name(log, raise_log(self.table("field_agent"), pct, limit)), RAISE_LOG)
+        return self.spark.read.schema(log.schema).parquet(path)
+
     # ------------------------------------------------------------------ publishing
     def role_objects(self, role: str) -> dict[str, DataFrame]:
         objects = {}
         for obj in ROLE_GRANTS[role]:
             if obj == "leader_stats_view":
-                objects[obj] = leader_stats_of(self.build("leader"))
+                objects[obj] = leader_stats_of(self.table("leader"))
             elif obj == "leader_names_view":
-                objects[obj] = leader_names_of(self.build("leader"))
+                objects[obj] = leader_names_of(self.table("leader"))
             elif obj == "operation_history_view":
-                objects[obj] = self.build("operation_finished").select(
+                objects[obj] = self.table("operation_finished").select(
                     "code_name", "op_type", "start_date", "incident_name", "end_date", "success", "leader_code"
                 )
             elif obj == "incident_history_join":
-                objects[obj] = incident_history(self.build("incident"), self.build("operation_finished"))
+                objects[obj] = incident_history(self.table("incident"), self.table("operation_finished"))
             else:
-                objects[obj] = self.build(obj)
+                objects[obj] = self.table(obj)
         return objects
 
     def publish_role(self, role: str) -> DataFrame:
         """Write each object the role may read under the role's folder; count what was written."""
         for name in BUILD_ORDER:
-            self.build(name)
+            self.table(name)
         parts = []
         for obj, df in self.role_objects(role).items():
             table = f"roles/{role}/{obj}"
@@ -221,6 +240,17 @@ def raise_snapshot(agents: DataFrame, pct: float = 10, limit: int = 60000) -> Da
     return percent_raise(before, "salary", pct, limit)
 
 
+def raise_log(agents: DataFrame, pct: float, limit: int) -> DataFrame:
+    """One row per agent a raise touches: who ran it and when, its terms, and both salaries."""
+    user, at = session_stamp()
+    touched = raise_snapshot(agents, pct, limit).where(F.col("salary_before") < limit)
+    return touched.select(
+        user.alias("raised_by"), at.alias("raised_at"), F.lit(pct).cast("tinyint").alias("pct"),
+        F.lit(limit).cast("int").alias("salary_limit"), "code", "nr",
+        F.col("salary_before").cast("int").alias("salary_before"), F.col("salary").cast("int").alias("salary_after"),
+    )
+
+
 def refreshed_leaders(leaders: DataFrame, finished: DataFrame) -> DataFrame:
     """Accepted leaders with their statistics recomputed from accepted finished rows."""
     # Accepted rows are typed, so the lenient reader sees ISO dates it reads unchanged.

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from caseledger.functions.dates import lenient_date
 from caseledger.functions.numbers import percent_label, share_two_places
 from caseledger.functions.text import count_lines
 from caseledger.operators.operations import (
@@ -217,7 +218,6 @@ def incident_profiles(
 ) -> DataFrame:
     """One profile per incident name: rows, operations, success, agents, time range,
     reports and mean observation grade."""
-    from caseledger.functions.dates import lenient_date
 
     names = incident.where(F.col("name").isNotNull()).select("name").distinct()
     rows = finished.where(F.col("incident_name").isNotNull())
@@ -414,7 +414,6 @@ GROUP BY r.report_date, r.title
 
 
 def first_followups(report: DataFrame, followup: DataFrame) -> DataFrame:
-    from caseledger.functions.dates import lenient_date
 
     keys = report.select("report_date", "title").distinct().where(lenient_date("report_date").isNotNull())
     stats = followup.groupBy("report_date", "title").agg(
@@ -487,3 +486,56 @@ SELECT r.report_date, r.title, f.n_followups, f.first_followup_at,
 FROM r JOIN f ON f.report_date = r.report_date AND f.title = r.title
 WHERE {_DUCK_START.format(c='r.report_date')} IS NOT NULL
 """
+
+
+# --------------------------------------------------------------------------- report coverage
+
+def coverage_by_leader(leader: DataFrame, finished: DataFrame, report: DataFrame) -> DataFrame:
+    """Per leader: incidents of their finished operations, those with a final report, and
+    the median days from an incident's last end to its first report from then on."""
+    led = operation_rows(finished, "end_date", "leader_code", "leader_nr").groupBy("leader_code", "leader_nr", "incident_name").agg(
+        F.max("end_date").alias("last_end")
+    )
+    dated = report.where(F.col("incident_name").isNotNull()).select("incident_name", lenient_date("report_date").alias("reported"))
+    days = dated.distinct().groupBy("incident_name").agg(F.array_sort(F.collect_set("reported")).alias("days"))
+    wait = F.datediff(F.array_min(F.filter("days", lambda d: d >= F.col("last_end"))), "last_end")
+    totals = (
+        led.join(days, "incident_name", "left")
+        .groupBy(F.col("leader_code").alias("code"), F.col("leader_nr").alias("nr"))
+        .agg(
+            F.count(F.lit(1)).alias("n_incidents"), F.count("days").alias("n_reported"),
+            F.median(wait).cast("double").alias("median_days"),
+        )
+    )
+    out = leader.select("code", "nr").distinct().join(totals, ["code", "nr"], "left").na.fill(0, ["n_incidents", "n_reported"])
+    share = F.when(F.col("n_incidents") > 0, F.col("n_reported") / F.col("n_incidents"))
+    return out.select("code", "nr", "n_incidents", "n_reported", share.alias("reported_share"), "median_days")
+
+
+def report_coverage_by_leader(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Tables(spark, source_dir)
+    return coverage_by_leader(t.leader, t.operation_finished, t.report)
+
+
+REPORT_COVERAGE_BY_LEADER_SQL = OPERATIONS_SQL + """
+, led AS (
+  SELECT leader_code, leader_nr, incident_name,
+         max(CASE WHEN regexp_full_match(trim(end_date, ' '), '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}')
+                  THEN try_strptime(trim(end_date, ' '), '%Y-%m-%d')::DATE END) AS last_end
+  FROM op_rows
+  WHERE code_name IS NOT NULL AND op_type IS NOT NULL AND start_d IS NOT NULL AND incident_name IS NOT NULL
+  GROUP BY leader_code, leader_nr, incident_name
+), told AS (
+  SELECT DISTINCT incident_name, CASE WHEN regexp_full_match(trim(report_date, ' '), '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}')
+                                      THEN try_strptime(trim(report_date, ' '), '%Y-%m-%d')::DATE END AS d
+  FROM report WHERE incident_name IS NOT NULL
+), waits AS (
+  SELECT led.*, EXISTS (SELECT 1 FROM told t WHERE t.incident_name = led.incident_name) AS reported,
+         (SELECT min(t.d) FROM told t WHERE t.incident_name = led.incident_name AND t.d >= led.last_end) - last_end AS wait
+  FROM led
+)
+SELECT l.code, l.nr, count(w.incident_name) AS n_incidents, count(*) FILTER (WHERE w.reported) AS n_reported,
+       count(*) FILTER (WHERE w.reported) / nullif(count(w.incident_name), 0) AS reported_share, median(wait)::DOUBLE AS median_days
+FROM (SELECT DISTINCT code, nr FROM leader) l LEFT JOIN waits w ON w.leader_code = l.code AND w.leader_nr = l.nr
+GROUP BY l.code, l.nr
+"""

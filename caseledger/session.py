@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import hashlib
 import os
-import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -25,9 +24,8 @@ def shared_dir(spark: SparkSession) -> str:
     if runtime:
         return runtime.rstrip("/")
     if sc.master.startswith("local"):
-        # A local session has one machine, so a folder of its own is shared by all tasks.
-        own = tempfile.mkdtemp(prefix="caseledger-")
-        sc.setCheckpointDir(own)
+        # Nothing is named: use the warehouse, which every task can reach.
+        sc.setCheckpointDir(spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints")
         return sc.getCheckpointDir().rstrip("/")
     raise RuntimeError(
         "spark.checkpoint.dir is not set: jobs that write tables need a shared folder"

@@ -6,16 +6,17 @@ plan; a reader takes the newest version whose write committed (Spark leaves
 ``_SUCCESS`` on commit), so a job that dies half way leaves the previous version in
 force, and two writers racing for a number write separate folders.  Stream batches
 write plain ``vNNNNNN`` folders keyed by their batch id, replaced on replay.  Append-only
-tables (the audit log) keep one folder per load instead, and a load written again
-replaces its own folder.
+tables (the logs) keep one folder per load instead, which is never written again.
 """
 
 from __future__ import annotations
 
+import hashlib
 import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # A version folder: v + six digits, with a unique suffix when written by ``write``.
 _VERSION = re.compile(r"^v(\d{6})(?:-[0-9a-f]{8})?$")
@@ -44,6 +45,15 @@ class TableStore:
         fs, p = self._fs(path + "/_SUCCESS")
         return bool(fs.exists(p))
 
+    def stamp(self, path: str) -> str:
+        """A digest of the names, sizes and times of all files under ``path``."""
+        fs, p = self._fs(path)
+        files, found = fs.listFiles(p, True), []
+        while files.hasNext():
+            f = files.next()
+            found.append(f"{f.getPath().toUri().getPath()} {f.getLen()} {f.getModificationTime()}")
+        return hashlib.sha1("\n".join(sorted(found)).encode("utf-8")).hexdigest()
+
     # -- versioned tables
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -131,8 +141,6 @@ class TableStore:
         Partitions absent from ``df`` keep the version they had, so a merge rewrites only
         what it touches.  ``part_col`` stays in the files; the folder name repeats it.
         """
-        from pyspark.sql import functions as F
-
         target = self._new_version_path(name)
         # Range-partitioning on (partition value, row hash) gives each task a contiguous
         # run of partitions, so files stay few, while a partition holding a large share of
@@ -166,13 +174,30 @@ class TableStore:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def holds_model(self, name: str) -> bool:
+        """Whether a fitted pipeline was saved whole: its stages are written last."""
+        stages = f"{self.path(name)}/stages"
+        children = self._children(stages)
+        return bool(children) and all(self._committed(f"{stages}/{c}/metadata") for c in children)
+
     # -- append-only tables
-    def write_load(self, df: DataFrame, name: str, load_id: str) -> str:
-        """Write one load of an append-only table; writing the same load again replaces it."""
-        target = f"{self.path(name)}/load={load_id}"
-        df.write.mode("overwrite").parquet(target)
+    def append(self, df: DataFrame, name: str) -> str:
+        """Add the rows of ``df`` to an append-only table; earlier rows are never touched."""
+        target = f"{self.path(name)}/load={uuid.uuid4().hex}"
+        df.write.mode("errorifexists").parquet(target)
         return target
 
+    def append_missing(self, df: DataFrame, name: str, key: str) -> None:
+        """Append the rows that the table does not hold yet; ``key`` is never null."""
+        held = self.read_loads(name, df.schema).alias("held")
+        rows = df.alias("new")
+        same = F.col(f"new.{key}") == F.col(f"held.{key}")
+        for c in df.columns:
+            same = same & F.col(f"new.{c}").eqNullSafe(F.col(f"held.{c}"))
+        fresh = rows.join(held, same, "left_anti").select(*df.columns)
+        if not fresh.isEmpty():
+            self.append(fresh, name)
+
     def read_loads(self, name: str, schema=None) -> DataFrame:
         loads = [c for c in self._children(self.path(name)) if c.startswith("load=")]
         committed = [f"{self.path(name)}/{c}" for c in sorted(loads) if self._committed(f"{self.path(name)}/{c}")]

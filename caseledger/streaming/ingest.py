@@ -242,7 +242,7 @@ def ingest_operations(
 def operation_stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream finished operation rows through repair and validation; the stored rows."""
     reg = Registry(spark, source_dir)
-    parents = {p: reg.build(p) for p in ("incident", "leader", "field_agent", "equipment")}
+    parents = {p: reg.table(p) for p in ("incident", "leader", "field_agent", "equipment")}
     store = reg.store
     job = ingest_operations(
         spark, feed_path(source_dir, "operation_finished"), store, parents,

@@ -19,6 +19,7 @@ CASES = [
     (stats, "incident_summary"),
     (stats, "equipment_usage"),
     (stats, "followup_latency"),
+    (stats, "report_coverage_by_leader"),
     (quality, "typed_load_flags"),
     (quality, "missing_required_values"),
     (quality, "operation_key_repeats"),
