@@ -6,11 +6,17 @@ give buckets where similar sets meet, and all of them are folded into a bitmap b
 The exclusive or of two such bitmaps counts the samples that differ, which estimates high
 similarities closely.
 
-Texts that share buckets, directly or through others, form a candidate group.  Large groups
-are cut into blocks, and every pair of blocks is a task group of its own.  There the sketches
-pick the pairs worth confirming, the full sets confirm them, and pairs known to be
-connected already are skipped.  So only links that join two parts leave a task, not all
-pairs of a group, and no link between parts is lost.
+Texts that share buckets, directly or through others, form a candidate group.  It is worked
+through in tiles of bounded size, where the sketches pick the pairs worth confirming and the
+full sets confirm them:
+
+1. Every text meets the smallest id it shares a bucket with.  This joins most groups of
+   copies with one comparison a text, whatever their size.
+2. In candidate groups that still fall into several parts, all pairs are compared but those
+   within one part.  Blocks of the largest part never meet each other.
+
+Pairs known to be connected are skipped, so only links that join two parts leave a task, and
+no link between parts is lost.
 
 A pair at exactly the least similarity misses all its buckets with a probability of
 (1 - 0.8**6)**36, about 2 in 100,000; a sketch hides a true link only beyond five standard
@@ -22,7 +28,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField
 
@@ -87,10 +93,13 @@ def differing(sketches: np.ndarray, one: np.ndarray) -> np.ndarray:
     return -BITS / 4 * np.log(np.maximum(1 - 2 * odd, 1e-3)) / SAMPLES
 
 
-def join_parts(ids: np.ndarray, sides: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+def join_parts(
+    ids: np.ndarray, sides: np.ndarray, parts: np.ndarray, sets: list[np.ndarray], percent: int
+) -> list[tuple[int, int]]:
     """Links that connect the texts of a tile as far as similar pairs do.
 
-    With two blocks (``sides`` 0 and 1) only pairs across them count; with one, all pairs.
+    Texts of equal ``parts`` are connected already.  With two blocks (``sides`` 0 and 1) only
+    pairs across them count; with one, all pairs.
     """
     sizes = np.array([len(s) for s in sets])
     starts = np.cumsum([0, *sizes[:-1]])
@@ -99,7 +108,7 @@ def join_parts(ids: np.ndarray, sides: np.ndarray, sets: list[np.ndarray], perce
     # Five standard deviations of the estimate beyond the largest difference allowed.
     allowed = 1 - percent / 100
     bound = allowed + 5 * np.sqrt((allowed * (1 - allowed) + 0.05) / SAMPLES)
-    part, links, marked = np.arange(len(ids)), [], np.zeros(len(values), bool)
+    part, links, marked = np.unique(parts, return_inverse=True)[1], [], np.zeros(len(values), bool)
     across = bool(sides.min() != sides.max())
     for i in range(len(ids)):
         open_pairs = part != part[i]
@@ -123,11 +132,67 @@ def join_parts(ids: np.ndarray, sides: np.ndarray, sets: list[np.ndarray], perce
 
 def confirm(tile: pa.Table, percent: int) -> pa.Table:
     sets = [np.frombuffer(x, np.uint64) for x in tile["values"].to_pylist()]
-    links = join_parts(tile["id"].to_numpy(), tile["side"].to_numpy(), sets, percent)
+    links = join_parts(*(tile[c].to_numpy() for c in ("id", "side", "part")), sets, percent)
     columns = zip(*links, strict=True) if links else ([], [])
     return pa.table([pa.array(c, pa.int64()) for c in columns], ["src", "dst"])
 
 
+def blocks_of(values: Column) -> Column:
+    """How many blocks hold texts with so many shingles; none for null."""
+    return F.coalesce(F.ceil(values / BLOCK_VALUES), F.lit(0)).cast("int")
+
+
+def block_numbers(count: Column | int, first: Column | int = 0) -> Column:
+    """Each of ``count`` block numbers from ``first`` on, as an array; empty without any."""
+    count, first = (F.lit(x) if isinstance(x, int) else x for x in (count, first))
+    return F.when(count > 0, F.sequence(first, first + count - 1)).otherwise(F.array().cast("array<int>"))
+
+
+def beside_lowest(lowest: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Tiles in which each text (``src``) meets the smallest id it shares a bucket with (``dst``).
+
+    A text that very many others point to is repeated in several tiles.
+    """
+    met = lowest.join(sizes.withColumnRenamed("id", "src"), "src")
+    blocks = met.groupBy("dst").agg(blocks_of(F.sum("n_shingles")).alias("blocks"))
+    spread = F.pmod(F.xxhash64("src"), F.col("blocks")).cast("int")
+    own = met.join(blocks, "dst").select(F.col("src").alias("id"), F.col("dst").alias("group"), spread.alias("a"), F.lit(1).alias("side"))
+    shared = blocks.select(F.col("dst").alias("id"), F.col("dst").alias("group"), F.explode(block_numbers(F.col("blocks"))).alias("a"), F.lit(0).alias("side"))
+    return own.unionByName(shared).select("id", "group", "a", F.lit(0).alias("b"), "side", F.col("id").alias("part"))
+
+
+def between_parts(grouped: DataFrame) -> DataFrame:
+    """Tiles that bring together all texts of a candidate group but those of one ``part``.
+
+    Texts outside the largest part fill the first blocks and meet every block; texts of the
+    largest part meet only those.  A group that fits one block is a single tile.
+    """
+    parts = grouped.groupBy("group", "part").agg(F.sum("n_shingles").alias("n"))
+    groups = parts.groupBy("group").agg(
+        F.max_by("part", F.struct("n", "part")).alias("main"), F.max("n").alias("most"), F.sum("n").alias("n"), F.count(F.lit(1)).alias("parts")
+    )
+    one = F.col("n") <= BLOCK_VALUES
+    open_groups = groups.where("parts > 1").select(
+        "group",
+        F.when(~one, F.col("main")).alias("main"),
+        F.when(one, 1).otherwise(blocks_of(F.col("n") - F.col("most"))).alias("loose_blocks"),
+        F.when(one, 0).otherwise(blocks_of(F.col("most"))).alias("main_blocks"),
+    )
+    loose, in_main = F.col("loose_blocks"), F.coalesce(F.col("part") == F.col("main"), F.lit(False))
+    within = lambda n: F.pmod(F.xxhash64("id"), F.greatest(n, F.lit(1))).cast("int")
+    block = F.when(in_main, loose + within(F.col("main_blocks"))).otherwise(within(loose))
+    others = block_numbers(F.when(in_main, loose).otherwise(loose + F.col("main_blocks")))
+    placed = grouped.join(open_groups, "group").select("id", "group", "part", block.alias("block"), F.explode(others).alias("other"))
+    return placed.select(
+        "id",
+        "group",
+        F.least("block", "other").alias("a"),
+        F.greatest("block", "other").alias("b"),
+        (F.col("block") > F.col("other")).cast("int").alias("side"),
+        "part",
+    )
+
+
 def near_copy_groups(
     docs: DataFrame, size: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -155,34 +220,34 @@ def near_copy_groups(
         "copies",
     )
     firsts = known.join(copies.select(F.col("src").alias("id")), "id", "left_anti")
+    sizes = firsts.select("id", "n_shingles")
 
-    # Candidate groups: texts that share buckets, directly or through others.
+    # Texts that share a bucket, each with the smallest id of the bucket.
     met = firsts.select("id", F.explode("buckets").alias("bucket"))
     lowest = met.groupBy("bucket").agg(F.min("id").alias("low"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    stars = component_stars(
-        met.join(lowest, "bucket").where(F.col("id") != F.col("low")).select(F.col("id").alias("src"), F.col("low").alias("dst")).distinct()
+    shared = materialize(
+        met.join(lowest, "bucket").where(F.col("id") != F.col("low")).select(F.col("id").alias("src"), F.col("low").alias("dst")).distinct(),
+        "shared-buckets",
     )
-    grouped = stars.select(F.col("src").alias("id"), F.col("dst").alias("group"))
-    grouped = grouped.unionByName(grouped.select(F.col("group").alias("id"), "group").distinct())
-    grouped = grouped.join(firsts.select("id", "n_shingles"), "id")
-    blocks = grouped.groupBy("group").agg(F.ceil(F.sum("n_shingles") / BLOCK_VALUES).cast("int").alias("blocks"))
-
-    # Every pair of blocks of a group is a tile; a group of one block is a single tile.
-    block, other = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int").alias("block"), F.col("other")
-    placed = grouped.join(blocks, "group").select(F.col("id").alias(id_col), "group", block, F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+
     texts = docs.select(F.col(id_col).cast("long").alias(id_col), F.col(text_col))
-    needed = texts.join(placed.select(id_col).distinct(), id_col, "left_semi")
-    values = per_text(needed, [StructField("values", BinaryType())], lambda: lambda found: [(shingles(t, size).tobytes(),) for t in found], id_col, text_col)
-    tiles = values.join(placed, id_col).select(
-        F.col(id_col).alias("id"),
-        "values",
-        "group",
-        F.least("block", other).alias("a"),
-        F.greatest("block", other).alias("b"),
-        (F.col("block") > other).cast("int").alias("side"),
-    )
-    links = tiles.groupBy("group", "a", "b").applyInArrow(lambda tile: confirm(tile, percent), "src long, dst long")
 
-    found = component_stars(links.unionByName(copies)).select(F.col("src").alias("id"), F.col("dst").alias("low"))
+    def confirmed(placed: DataFrame, name: str) -> DataFrame:
+        """The links (``src``, ``dst``) found in tiles of texts."""
+        placed = materialize(placed.withColumnRenamed("id", id_col), f"{name}-tiles")
+        needed = texts.join(placed.select(id_col).distinct(), id_col, "left_semi")
+        sets = per_text(needed, [StructField("values", BinaryType())], lambda: lambda found: [(shingles(t, size).tobytes(),) for t in found], id_col, text_col)
+        tiles = sets.join(placed, id_col).withColumnRenamed(id_col, "id")
+        found = tiles.groupBy("group", "a", "b").applyInArrow(lambda tile: confirm(tile, percent), "src long, dst long")
+        return materialize(found, f"{name}-links")
+
+    near = component_stars(confirmed(beside_lowest(shared.groupBy("src").agg(F.min("dst").alias("dst")), sizes), "lowest"))
+
+    stars = component_stars(shared).select(F.col("src").alias("id"), F.col("dst").alias("group"))
+    grouped = stars.unionByName(stars.select(F.col("group").alias("id"), "group").distinct()).join(sizes, "id")
+    grouped = grouped.join(near.select(F.col("src").alias("id"), F.col("dst").alias("part")), "id", "left")
+    links = confirmed(between_parts(grouped.withColumn("part", F.coalesce("part", "id"))), "remaining")
+
+    found = component_stars(near.unionByName(links).unionByName(copies)).select(F.col("src").alias("id"), F.col("dst").alias("low"))
     labelled = signed.join(found, "id", "left")
     return labelled.select(F.col("id").alias(id_col), "n_shingles", F.coalesce("low", F.col("id").cast("long")).alias("component_id"))

@@ -5,6 +5,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from caseledger.llm import near_copies, queries
 from caseledger.llm.near_copies import near_copy_groups
@@ -67,6 +68,18 @@ def test_large_groups_are_linked_across_blocks(spark, block, monkeypatch):
     assert near_copy_groups(docs.limit(0)).count() == 0
 
 
+def test_blocks_of_the_largest_part_never_meet(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "BLOCK_VALUES", 100)
+    part = F.when(F.col("id") < 950, 0).otherwise(F.col("id"))
+    grouped = spark.range(1000).select("id", F.lit(0).alias("group"), part.cast("long").alias("part"), F.lit(1).alias("n_shingles"))
+    tiles = {}
+    for r in near_copies.between_parts(grouped).collect():
+        tiles.setdefault((r.a, r.b), {})[r.id] = r.side
+    assert len(tiles) == 11
+    met = {(i, j) for (a, b), t in tiles.items() for i in t if i >= 950 for j in t if a == b or t[i] != t[j]}
+    assert met >= {(i, j) for i in range(950, 1000) for j in range(1000)}
+
+
 def test_rows_without_or_with_repeated_ids(spark):
     docs = spark.createDataFrame([(3, "a b c"), (3, "a b c"), (None, "a b c"), (1, "A B C")], "doc_id long, text string")
     got = sorted((r.doc_id or 0, r.component_id or 0) for r in near_copy_groups(docs).collect())
