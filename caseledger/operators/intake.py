@@ -15,12 +15,13 @@ Every input row ends up accepted, rejected (with reasons) or removed as an exact
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from caseledger.session import materialize
+
 
 def any_of(*conds: Column) -> Column:
     out = F.lit(False)
@@ -38,44 +39,26 @@ def reasons_of(rules: Sequence[tuple[str, Column]]) -> Column:
 
 @dataclass
 class IntakeResult:
-    """Outcome of one batch: accepted rows, rejected rows and rule warnings.
-
-    ``cached`` holds intermediate frames that the three outputs share; they are kept
-    (memory, then local disk) while the outputs are written and released afterwards.
-    Lost blocks are recomputed from their lineage, so an executor loss costs time only.
-    """
+    """Outcome of one batch: accepted rows, rejected rows and rule warnings."""
 
     accepted: DataFrame
     rejected: DataFrame
     warnings: DataFrame
-    cached: list[DataFrame] = field(default_factory=list)
 
-    def release(self) -> None:
-        for df in self.cached:
-            df.unpersist()
-        self.cached.clear()
 
+def split_valid(df: DataFrame, rules: Sequence[tuple[str, Column]], stage: bool = False) -> tuple[DataFrame, DataFrame]:
+    """(rows breaking no rule, rows breaking some rule with their ``reasons``).
 
-def kept(df: DataFrame, cache: list[DataFrame] | None) -> DataFrame:
-    """Persist ``df`` when the caller collects shared frames in ``cache``."""
-    if cache is None:
-        return df
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    cache.append(df)
-    return df
-
-
-def split_valid(
-    df: DataFrame, rules: Sequence[tuple[str, Column]], cache: list[DataFrame] | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """(rows breaking no rule, rows breaking some rule with their ``reasons``)."""
-    tagged = kept(df.withColumn("reasons", reasons_of(rules)), cache)
+    With ``stage`` the checked rows are written to the shared folder first, so that the
+    rules and the joins behind them run once for both.
+    """
+    tagged = df.withColumn("reasons", reasons_of(rules))
+    if stage:
+        tagged = materialize(tagged, "checked")
     return tagged.where(F.size("reasons") == 0).drop("reasons"), tagged.where(F.size("reasons") > 0)
 
 
-def first_wins(
-    valid: DataFrame, key: Sequence[str], order: Sequence[Column], reason: str, cache: list[DataFrame] | None = None
-) -> tuple[DataFrame, DataFrame]:
+def first_wins(valid: DataFrame, key: Sequence[str], order: Sequence[Column], reason: str) -> tuple[DataFrame, DataFrame]:
     """One winner per key by ``order``; losers carry ``reasons = [reason]``.
 
     ``order`` should end with enough columns to make it total, so reruns pick the same
@@ -83,19 +66,33 @@ def first_wins(
     holds only the rows sharing that key.
     """
     w = Window.partitionBy(*key).orderBy(*order)
-    ranked = kept(valid.withColumn("_rank", F.row_number().over(w)), cache)
+    ranked = valid.withColumn("_rank", F.row_number().over(w))
     winners = ranked.where(F.col("_rank") == 1).drop("_rank")
     losers = ranked.where(F.col("_rank") > 1).drop("_rank").withColumn("reasons", F.array(F.lit(reason)))
     return winners, losers
 
 
-def collapse_copies(
-    valid: DataFrame, key: Sequence[str], reason: str = "repeated_key", cache: list[DataFrame] | None = None
+def check_and_compete(
+    df: DataFrame, rules: Sequence[tuple[str, Column]], key: Sequence[str], order: Sequence[Column], reason: str
 ) -> tuple[DataFrame, DataFrame]:
+    """(winners, all rejected rows): ``split_valid`` and ``first_wins`` over one staged table.
+
+    Rows that break a rule take no part in the competition; they are spread by their hash,
+    since many may share a missing key.
+    """
+    invalid = F.size("reasons") > 0
+    apart = F.when(invalid, F.xxhash64(*[F.col(c) for c in df.columns]))
+    w = Window.partitionBy(*key, apart).orderBy(*order)
+    ranked = materialize(df.withColumn("reasons", reasons_of(rules)).withColumn("_rank", F.row_number().over(w)), "checked")
+    winners = ranked.where(~invalid & (F.col("_rank") == 1)).drop("_rank", "reasons")
+    rejected = ranked.where(invalid | (F.col("_rank") > 1)).drop("_rank")
+    return winners, rejected.withColumn("reasons", F.when(invalid, F.col("reasons")).otherwise(F.array(F.lit(reason))))
+
+
+def collapse_copies(valid: DataFrame, key: Sequence[str], reason: str = "repeated_key") -> tuple[DataFrame, DataFrame]:
     """Exact copies collapse; keys held by differing rows are rejected on every row."""
-    distinct = valid.distinct()
     w = Window.partitionBy(*key)
-    counted = kept(distinct.withColumn("_variants", F.count(F.lit(1)).over(w)), cache)
+    counted = valid.distinct().withColumn("_variants", F.count(F.lit(1)).over(w))
     accepted = counted.where(F.col("_variants") == 1).drop("_variants")
     rejected = counted.where(F.col("_variants") > 1).drop("_variants").withColumn("reasons", F.array(F.lit(reason)))
     return accepted, rejected

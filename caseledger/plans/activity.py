@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caseledger.functions.dates import lenient_date
@@ -374,3 +374,70 @@ SELECT leader_code, leader_nr, year(start_d) AS start_year,
 FROM op_rows WHERE leader_code IS NOT NULL AND leader_nr IS NOT NULL
 GROUP BY 1, 2, 3
 """
+
+
+def end_slippage(ongoing: DataFrame, finished: DataFrame) -> DataFrame:
+    """Per operation reported both while ongoing and once finished: planned and actual end."""
+
+    def latest(df: DataFrame, name: str) -> DataFrame:
+        return operation_rows(df, "end_date").groupBy(*IDENTITY).agg(F.max("end_date").alias(name)).where(F.col(name).isNotNull())
+
+    both = latest(ongoing, "planned_end").join(latest(finished, "actual_end"), list(IDENTITY))
+    return both.select(*IDENTITY, "planned_end", "actual_end", F.datediff("actual_end", "planned_end").alias("slip_days"))
+
+
+def planned_end_slippage(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Tables(spark, source_dir)
+    return end_slippage(t.operation_ongoing, t.operation_finished)
+
+
+PLANNED_END_SLIPPAGE_SQL = _OPS_SQL + f"""
+, planned AS (
+  SELECT code_name, op_type, {duck_date('start_date')} AS start_d, incident_name, max({duck_date('end_date')}) AS planned_end
+  FROM operation_ongoing GROUP BY ALL
+)
+SELECT code_name, op_type, start_d AS start_date, incident_name, planned_end, last_end AS actual_end,
+       (last_end - planned_end)::INT AS slip_days
+FROM ops JOIN planned USING (code_name, op_type, start_d, incident_name)
+WHERE planned_end IS NOT NULL AND last_end IS NOT NULL
+"""
+
+
+def active_periods(finished: DataFrame) -> DataFrame:
+    """Per incident, the longest runs of days with a running operation, and the idle days before each.
+
+    Operations are first summed by incident and day of start, so an incident's timeline has
+    at most one row a day, however many operations it has.
+    """
+    ends = operation_rows(finished, "end_date").groupBy(*IDENTITY).agg(F.max("end_date").alias("end"))
+    days = ends.where(F.col("end") >= F.col("start_date")).groupBy("incident_name", "start_date").agg(
+        F.max("end").alias("end"), F.count(F.lit(1)).alias("n")
+    )
+    w = Window.partitionBy("incident_name").orderBy("start_date")
+    seen = days.withColumn("last", F.max("end").over(w.rowsBetween(Window.unboundedPreceding, -1)))
+    idle = F.datediff("start_date", "last") - 1
+    opens = F.col("last").isNull() | (idle > 0)
+    numbered = seen.withColumn("idle", F.when(opens, idle)).withColumn("period", F.sum(opens.cast("int")).over(w))
+    return numbered.groupBy("incident_name", "period").agg(
+        F.min("start_date").alias("period_start"),
+        F.max("end").alias("period_end"),
+        F.sum("n").alias("n_operations"),
+        F.max("idle").alias("idle_days"),
+    ).drop("period")
+
+
+def incident_active_periods(spark: SparkSession, source_dir: str) -> DataFrame:
+    return active_periods(Tables(spark, source_dir).operation_finished)
+
+
+# Every active day on its own; runs of days share the difference to their rank.
+INCIDENT_ACTIVE_PERIODS_SQL = _OPS_SQL + """
+, running AS (SELECT incident_name, start_d, last_end FROM ops WHERE last_end >= start_d),
+days AS (SELECT DISTINCT incident_name, unnest(generate_series(start_d, last_end, INTERVAL 1 DAY))::DATE AS d FROM running),
+runs AS (SELECT *, d - (row_number() OVER (PARTITION BY incident_name ORDER BY d))::INT AS run FROM days),
+periods AS (SELECT incident_name, min(d) AS a, max(d) AS b FROM runs GROUP BY incident_name, run)
+SELECT incident_name, a AS period_start, b AS period_end,
+       (SELECT count(*) FROM running r WHERE r.incident_name = p.incident_name AND r.start_d BETWEEN a AND b) AS n_operations,
+       (a - lag(b) OVER (PARTITION BY incident_name ORDER BY a) - 1)::INT AS idle_days
+FROM periods p
+"""

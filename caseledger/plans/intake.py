@@ -18,6 +18,7 @@ from caseledger.functions.text import code_name_ok, too_wide
 from caseledger.operators.intake import (
     IntakeResult,
     any_of,
+    check_and_compete,
     collapse_copies,
     first_wins,
     flag_missing,
@@ -70,12 +71,12 @@ def _nr_rule(bounds: tuple[int, int]) -> Column:
 
 
 def _result(
-    accepted: DataFrame, rejected_parts: Sequence[DataFrame], warnings: DataFrame, cache: list[DataFrame]
+    accepted: DataFrame, rejected_parts: Sequence[DataFrame], warnings: DataFrame
 ) -> IntakeResult:
     rejected = rejected_parts[0]
     for p in rejected_parts[1:]:
         rejected = rejected.unionByName(p)
-    return IntakeResult(accepted, rejected, warnings, cache)
+    return IntakeResult(accepted, rejected, warnings)
 
 
 # --------------------------------------------------------------------------- rosters
@@ -86,14 +87,13 @@ def equipment_type_batch(raw: DataFrame) -> IntakeResult:
         ("out_of_type", any_of(_outside("type_code", SMALLINT), _outside("ordinal", TINYINT))),
         ("too_wide", _wide({"type_name": 20})),
     ]
-    cache: list[DataFrame] = []
-    valid, bad = split_valid(raw, rules, cache)
-    accepted, repeated = collapse_copies(valid, ["type_code", "ordinal"], cache=cache)
+    valid, bad = split_valid(raw, rules, stage=True)
+    accepted, repeated = collapse_copies(valid, ["type_code", "ordinal"])
     accepted = accepted.select(
         _c("type_code").cast("smallint").alias("type_code"), _c("ordinal").cast("tinyint").alias("ordinal"), "type_name"
     )
     warnings = warnings_of(accepted, ["type_code", "ordinal"], [("ordinal_range", _outside("ordinal", ORDINAL))])
-    return _result(accepted, [bad, repeated], warnings, cache)
+    return _result(accepted, [bad, repeated], warnings)
 
 
 def equipment_batch(raw: DataFrame, types: DataFrame) -> IntakeResult:
@@ -104,10 +104,9 @@ def equipment_batch(raw: DataFrame, types: DataFrame) -> IntakeResult:
         ("out_of_type", any_of(_outside("nr", SMALLINT), _outside("type_code", SMALLINT), _outside("ordinal", TINYINT))),
         ("orphan_type", _c("_orphan")),
     ]
-    cache: list[DataFrame] = []
-    valid, bad = split_valid(flagged, rules, cache)
+    valid, bad = split_valid(flagged, rules, stage=True)
     valid, bad = valid.drop("_orphan"), bad.drop("_orphan")
-    accepted, repeated = collapse_copies(valid, ["name", "nr"], cache=cache)
+    accepted, repeated = collapse_copies(valid, ["name", "nr"])
     accepted = accepted.select(
         "name",
         _c("nr").cast("smallint").alias("nr"),
@@ -115,16 +114,15 @@ def equipment_batch(raw: DataFrame, types: DataFrame) -> IntakeResult:
         _c("type_code").cast("smallint").alias("type_code"),
         _c("ordinal").cast("tinyint").alias("ordinal"),
     )
-    return _result(accepted, [bad, repeated], accepted.limit(0).select("name", "nr", F.lit("").alias("rule")), cache)
+    return _result(accepted, [bad, repeated], accepted.limit(0).select("name", "nr", F.lit("").alias("rule")))
 
 
 def _person_batch(raw: DataFrame, widths: dict[str, int], extra_rules, salary_band, nr_band, out_cols) -> IntakeResult:
     filled = raw.withColumn("salary", F.coalesce(_c("salary"), F.lit(DEFAULT_SALARY)))
     rules = [("null_key", _null("code", "nr")), *extra_rules,
              ("too_wide", _wide(widths)), ("out_of_type", _outside("nr", TINYINT))]
-    cache: list[DataFrame] = []
-    valid, bad = split_valid(filled, rules, cache)
-    accepted, repeated = collapse_copies(valid, ["code", "nr"], cache=cache)
+    valid, bad = split_valid(filled, rules, stage=True)
+    accepted, repeated = collapse_copies(valid, ["code", "nr"])
     accepted = accepted.select(*[_c(c).cast("tinyint").alias(c) if c == "nr" else _c(c) for c in out_cols])
     warnings = warnings_of(
         accepted,
@@ -135,7 +133,7 @@ def _person_batch(raw: DataFrame, widths: dict[str, int], extra_rules, salary_ba
             ("denylisted_name", _banned_name()),
         ],
     )
-    return _result(accepted, [bad, repeated], warnings, cache)
+    return _result(accepted, [bad, repeated], warnings)
 
 
 def leader_batch(raw: DataFrame) -> IntakeResult:
@@ -170,8 +168,7 @@ def agent_equipment_batch(raw: DataFrame, equipment: DataFrame, agents: DataFram
         ("orphan_equipment", _c("_no_eq")),
         ("orphan_agent", _c("_no_ag")),
     ]
-    cache: list[DataFrame] = []
-    valid, bad = split_valid(flagged, rules, cache)
+    valid, bad = split_valid(flagged, rules, stage=True)
     valid, bad = valid.drop("_no_eq", "_no_ag"), bad.drop("_no_eq", "_no_ag")
     accepted = valid.distinct().select(
         "equipment_name",
@@ -179,7 +176,7 @@ def agent_equipment_batch(raw: DataFrame, equipment: DataFrame, agents: DataFram
         "agent_code",
         _c("agent_nr").cast("tinyint").alias("agent_nr"),
     )
-    return _result(accepted, [bad], accepted.limit(0).select(*cols, F.lit("").alias("rule")), cache)
+    return _result(accepted, [bad], accepted.limit(0).select(*cols, F.lit("").alias("rule")))
 
 
 # --------------------------------------------------------------------------- incidents
@@ -209,15 +206,13 @@ def incident_log_of(accepted_rows: DataFrame) -> DataFrame:
 
 def incident_batch(raw: DataFrame) -> tuple[IntakeResult, DataFrame]:
     """Accepted incidents and, second, their audit rows (who entered each and when)."""
-    cache: list[DataFrame] = []
-    valid, bad = split_valid(raw, incident_rules(), cache)
-    order = incident_order(valid)
-    by_name, lost_name = first_wins(valid, ["name"], order, "repeated_name", cache)
-    by_nr, lost_nr = first_wins(by_name, ["nr"], order, "repeated_nr", cache)
+    order = incident_order(raw)
+    by_name, bad = check_and_compete(raw, incident_rules(), ["name"], order, "repeated_name")
+    by_nr, lost_nr = first_wins(by_name, ["nr"], order, "repeated_nr")
     accepted = by_nr.select("name", "nr", "place")
     log = incident_log_of(by_nr)
     empty = accepted.limit(0).select("name", F.lit("").alias("rule"))
-    return _result(accepted, [bad, lost_name, lost_nr], empty, cache), log
+    return _result(accepted, [bad, lost_nr], empty), log
 
 
 # --------------------------------------------------------------------------- operations and reports
@@ -234,10 +229,14 @@ def repaired_operations(raw: DataFrame, weeks: int = CLAMP_WEEKS) -> DataFrame:
     return d.withColumn("end_d", clamp_end_date("start_d", "end_given", weeks))
 
 
-def operation_checks(
-    raw: DataFrame, parents: dict[str, DataFrame], has_success: bool, cache: list[DataFrame] | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """Row-local rules of operation intake: (valid rows, rejected rows with reasons)."""
+_OP_FLAGS = ("_no_inc", "_no_eq", "_no_ag", "_no_ld")
+_OP_READ = ("start_d", "end_given", "end_d")
+
+
+def _operation_rules(
+    raw: DataFrame, parents: dict[str, DataFrame], has_success: bool
+) -> tuple[DataFrame, list[tuple[str, Column]]]:
+    """Repaired rows flagged for missing parents, and the rules that operation intake puts to them."""
     d = repaired_operations(raw)
     d = flag_missing(d, parents["incident"].select("name"), ["incident_name"], ["name"], "_no_inc")
     d = flag_missing(d, parents["equipment"].select("name", "nr"), ["equipment_name", "equipment_nr"], ["name", "nr"], "_no_eq")
@@ -250,9 +249,15 @@ def operation_checks(
         ("out_of_type", any_of(*[_outside(c, TINYINT) for c in tiny], _outside("equipment_nr", SMALLINT))),
         ("orphan", any_of(_c("_no_inc"), _c("_no_eq"), _c("_no_ag"), _c("_no_ld"))),
     ]
-    valid, bad = split_valid(d, rules, cache)
-    helper = ["_no_inc", "_no_eq", "_no_ag", "_no_ld"]
-    return valid.drop(*helper), bad.drop(*helper, "start_d", "end_given", "end_d")
+    return d, rules
+
+
+def operation_checks(
+    raw: DataFrame, parents: dict[str, DataFrame], has_success: bool, stage: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """Rules of operation intake but the repeated key: (valid rows, rejected rows with reasons)."""
+    valid, bad = split_valid(*_operation_rules(raw, parents, has_success), stage)
+    return valid.drop(*_OP_FLAGS), bad.drop(*_OP_FLAGS, *_OP_READ)
 
 
 def typed_operations(df: DataFrame, has_success: bool) -> DataFrame:
@@ -289,18 +294,17 @@ OPERATION_KEY_TYPED = tuple(_OP_KEY_TYPED)
 
 
 def operation_batch(raw: DataFrame, parents: dict[str, DataFrame], finished: bool = True) -> IntakeResult:
-    cache: list[DataFrame] = []
-    valid, bad = operation_checks(raw, parents, finished, cache)
-    order = operation_order(valid, finished)
-    winners, losers = first_wins(valid, _OP_KEY_TYPED, order, "repeated_key", cache)
-    losers = losers.drop("start_d", "end_given", "end_d")
+    rows, rules = _operation_rules(raw, parents, finished)
+    order = operation_order(rows.drop(*_OP_FLAGS), finished)
+    winners, rejected = check_and_compete(rows, rules, _OP_KEY_TYPED, order, "repeated_key")
+    rejected = rejected.drop(*_OP_FLAGS, *_OP_READ)
     accepted = typed_operations(winners, finished)
     warn_rules = [
         ("code_name_pattern", ~code_name_ok("code_name")),
         ("date_order", _c("end_date").isNotNull() & ~written_order_pass("start_date", "end_date")),
     ]
     warnings = warnings_of(accepted, list(OPERATION_KEY), warn_rules)
-    return _result(accepted, [bad, losers], warnings, cache)
+    return IntakeResult(accepted, rejected, warnings)
 
 
 def report_batch(raw: DataFrame, parents: dict[str, DataFrame]) -> IntakeResult:
@@ -314,14 +318,10 @@ def report_batch(raw: DataFrame, parents: dict[str, DataFrame]) -> IntakeResult:
         ("out_of_type", any_of(_outside("agent_nr", TINYINT), _outside("leader_nr", TINYINT))),
         ("orphan", any_of(_c("_no_inc"), _c("_no_ag"), _c("_no_ld"))),
     ]
-    cache: list[DataFrame] = []
-    valid, bad = split_valid(d, rules, cache)
     helper = ["_no_inc", "_no_ag", "_no_ld"]
-    valid, bad = valid.drop(*helper), bad.drop(*helper, "date_d")
     first = [_c("entered_at").asc_nulls_last(), _c("n_lines").asc_nulls_last()]
-    order = _then_all(valid, first, skip=("entered_at", "n_lines"))
-    winners, losers = first_wins(valid, ["date_d", "title"], order, "repeated_key", cache)
-    losers = losers.drop("date_d")
+    order = _then_all(d.drop(*helper), first, skip=("entered_at", "n_lines"))
+    winners, rejected = check_and_compete(d, rules, ["date_d", "title"], order, "repeated_key")
     accepted = winners.select(
         _c("date_d").alias("report_date"), "title", "n_lines", "comment",
         "agent_code", _c("agent_nr").cast("tinyint").alias("agent_nr"),
@@ -333,7 +333,7 @@ def report_batch(raw: DataFrame, parents: dict[str, DataFrame]) -> IntakeResult:
         ["report_date", "title"],
         [("report_type", ~_c("report_type").isin(*REPORT_TYPES)), ("negative_count", _c("n_lines") < 0)],
     )
-    return _result(accepted, [bad, losers], warnings, cache)
+    return IntakeResult(accepted, rejected.drop(*helper, "date_d"), warnings)
 
 
 # --------------------------------------------------------------------------- DuckDB statements
@@ -611,3 +611,36 @@ UNION ALL SELECT 'operation_ongoing', (SELECT count(*) FROM opo_ok),
        (SELECT count(*) FROM operation_ongoing) - (SELECT count(*) FROM opo_ok)
 UNION ALL SELECT 'report', (SELECT count(*) FROM rp_ok), (SELECT count(*) FROM report) - (SELECT count(*) FROM rp_ok)
 """
+
+OPERATION_VERSION_HISTORY_SQL = ACCEPTED_TABLES_SQL + """
+, entered AS (
+  SELECT * FROM opf_valid QUALIFY row_number() OVER (
+    PARTITION BY code_name, op_type, start_d, incident_name, equipment_name, equipment_nr, agent_code, agent_nr, entered_at
+    ORDER BY success DESC NULLS LAST, end_d DESC NULLS LAST, leader_code DESC NULLS LAST, leader_nr DESC NULLS LAST) = 1
+), opening AS (
+  SELECT * FROM entered
+  WINDOW k AS (PARTITION BY code_name, op_type, start_d, incident_name, equipment_name, equipment_nr, agent_code, agent_nr
+               ORDER BY entered_at)
+  QUALIFY row_number() OVER k = 1 OR end_d IS DISTINCT FROM lag(end_d) OVER k OR success IS DISTINCT FROM lag(success) OVER k
+    OR leader_code IS DISTINCT FROM lag(leader_code) OVER k OR leader_nr IS DISTINCT FROM lag(leader_nr) OVER k
+)
+SELECT code_name, op_type, start_d AS start_date, incident_name, equipment_name, equipment_nr, agent_code, agent_nr,
+       row_number() OVER k AS version_nr, end_d AS end_date, success, leader_code, leader_nr,
+       entered_at AS valid_from, lead(entered_at) OVER k AS valid_to
+FROM opening
+WINDOW k AS (PARTITION BY code_name, op_type, start_d, incident_name, equipment_name, equipment_nr, agent_code, agent_nr
+             ORDER BY entered_at)
+"""
+
+_NAMES_SQL = "\n  UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, incident_name FROM {t}" for t in ("operation_finished", "operation_ongoing", "report", "observation")
+)
+INCIDENT_REFERENCE_REPAIR_SQL = ACCEPTED_TABLES_SQL + f"""
+, used AS (
+  {_NAMES_SQL}
+), alike AS (SELECT lower(rtrim(name, ' ')) AS folded, min(name) AS accepted_name FROM inc_ok GROUP BY 1 HAVING count(*) = 1)
+SELECT table_name, incident_name, accepted_name, count(*) AS n_rows
+FROM used JOIN alike ON folded = lower(rtrim(incident_name, ' '))
+WHERE incident_name NOT IN (SELECT name FROM inc_ok)
+GROUP BY ALL
+"""

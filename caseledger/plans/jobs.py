@@ -19,9 +19,10 @@ from caseledger.plans.registry import (
     operation_states,
     raise_snapshot,
     refreshed_leaders,
-    valid_corrections,
+    repaired_names,
+    version_history,
 )
-from caseledger.sources.tables import OPERATION_KEY, RAW_SCHEMAS
+from caseledger.sources.tables import OPERATION_IDENTITY, OPERATION_KEY, RAW_SCHEMAS
 
 
 def _intake(name: str):
@@ -146,16 +147,14 @@ def upsert_corrections(reg: Registry, batch: DataFrame, parents: dict[str, DataF
     merging the same rows again, or batches in another order, gives the same table.
     """
     raw_cols = [f.name for f in RAW_SCHEMAS["operation_finished"].fields]
-    rows = valid_corrections(batch, parents).select(*raw_cols, "start_d", "end_d").withColumn(
-        "start_month", F.trunc("start_d", "month")
-    )
+    valid, rejected = operation_checks(batch, parents, has_success=True, stage=True)
+    rows = valid.select(*raw_cols, "start_d", "end_d").withColumn("start_month", F.trunc("start_d", "month"))
     months = _touched_months(rows)
     stored = reg.store.read_parts(VERSIONS, rows.schema, months)
     reg.store.write_parts(stored.unionByName(rows).distinct(), VERSIONS, "start_month")
     touched = reg.store.read_parts(VERSIONS, rows.schema, months)
     current = latest_versions(touched, raw_cols).withColumn("start_month", F.trunc("start_date", "month"))
     reg.store.write_parts(current, CURRENT, "start_month")
-    _, rejected = operation_checks(batch, parents, has_success=True)
     reg.store.write(rejected, "quarantine_operation_corrections")
 
 
@@ -166,11 +165,52 @@ def operation_correction_upsert(spark: SparkSession, source_dir: str) -> DataFra
     raw = reg.feeds.operation_finished
     upsert_corrections(reg, raw, parents)
     raw_cols = [f.name for f in RAW_SCHEMAS["operation_finished"].fields]
-    probe = valid_corrections(raw.limit(0), parents).select(*raw_cols, "start_d", "end_d")
+    probe = operation_checks(raw.limit(0), parents, has_success=True)[0].select(*raw_cols, "start_d", "end_d")
     schema = latest_versions(probe, raw_cols).withColumn("start_month", F.trunc("start_date", "month")).schema
     return reg.store.read_parts(CURRENT, schema).drop("start_month")
 
 
+def operation_version_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store every version of each finished operation row with the time it was valid."""
+    reg = Registry(spark, source_dir)
+    parents = {p: reg.table(p) for p in ("incident", "leader", "field_agent", "equipment")}
+    valid, rejected = operation_checks(reg.feeds.operation_finished, parents, has_success=True, stage=True)
+    reg.store.write(version_history(valid), "operation_history")
+    reg.store.write(rejected, "quarantine_operation_history")
+    return reg.store.read("operation_history")
+
+
+def operation_teams_and_equipment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Split operation rows into agents and equipment in operations; each operation with both."""
+    reg = Registry(spark, source_dir)
+    incidents = reg.table("incident").select(F.col("name").alias("incident_name"), F.col("nr").alias("incident_nr"))
+    rows = reg.table("operation_finished")
+    operation = [*OPERATION_IDENTITY, "incident_nr"]
+
+    def listed(table: str, code: str, nr: str, name: str, fields: tuple[str, str]) -> DataFrame:
+        members = rows.select(*OPERATION_IDENTITY, code, nr).distinct().join(incidents, "incident_name")
+        reg.store.write(members.select(*operation, code, nr), table)
+        entry = F.struct(F.col(code).alias(fields[0]), F.col(nr).alias(fields[1]))
+        return reg.store.read(table).groupBy(*operation).agg(F.array_sort(F.collect_list(entry)).alias(name))
+
+    agents = listed("agents_in_operations", "agent_code", "agent_nr", "agents", ("code", "nr"))
+    equipment = listed("equipment_in_operations", "equipment_name", "equipment_nr", "equipment", ("name", "nr"))
+    return agents.join(equipment, operation).select(*operation, "agents", "equipment")
+
+
+def incident_reference_repair(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the feeds with incident names mended that miss by case or trailing spaces; the names mended."""
+    reg = Registry(spark, source_dir)
+    tables = {t: reg.feeds.get(t) for t in ("operation_finished", "operation_ongoing", "report", "observation")}
+    reg.store.write(repaired_names(reg.table("incident"), tables), "repaired_names")
+    repaired = reg.store.read("repaired_names")
+    for name, rows in tables.items():
+        mended = repaired.where(F.col("table_name") == name).select("incident_name", "accepted_name")
+        whole = rows.join(mended, "incident_name", "left").withColumn("incident_name", F.coalesce("accepted_name", "incident_name"))
+        reg.store.write(whole.select(*rows.columns), f"repaired/{name}")
+    return repaired
+
+
 def quarantine_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows refused by each intake, per table and reason (a row may give several reasons)."""
     reg = Registry(spark, source_dir)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from caseledger.functions.numbers import scale_to_int
+from caseledger.functions.text import fold_case_rtrim
 from caseledger.operators.intake import IntakeResult
 from caseledger.operators.ordering import sorted_layout
 from caseledger.operators.rules import insert_by_name, session_stamp
@@ -129,14 +130,12 @@ class Registry:
                 result, log = rules.incident_batch(self.feeds.incident)
             else:
                 result, log = self._run(name), None
-            # The accepted table is written first; the quarantine and warnings are
-            # computed from the same inputs and written beside it.
+            # The accepted table is written first, the quarantine and warnings beside it.
             self.store.write(result.accepted, name)
             self.store.write(result.rejected, f"quarantine_{name}")
             self.store.write(result.warnings, f"warnings_{name}")
             if log is not None:
                 self.store.append_missing(log, INCIDENT_LOG, "name")
-            result.release()
             self.store.write(self.spark.range(1), f"stamps/{name}/{self._stamp(name)}")
             self._built.add(name)
         return self.store.read(name)
@@ -298,13 +297,6 @@ def merge_states(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
     return both.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r", "_new")
 
 
-def valid_corrections(finished_raw: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
-    """Finished rows passing every intake rule except the repeated-key one, raw columns
-    plus the read start (``start_d``) and repaired end (``end_d``)."""
-    valid, _ = rules.operation_checks(finished_raw, parents, has_success=True)
-    return valid.drop("end_given")
-
-
 def latest_versions(valid: DataFrame, raw_cols: list[str]) -> DataFrame:
     """Per eight-column key: the latest entered row's values and its number of versions.
 
@@ -336,3 +328,51 @@ def latest_versions(valid: DataFrame, raw_cols: list[str]) -> DataFrame:
         F.col("agent_nr").cast("tinyint").alias("agent_nr"),
         "w.end_date", "w.success", "w.leader_code", "w.leader_nr", "w.entered_at", "n_versions",
     )
+
+
+VERSION_VALUES = ("end_date", "success", "leader_code", "leader_nr")
+
+
+def version_history(valid: DataFrame) -> DataFrame:
+    """Every version of each eight-column key with the time from which and to which it held.
+
+    ``valid`` holds checked rows with their read start (``start_d``) and repaired end
+    (``end_d``).  Of rows entered at the same time the largest values count, NULLs last.  A
+    row opens a version where its values differ from those entered before it.
+    """
+    key = [c if c != "start_date" else "start_d" for c in OPERATION_KEY]
+    values = F.struct(
+        F.col("success").cast("tinyint").alias("success"), F.col("end_d").alias("end_date"), "leader_code",
+        F.col("leader_nr").cast("tinyint").alias("leader_nr"),
+    )
+    entered = valid.groupBy(*key, "entered_at").agg(F.max(values).alias("v"))
+    w = Window.partitionBy(*key).orderBy("entered_at")
+    opening = entered.withColumn("before", F.lag("v").over(w)).where(~F.col("v").eqNullSafe(F.col("before")))
+    return opening.select(
+        "code_name", "op_type", F.col("start_d").alias("start_date"), "incident_name", "equipment_name",
+        F.col("equipment_nr").cast("smallint").alias("equipment_nr"), "agent_code",
+        F.col("agent_nr").cast("tinyint").alias("agent_nr"),
+        F.row_number().over(w).alias("version_nr"),
+        *[F.col(f"v.{c}").alias(c) for c in VERSION_VALUES],
+        F.col("entered_at").alias("valid_from"),
+        F.lead("entered_at").over(w).alias("valid_to"),
+    )
+
+
+def repaired_names(accepted: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+    """Incident names of ``tables`` that miss an accepted one only by case or trailing spaces.
+
+    One row per table and name with the ``accepted_name`` it stands for and its number of
+    rows.  Names that match no accepted name, or several, are left out.
+    """
+    names = None
+    for table, rows in tables.items():
+        one = rows.where(F.col("incident_name").isNotNull()).groupBy("incident_name").agg(F.count(F.lit(1)).alias("n_rows"))
+        one = one.select(F.lit(table).alias("table_name"), "incident_name", "n_rows")
+        names = one if names is None else names.unionByName(one)
+    folded = accepted.groupBy(fold_case_rtrim("name").alias("folded")).agg(
+        F.min("name").alias("accepted_name"), F.count(F.lit(1)).alias("n")
+    )
+    unknown = names.join(accepted.select(F.col("name").alias("incident_name")), "incident_name", "left_anti")
+    found = unknown.withColumn("folded", fold_case_rtrim("incident_name")).join(folded.where("n = 1"), "folded")
+    return found.select("table_name", "incident_name", "accepted_name", "n_rows")

@@ -119,6 +119,7 @@ class IncidentStream:
     """
 
     REJECTS, LANDED, CHANGES = "stream_incident_rejects", "stream_incident_landed", "stream_incident_changes"
+    LOG, QUARANTINE = "stream_incident_log", "stream_incident_quarantine"
 
     def __init__(self, store: TableStore):
         self.store = store
@@ -162,6 +163,15 @@ class IncidentStream:
         _, lost_nr = first_wins(winners, ["nr"], rules.incident_order(winners), "repeated_nr")
         return rejects.unionByName(lost_name).unionByName(lost_nr)
 
+    def publish(self) -> None:
+        """Store the log and the quarantine as they stand after the batches of this run.
+
+        A later batch may take an accepted incident's place, so both are written whole, as
+        new versions: one log row per accepted incident, however often batches are replayed.
+        """
+        self.store.write(self.audit_log(), self.LOG)
+        self.store.write(self.quarantine(), self.QUARANTINE)
+
 
 def ingest_incidents(
     spark: SparkSession, stream_path: str, store: TableStore, checkpoint: str, files_per_batch: int | None = None
@@ -169,6 +179,7 @@ def ingest_incidents(
     job = IncidentStream(store)
     source = _reader(spark, stream_path, RAW_SCHEMAS["incident"], files_per_batch)
     _start_both(spark, source, job.land, job.names, job.valid_of, checkpoint)
+    job.publish()
     return job
 
 
@@ -192,6 +203,7 @@ class OperationStream:
     """
 
     REJECTS, LANDED, CHANGES = "stream_operation_rejects", "stream_operation_landed", "stream_operation_changes"
+    QUARANTINE = "stream_operation_quarantine"
 
     def __init__(self, store: TableStore, parents: dict[str, DataFrame]):
         self.store = store
@@ -203,7 +215,7 @@ class OperationStream:
         return valid
 
     def land(self, batch: DataFrame, batch_id: int) -> None:
-        valid, bad = rules.operation_checks(batch, self.parents, has_success=True)
+        valid, bad = rules.operation_checks(batch, self.parents, has_success=True, stage=True)
         self.store.write_version(bad, self.REJECTS, batch_id + 1)
         self.store.write_version(valid, self.LANDED, batch_id + 1)
 
@@ -224,6 +236,10 @@ class OperationStream:
         _, losers = first_wins(landed, list(rules.OPERATION_KEY_TYPED), order, "repeated_key")
         return rejects.unionByName(losers.drop("start_d", "end_given", "end_d"))
 
+    def publish(self) -> None:
+        """Store the quarantine, repeated keys included, as it stands after this run's batches."""
+        self.store.write(self.quarantine(), self.QUARANTINE)
+
 
 def ingest_operations(
     spark: SparkSession,
@@ -236,6 +252,7 @@ def ingest_operations(
     job = OperationStream(store, parents)
     source = _reader(spark, stream_path, RAW_SCHEMAS["operation_finished"], files_per_batch)
     _start_both(spark, source, job.land, job.keys, job.valid_of, checkpoint)
+    job.publish()
     return job
 
 

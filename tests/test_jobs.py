@@ -26,6 +26,8 @@ JOBS = [
     "leader_stats_refresh",
     "operation_state_merge",
     "operation_correction_upsert",
+    "operation_version_history",
+    "incident_reference_repair",
     "operations_by_end_layout",
     "incident_by_nr_layout",
     "agent_info_layout",
@@ -71,6 +73,37 @@ def test_every_row_is_accepted_rejected_or_a_removed_copy(spark, odd_dir):
         assert reasons == 0, table
 
 
+def test_operations_list_their_agents_and_equipment(spark, odd_dir):
+    reg = Registry(spark, odd_dir)
+    numbers = {r.name: r.nr for r in reg.table("incident").collect()}
+    expected = {}
+    for r in reg.table("operation_finished").collect():
+        agents, equipment = expected.setdefault((r.code_name, r.op_type, r.start_date, r.incident_name), (set(), set()))
+        agents.add((r.agent_code, r.agent_nr))
+        equipment.add((r.equipment_name, r.equipment_nr))
+    rows = jobs.operation_teams_and_equipment(spark, odd_dir).collect()
+    assert len(rows) == len(expected) > 0
+    for r in rows:
+        agents, equipment = expected[r.code_name, r.op_type, r.start_date, r.incident_name]
+        assert r.incident_nr == numbers[r.incident_name]
+        assert [tuple(x) for x in r.agents] == sorted(agents)
+        assert [tuple(x) for x in r.equipment] == sorted(equipment, key=lambda e: (e[0].encode(), e[1]))
+    assert reg.store.read("agents_in_operations").count() == sum(len(a) for a, _ in expected.values())
+
+
+def test_repaired_feeds_keep_their_rows_and_need_no_second_repair(spark, odd_dir):
+    from caseledger.plans.registry import repaired_names
+
+    jobs.incident_reference_repair(spark, odd_dir)
+    reg = Registry(spark, odd_dir)
+    for name in ("operation_finished", "operation_ongoing", "report", "observation"):
+        raw, whole = reg.feeds.get(name), reg.store.read(f"repaired/{name}")
+        others = [c for c in raw.columns if c != "incident_name"]
+        assert whole.columns == raw.columns
+        assert _stored(whole.select(*others)) == _stored(raw.select(*others))
+        assert repaired_names(reg.table("incident"), {name: whole}).isEmpty()
+
+
 def _file_order(path, col):
     files = sorted(p for p in __import__("glob").glob(f"{path}/*.parquet"))
     values = []

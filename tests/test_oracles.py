@@ -63,6 +63,8 @@ CASES = [
     (activity, "overdue_ongoing_operations"),
     (activity, "agent_workload_by_month"),
     (activity, "leader_span_of_control"),
+    (activity, "planned_end_slippage"),
+    (activity, "incident_active_periods"),
 ]
 
 
