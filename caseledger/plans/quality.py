@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseledger.functions.dates import is_readable_date, lenient_date, written_order_pass
@@ -41,7 +41,8 @@ REPORT_TYPES = ("management", "field")
 
 # --------------------------------------------------------------------------- types and nulls
 
-def type_flags(df: DataFrame, table: str) -> DataFrame:
+def type_rules(table: str) -> list[tuple[str, str, Column]]:
+    """(column, flag, condition) for every declared width, type and date text of a table."""
     rules = RULES[table]
     flags = []
     for col, width in rules.widths.items():
@@ -52,11 +53,15 @@ def type_flags(df: DataFrame, table: str) -> DataFrame:
         flags.append((col, "out_of_type", ~F.col(col).between(*SMALLINT)))
     for col in rules.date_text:
         flags.append((col, "bad_date", ~is_readable_date(col)))
-    return flag_counts(df, table, flags)
+    return flags
+
+
+def missing_rules(table: str) -> list[tuple[str, str, Column]]:
+    return [(c, "missing", F.col(c).isNull()) for c in RULES[table].required]
 
 
 def typed_load_flags_of(tables: Tables) -> DataFrame:
-    parts = [type_flags(tables.get(t), t) for t in REGISTRY_TABLES]
+    parts = [flag_counts(tables.get(t), t, type_rules(t)) for t in REGISTRY_TABLES]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -95,10 +100,7 @@ TYPED_LOAD_FLAGS_SQL = _typed_load_flags_sql()
 
 
 def missing_values_of(tables: Tables) -> DataFrame:
-    parts = []
-    for table in REGISTRY_TABLES:
-        flags = [(c, "missing", F.col(c).isNull()) for c in RULES[table].required]
-        parts.append(flag_counts(tables.get(table), table, flags))
+    parts = [flag_counts(tables.get(t), t, missing_rules(t)) for t in REGISTRY_TABLES]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -418,13 +420,13 @@ WHERE ordinal NOT BETWEEN 1 AND 15 GROUP BY ALL
 """
 
 
-def number_violations(leader: DataFrame, field_agent: DataFrame) -> DataFrame:
-    def bad(c):
-        return F.col("nr").isNotNull() & (~F.col("nr").between(*c) | (F.col("nr") == BANNED_NR))
+def bad_number(bounds: tuple[int, int]) -> Column:
+    return ~F.col("nr").between(*bounds) | (F.col("nr") == BANNED_NR)
 
-    return counted_by(
-        _roles(leader.where(bad(LEADER_NR)), field_agent.where(bad(AGENT_NR)), ["code", "nr"]), ["role", "code", "nr"]
-    )
+
+def number_violations(leader: DataFrame, field_agent: DataFrame) -> DataFrame:
+    bad_l, bad_a = leader.where(bad_number(LEADER_NR)), field_agent.where(bad_number(AGENT_NR))
+    return counted_by(_roles(bad_l, bad_a, ["code", "nr"]), ["role", "code", "nr"])
 
 
 def number_rule_violations(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -549,44 +551,51 @@ REJECT_RULES = (
 )
 
 
+def row_rules(table: str) -> list[tuple[str, Column]]:
+    """(rule, condition) for every integrity rule that a row of a table can break on its own."""
+    rules = [("missing_required_values", cond) for _, _, cond in missing_rules(table)]
+    rules += [("typed_load_flags", cond) for _, _, cond in type_rules(table)]
+    if table in ("leader", "field_agent"):
+        salary, nr = (LEADER_SALARY, LEADER_NR) if table == "leader" else (AGENT_SALARY, AGENT_NR)
+        rules += [("salary_range_violations", ~F.col("salary").between(*salary)), ("number_rule_violations", bad_number(nr))]
+        rules += [
+            ("denylisted_names", (F.col("first_name") == first) & (F.col("last_name") == last)) for first, last in BANNED_NAME_PAIRS
+        ]
+    if table == "leader":
+        rules.append(("negative_counter_violations", F.col("successes") < 0))
+    if table == "equipment_type":
+        rules.append(("ordinal_range_violations", ~F.col("ordinal").between(*ORDINAL)))
+    if table == "report":
+        rules.append(("report_type_violations", ~F.col("report_type").isin(*REPORT_TYPES)))
+    if table in ("operation_finished", "operation_ongoing"):
+        rules.append(("code_name_violations", ~code_name_ok("code_name")))
+    if table == "operation_finished":
+        rules.append(("date_order_verdicts", ~written_order_pass(lenient_date("start_date"), lenient_date("end_date"))))
+    return rules
+
+
 def scorecard_of(tables: Tables) -> DataFrame:
+    """Rows that break each rule.  Rules on single rows are counted in one pass over each table."""
     t = tables
+    single = None
+    for table in REGISTRY_TABLES:
+        counts = flag_counts(t.get(table), table, [("", rule, cond) for rule, cond in row_rules(table)])
+        single = counts if single is None else single.unionByName(counts)
     checks: list[tuple[str, DataFrame, str]] = [
-        ("missing_required_values", missing_values_of(t), "n_missing"),
-        ("typed_load_flags", typed_load_flags_of(t), "n_rows"),
         ("operation_key_repeats", operation_key_repeats_of(t.operation_finished), "n_rows"),
         ("incident_name_repeats", incident_name_repeats_of(t.incident), "n_rows"),
         ("incident_nr_repeats", incident_nr_repeats_of(t.incident), "n_rows"),
         ("operation_orphans", operation_orphans_of(t), "n_rows"),
         ("equipment_type_orphans", equipment_type_orphans_of(t.equipment, t.equipment_type), "n_rows"),
         ("agent_equipment_orphans", agent_equipment_orphans_of(t.agent_equipment, t.equipment, t.field_agent), "n_rows"),
-        ("salary_range_violations", salary_violations(t.leader, t.field_agent), "n_rows"),
-        ("ordinal_range_violations", ordinal_violations(t.equipment_type), "n_rows"),
-        ("number_rule_violations", number_violations(t.leader, t.field_agent), "n_rows"),
-        ("negative_counter_violations", negative_counters(t.leader), "n_rows"),
-        ("report_type_violations", report_type_violations_of(t.report), "n_rows"),
-        ("code_name_violations", code_name_violations_of(t.operation_finished, t.operation_ongoing), "n_rows"),
-        ("denylisted_names", denylisted(t.leader, t.field_agent), "n_rows"),
         ("collated_incident_duplicates", collated_duplicates(t.incident), "n_rows"),
         ("operation_exact_duplicates", exact_duplicates(t.operation_finished), "n_copies"),
-        (
-            "date_order_verdicts",
-            date_order_verdicts_of(t.operation_finished).where(~F.col("written_pass")),
-            "n_rows",
-        ),
     ]
-    parts = []
+    out = single.groupBy(F.col("flag").alias("rule")).agg(F.sum("n_rows").alias("n_rows"))
     for rule, df, col in checks:
-        severity = "reject" if rule in REJECT_RULES else "warn"
-        parts.append(
-            df.agg(F.coalesce(F.sum(col), F.lit(0)).cast("bigint").alias("n_rows")).select(
-                F.lit(rule).alias("rule"), F.lit(severity).alias("severity"), "n_rows"
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        out = out.unionByName(df.agg(F.coalesce(F.sum(col), F.lit(0)).cast("bigint").alias("n_rows")).withColumn("rule", F.lit(rule)))
+    severity = F.when(F.col("rule").isin(*REJECT_RULES), "reject").otherwise("warn")
+    return out.select("rule", severity.alias("severity"), "n_rows")
 
 
 def quality_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:

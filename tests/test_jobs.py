@@ -158,6 +158,11 @@ def test_salary_raise_compounds_and_keeps_limit(spark):
     assert [r.salary for r in twice.collect()] == [14527, 60000, None, 65999]
 
 
+def _refused(rows):
+    """Refused rows with their reasons as text."""
+    return _stored(rows.select(*sorted(set(rows.columns) - {"reasons"}), F.array_join("reasons", ",").alias("why")))
+
+
 def test_incident_stream_equals_batch_across_batches_and_restarts(spark, odd_dir, tmp_path):
     # The feed is split into several files so that the stream sees several batches,
     # then the stream is stopped after part of them and resumed from its checkpoint.
@@ -174,9 +179,10 @@ def test_incident_stream_equals_batch_across_batches_and_restarts(spark, odd_dir
     job = ingest.ingest_incidents(spark, f"{folder}/*", store, checkpoint, files_per_batch=1)
     assert len(store.committed_versions(job.CHANGES)) >= 2
     assert_same(job.accepted(), intake.INCIDENT_INTAKE_SQL, odd_dir)
-    assert_same(job.audit_log(), intake.INCIDENT_AUDIT_LOG_SQL, odd_dir)
-    accepted = job.accepted().count()
-    assert accepted + job.quarantine().count() == feed.count()
+    assert_same(store.read(job.LOG), intake.INCIDENT_AUDIT_LOG_SQL, odd_dir)
+    assert _refused(store.read(job.QUARANTINE)) == _refused(intake.incident_batch(feed)[0].rejected)
+    ingest.ingest_incidents(spark, f"{folder}/*", store, checkpoint)
+    assert_same(store.read(job.LOG), intake.INCIDENT_AUDIT_LOG_SQL, odd_dir)
 
 
 def test_incident_stream_replayed_batch_changes_nothing(spark, sf001, tmp_path):
@@ -208,7 +214,7 @@ def test_operation_stream_equals_batch_with_late_rows_and_restarts(spark, sf001,
     job = ingest.ingest_operations(spark, f"{folder}/*", reg.store, parents, checkpoint, files_per_batch=1)
     assert len(reg.store.committed_versions(job.CHANGES)) >= 2
     assert_same(job.stored_rows(), intake.OPERATION_FINISHED_INTAKE_SQL, sf001)
-    assert job.stored_rows().count() + job.quarantine().count() == feed.count()
+    assert _refused(reg.store.read(job.QUARANTINE)) == _refused(intake.operation_batch(feed, parents).rejected)
     # A restart with nothing new changes nothing.
     again = ingest.ingest_operations(spark, f"{folder}/*", reg.store, parents, checkpoint, files_per_batch=1)
     assert _stored(again.stored_rows()) == _stored(job.stored_rows())

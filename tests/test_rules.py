@@ -11,6 +11,7 @@ from caseledger.functions.numbers import percent_label, scale_to_int, share_two_
 from caseledger.functions.text import code_name_ok, collated, count_lines, fold_case_rtrim
 from caseledger.plans import intake as rules
 from caseledger.plans import quality, stats
+from caseledger.sources.tables import RAW_SCHEMAS
 
 D = dt.date
 
@@ -188,3 +189,54 @@ def test_conform_flags_what_does_not_fit(spark):
     df = spark.createDataFrame([("A", "5"), ("AB", "300"), ("C", "x")], "code string, nr string")
     got = [(r.code, r.nr, tuple(r.type_flags)) for r in conform(df, schema, {"code": 1}, tinyint=("nr",)).collect()]
     assert got == [("A", 5, ()), ("AB", 300, ("code", "nr")), ("C", None, ("nr",))]
+
+
+class MadeUpTables:
+    """All feeds empty but for the rows given, which are made up for the test."""
+
+    def __init__(self, spark, **rows):
+        for name, schema in RAW_SCHEMAS.items():
+            values = [tuple(r.get(f) for f in schema.fieldNames()) for r in rows.get(name, [])]
+            setattr(self, name, spark.createDataFrame(values, schema))
+
+    def get(self, name):
+        return getattr(self, name)
+
+
+def test_scorecard_counts_rows_that_break_each_rule(spark):
+    at = dt.datetime(2020, 1, 1)
+    good = dict(code_name="A12", op_type="watch", start_date="2020-01-01", end_date="2020-01-05", incident_name="one", success=1,
+                leader_code="L", leader_nr=1, equipment_name="rope", equipment_nr=1, agent_code="K", agent_nr=7, entered_at=at)
+    person = dict(salary=13000, first_name="Kung", last_name="Korpvinge", competence="high", speciality="x")
+    tables = MadeUpTables(
+        spark,
+        incident=[dict(name=n, nr=i, place="x", entered_by="me", entered_at=at) for i, n in enumerate(("one", "One "))],
+        leader=[dict(person, code="L", nr=13, successes=-1)],
+        field_agent=[dict(person, code="K", nr=7, last_name="Other", salary=30000)],
+        equipment_type=[dict(type_code=1, ordinal=16, type_name="x")],
+        equipment=[dict(name="rope", nr=1, description="x", type_code=2, ordinal=1)],
+        operation_finished=[good, good, dict(good, code_name="abc", end_date="2019-12-30", incident_name="none")],
+        report=[dict(report_date="2017-02-30", title="t", agent_code="K", agent_nr=7, leader_code="L", leader_nr=13,
+                     incident_name="one", report_type="Field", entered_at=at)],
+    )
+    got = {r.rule: (r.severity, r.n_rows) for r in quality.scorecard_of(tables).collect()}
+    expected = {rule: 1 for rule in (
+        "typed_load_flags", "equipment_type_orphans", "salary_range_violations", "ordinal_range_violations",
+        "number_rule_violations", "negative_counter_violations", "report_type_violations", "code_name_violations",
+        "denylisted_names", "date_order_verdicts")}
+    expected |= {"operation_key_repeats": 2, "operation_exact_duplicates": 2, "collated_incident_duplicates": 2,
+                 "incident_name_repeats": 0, "incident_nr_repeats": 0, "agent_equipment_orphans": 0, "missing_required_values": 0,
+                 "operation_orphans": 4}  # one missing incident, and a leader number that three rows lack
+    assert {rule: n for rule, (_, n) in got.items()} == expected
+    assert {rule for rule, (severity, _) in got.items() if severity == "reject"} == set(quality.REJECT_RULES)
+
+
+def test_scorecard_sums_the_single_checks(spark, odd_dir):
+    got = {r.rule: r.n_rows for r in quality.quality_scorecard(spark, odd_dir).collect()}
+    assert len(got) == 18
+    for rule, n in got.items():
+        check = getattr(quality, rule)(spark, odd_dir)
+        if rule == "date_order_verdicts":
+            check = check.where("not written_pass")
+        column = next(c for c in ("n_missing", "n_copies", "n_rows") if c in check.columns)
+        assert n == sum(r[column] for r in check.collect()), rule
