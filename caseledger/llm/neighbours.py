@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 TILE_VALUES = 2**20  # vector components of the candidates in one block
-QUERY_VALUES = 2**18  # and of the queries
+QUERY_VALUES = 2**20  # and of the queries
+PRODUCTS = 2**22  # products a task holds at once
 RESULT = "query_id long, rank int, vec_id long, score double"
 
 
@@ -52,18 +53,19 @@ def search_tile(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
         q, c = matrix(queries["vector"], dim), matrix(candidates["vector"], dim)
         q_ids, c_ids = queries["id"].to_numpy(), candidates["id"].to_numpy()
         (qc, qs, qn, qe), (cc, cs, cn, ce) = coded(q), coded(c)
-        near = tile_products(qc, cc) * qs[:, None] * cs
-        # |q.c - near| <= |coded q| |lost c| + |lost q| (|coded c| + |lost c|), and rounding.
-        error = qn[:, None] * ce + qe[:, None] * (cn + ce) + 1e-9
-        near[q_ids[:, None] == c_ids] = -np.inf
-        lower = near - error
-        kth = np.partition(lower, -k, axis=1)[:, -k] if len(c_ids) > k else np.full(len(q_ids), -np.inf)
         c_norm = np.sqrt((c * c).sum(axis=1))
-        for i, upper in enumerate(near + error):
-            left = np.flatnonzero((upper >= kth[i]) & (upper > -np.inf))
-            score = (q[i] * c[left]).sum(axis=1) / (np.sqrt((q[i] * q[i]).sum()) * c_norm[left])
-            best = heapq.nsmallest(k, zip((-score).tolist(), c_ids[left].tolist(), strict=True))
-            out += [(int(q_ids[i]), vec, -negative) for negative, vec in best]
+        step = max(1, PRODUCTS // len(c_ids))
+        for some in (slice(i, i + step) for i in range(0, len(q_ids), step)):
+            near = tile_products(qc[some], cc) * qs[some, None] * cs
+            # |q.c - near| <= |coded q| |lost c| + |lost q| (|coded c| + |lost c|), and rounding.
+            error = qn[some, None] * ce + qe[some, None] * (cn + ce) + 1e-9
+            near[q_ids[some, None] == c_ids] = -np.inf
+            kth = np.partition(near - error, -k, axis=1)[:, -k] if len(c_ids) > k else np.full(len(near), -np.inf)
+            for query, vector, upper, least in zip(q_ids[some].tolist(), q[some], near + error, kth, strict=True):
+                left = np.flatnonzero((upper >= least) & (upper > -np.inf))
+                score = (vector * c[left]).sum(axis=1) / (np.sqrt((vector * vector).sum()) * c_norm[left])
+                best = heapq.nsmallest(k, zip((-score).tolist(), c_ids[left].tolist(), strict=True))
+                out += [(query, vec, -negative) for negative, vec in best]
     columns = zip(*out, strict=True) if out else ([], [], [])
     types = (pa.int64(), pa.int64(), pa.float64())
     return pa.table([pa.array(x, t) for x, t in zip(columns, types, strict=True)], ["query_id", "vec_id", "score"])

@@ -74,6 +74,7 @@ def brute(rows, k=5):
 def test_neighbours_match_brute_force(spark, name, tile, monkeypatch):
     monkeypatch.setattr(neighbours, "TILE_VALUES", tile)
     monkeypatch.setattr(neighbours, "QUERY_VALUES", tile // 8)
+    monkeypatch.setattr(neighbours, "PRODUCTS", tile // 1024)
     folder = os.path.join(os.environ["TEST_DATA_DIR"], name)
     rows = [(r.vec_id, r.embedding) for r in spark.read.parquet(f"{folder}/embeddings.parquet").collect()]
     want, got = brute(rows), {}
