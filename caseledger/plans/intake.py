@@ -7,7 +7,8 @@ runs them parents first and stores the results.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -307,7 +308,11 @@ def operation_batch(raw: DataFrame, parents: dict[str, DataFrame], finished: boo
     return IntakeResult(accepted, rejected, warnings)
 
 
-def report_batch(raw: DataFrame, parents: dict[str, DataFrame]) -> IntakeResult:
+_REPORT_FLAGS = ("_no_inc", "_no_ag", "_no_ld")
+
+
+def _report_rules(raw: DataFrame, parents: dict[str, DataFrame]) -> tuple[DataFrame, list[tuple[str, Column]]]:
+    """Rows with their read date, flagged for missing parents, and the rules that report intake puts to them."""
     d = raw.withColumn("date_d", lenient_date("report_date"))
     d = flag_missing(d, parents["incident"].select("name"), ["incident_name"], ["name"], "_no_inc")
     d = flag_missing(d, parents["field_agent"].select("code", "nr"), ["agent_code", "agent_nr"], ["code", "nr"], "_no_ag")
@@ -318,22 +323,61 @@ def report_batch(raw: DataFrame, parents: dict[str, DataFrame]) -> IntakeResult:
         ("out_of_type", any_of(_outside("agent_nr", TINYINT), _outside("leader_nr", TINYINT))),
         ("orphan", any_of(_c("_no_inc"), _c("_no_ag"), _c("_no_ld"))),
     ]
-    helper = ["_no_inc", "_no_ag", "_no_ld"]
+    return d, rules
+
+
+def report_order(valid: DataFrame) -> list[Column]:
+    """Earliest entry wins, then the smaller line count (NULL last)."""
     first = [_c("entered_at").asc_nulls_last(), _c("n_lines").asc_nulls_last()]
-    order = _then_all(d.drop(*helper), first, skip=("entered_at", "n_lines"))
-    winners, rejected = check_and_compete(d, rules, ["date_d", "title"], order, "repeated_key")
-    accepted = winners.select(
+    return _then_all(valid, first, skip=("entered_at", "n_lines"))
+
+
+def typed_reports(df: DataFrame) -> DataFrame:
+    return df.select(
         _c("date_d").alias("report_date"), "title", "n_lines", "comment",
         "agent_code", _c("agent_nr").cast("tinyint").alias("agent_nr"),
         "leader_code", _c("leader_nr").cast("tinyint").alias("leader_nr"),
         "incident_name", "report_type", "body",
     )
+
+
+def report_batch(raw: DataFrame, parents: dict[str, DataFrame]) -> IntakeResult:
+    rows, rules = _report_rules(raw, parents)
+    order = report_order(rows.drop(*_REPORT_FLAGS))
+    winners, rejected = check_and_compete(rows, rules, ["date_d", "title"], order, "repeated_key")
+    accepted = typed_reports(winners)
     warnings = warnings_of(
         accepted,
         ["report_date", "title"],
         [("report_type", ~_c("report_type").isin(*REPORT_TYPES)), ("negative_count", _c("n_lines") < 0)],
     )
-    return IntakeResult(accepted, rejected.drop(*helper, "date_d"), warnings)
+    return IntakeResult(accepted, rejected.drop(*_REPORT_FLAGS, "date_d"), warnings)
+
+
+@dataclass(frozen=True)
+class DatedFeed:
+    """How intake treats a feed whose rows refer to incidents and whose key holds a date."""
+
+    rules: Callable[[DataFrame, dict[str, DataFrame]], tuple[DataFrame, list[tuple[str, Column]]]]
+    flags: Sequence[str]  # columns that only the rules need
+    read: Sequence[str]  # dates as read
+    key: Sequence[str]
+    order: Callable[[DataFrame], list[Column]]
+    typed: Callable[[DataFrame], DataFrame]
+
+
+def _operations(finished: bool) -> DatedFeed:
+    return DatedFeed(
+        lambda raw, parents: _operation_rules(raw, parents, finished), _OP_FLAGS, _OP_READ, _OP_KEY_TYPED,
+        lambda rows: operation_order(rows, finished), lambda rows: typed_operations(rows, finished),
+    )
+
+
+DATED_FEEDS = {
+    "operation_finished": _operations(True),
+    "operation_ongoing": _operations(False),
+    "report": DatedFeed(_report_rules, _REPORT_FLAGS, ("date_d",), ("date_d", "title"), report_order, typed_reports),
+}
 
 
 # --------------------------------------------------------------------------- DuckDB statements

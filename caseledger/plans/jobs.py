@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseledger.plans.intake import operation_checks
+from caseledger.plans.loads import LOADED, Loads, load_counts
 from caseledger.plans.registry import (
     BUILD_ORDER,
     Registry,
@@ -50,6 +51,16 @@ def full_rebuild(spark: SparkSession, source_dir: str) -> DataFrame:
     return Registry(spark, source_dir).rebuild()
 
 
+def incremental_load(spark: SparkSession, source_dir: str, cut: str = "2025-01-01") -> DataFrame:
+    """Load the feeds in two steps, rows entered before ``cut`` and then the others; rows stored by each."""
+    reg = Registry(spark, source_dir)
+    loads = Loads(reg, f"{cut}-{reg.store.stamp(source_dir)[:12]}")
+    early = F.coalesce(F.col("entered_at") < F.lit(cut).cast("timestamp_ntz"), F.lit(False))
+    for number, part in enumerate((early, ~early), 1):
+        loads.load(number, {name: reg.feeds.get(name).where(part) for name in LOADED})
+    return load_counts(loads, cut)
+
+
 def incident_audit_log(spark: SparkSession, source_dir: str) -> DataFrame:
     """Who entered each accepted incident and when, as logged by the incident intake."""
     return Registry(spark, source_dir).incident_log()

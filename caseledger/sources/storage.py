@@ -69,29 +69,30 @@ class TableStore:
     def versions(self, name: str) -> list[int]:
         return sorted({v for v, _ in self._version_dirs(name)})
 
-    def _new_version_path(self, name: str) -> str:
-        """A fresh version folder: the next number, and a suffix no other writer uses."""
+    def _new_version_path(self, name: str, number: int | None = None) -> str:
+        """A fresh version folder: the given or next number, and a suffix no other writer uses."""
         existing = self._version_dirs(name)
-        nxt = (existing[-1][0] + 1) if existing else 1
+        nxt = number or (existing[-1][0] + 1 if existing else 1)
         return f"{self.path(name)}/v{nxt:06d}-{uuid.uuid4().hex[:8]}"
 
-    def current_path(self, name: str) -> str | None:
-        for _, child in reversed(self._version_dirs(name)):
+    def current_path(self, name: str, before: int | None = None) -> str | None:
+        """The newest committed version, optionally of those numbered below ``before``."""
+        for number, child in reversed(self._version_dirs(name)):
             candidate = f"{self.path(name)}/{child}"
-            if self._committed(candidate):
+            if (before is None or number < before) and self._committed(candidate):
                 return candidate
         return None
 
     def exists(self, name: str) -> bool:
         return self.current_path(name) is not None
 
-    def write(self, df: DataFrame, name: str) -> str:
-        """Write ``df`` as the next version of ``name`` and return its folder.
+    def write(self, df: DataFrame, name: str, number: int | None = None) -> str:
+        """Write ``df`` as the next version of ``name``, or as version ``number``; return its folder.
 
         Two writers racing for the same number write different folders, and readers
         take the last committed one in (number, folder name) order.
         """
-        target = self._new_version_path(name)
+        target = self._new_version_path(name, number)
         df.write.mode("errorifexists").parquet(target)
         return target
 
@@ -135,13 +136,13 @@ class TableStore:
     # -- partition-versioned tables (merges that touch some partitions)
     PART = "_part"
 
-    def write_parts(self, df: DataFrame, name: str, part_col: str) -> str:
-        """Write the partitions present in ``df`` (by ``part_col``) as a new version.
+    def write_parts(self, df: DataFrame, name: str, part_col: str, number: int | None = None) -> str:
+        """Write the partitions present in ``df`` (by ``part_col``) as the next version, or as ``number``.
 
         Partitions absent from ``df`` keep the version they had, so a merge rewrites only
         what it touches.  ``part_col`` stays in the files; the folder name repeats it.
         """
-        target = self._new_version_path(name)
+        target = self._new_version_path(name, number)
         # Range-partitioning on (partition value, row hash) gives each task a contiguous
         # run of partitions, so files stay few, while a partition holding a large share of
         # the rows is still split over several tasks by the hash.
@@ -152,13 +153,14 @@ class TableStore:
         ).parquet(target)
         return target
 
-    def part_paths(self, name: str, values: list[str] | None = None) -> list[str]:
+    def part_paths(self, name: str, values: list[str] | None = None, before: int | None = None) -> list[str]:
         """Folders of the newest committed version of each partition (optionally only
-        of the partitions named by ``values``, as written in the folder names)."""
+        of the partitions named by ``values``, as written in the folder names, and of
+        versions numbered below ``before``)."""
         latest: dict[str, str] = {}
-        for _, version_dir in self._version_dirs(name):
+        for number, version_dir in self._version_dirs(name):
             folder = f"{self.path(name)}/{version_dir}"
-            if not self._committed(folder):
+            if (before is not None and number >= before) or not self._committed(folder):
                 continue
             for child in self._children(folder):
                 if child.startswith(f"{self.PART}="):
@@ -168,8 +170,8 @@ class TableStore:
             latest = {k: p for k, p in latest.items() if k in wanted}
         return [latest[k] for k in sorted(latest)]
 
-    def read_parts(self, name: str, schema, values: list[str] | None = None) -> DataFrame:
-        paths = self.part_paths(name, values)
+    def read_parts(self, name: str, schema, values: list[str] | None = None, before: int | None = None) -> DataFrame:
+        paths = self.part_paths(name, values, before)
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
