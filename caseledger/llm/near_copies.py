@@ -201,7 +201,7 @@ def near_copy_groups(
     Two texts are linked where 100 times their common shingles reach ``percent`` times all
     their shingles; links join into components.  Texts without words have no shingles and no
     links.  Rows without an id get no component.  Ids are whole numbers; rows that repeat an
-    id count as one text each but share its component.
+    id count as one text each, all of which are compared, but share its component.
     """
     fields = [StructField("n_shingles", LongType()), StructField("same", BinaryType()), StructField("buckets", ArrayType(LongType()))]
     signed = materialize(
@@ -216,11 +216,12 @@ def near_copy_groups(
     salted = classes.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     by_salt = known.select("id", "same", F.pmod(F.xxhash64("id"), F.lit(SALTS)).cast("int").alias("salt"))
     copies = materialize(
-        by_salt.join(salted, ["same", "salt"]).where(F.col("id") != F.col("low")).select(F.col("id").alias("src"), F.col("low").alias("dst")),
+        by_salt.join(salted, ["same", "salt"]).where(F.col("id") != F.col("low")).select(F.col("id").alias("src"), F.col("low").alias("dst"), "same"),
         "copies",
     )
-    firsts = known.join(copies.select(F.col("src").alias("id")), "id", "left_anti")
-    sizes = firsts.select("id", "n_shingles")
+    # An id may have other texts besides the copy, so only the copied set leaves the search.
+    firsts = known.join(copies.select(F.col("src").alias("id"), "same"), ["id", "same"], "left_anti")
+    sizes = known.groupBy("id").agg(F.sum("n_shingles").alias("n_shingles"))
 
     # Texts that share a bucket, each with the smallest id of the bucket.
     met = firsts.select("id", F.explode("buckets").alias("bucket"))
@@ -248,6 +249,6 @@ def near_copy_groups(
     grouped = grouped.join(near.select(F.col("src").alias("id"), F.col("dst").alias("part")), "id", "left")
     links = confirmed(between_parts(grouped.withColumn("part", F.coalesce("part", "id"))), "remaining")
 
-    found = component_stars(near.unionByName(links).unionByName(copies)).select(F.col("src").alias("id"), F.col("dst").alias("low"))
+    found = component_stars(near.unionByName(links).unionByName(copies.select("src", "dst"))).select(F.col("src").alias("id"), F.col("dst").alias("low"))
     labelled = signed.join(found, "id", "left")
     return labelled.select(F.col("id").alias(id_col), "n_shingles", F.coalesce("low", F.col("id").cast("long")).alias("component_id"))

@@ -86,6 +86,14 @@ def test_rows_without_or_with_repeated_ids(spark):
     assert got == [(0, 0), (1, 1), (3, 1), (3, 1)]
 
 
+def test_every_text_of_a_repeated_id_is_compared(spark):
+    # Made-up texts: id 5 copies id 1 and also has a text of its own, which id 7 nearly repeats.
+    one, other = (" ".join(f"{x}{i}" for i in range(60)) for x in "ab")
+    rows = [(1, one), (5, one), (5, other), (7, f"{other} more"), (8, "something else entirely")]
+    got = near_copy_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.component_id) for r in got) == [(1, 1), (5, 1), (5, 1), (7, 1), (8, 8)]
+
+
 def test_sketches_estimate_high_similarities():
     rng = np.random.default_rng(5)
     for shared in (300, 360, 390):
