@@ -40,9 +40,24 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, source_dir: str) -
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies."""
-    groups = near_copy_groups(docs)
-    return docs.join(groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """The document with the smallest id of each group of near copies, and all without an id.
+
+    Each row is compared by its own text, also where rows share an id: copies under one id
+    leave one row, and its other texts are judged apart.  Texts without words are copies only
+    where id and text repeat.
+    """
+    # Stored, since a row must keep its number in every job that reads it.
+    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-rows")
+    named = rows.where(F.col("doc_id").isNotNull())
+    worded = F.col("n_shingles") > 0
+    first = (
+        near_copy_groups(named, id_col="_row")
+        .join(named.select("_row", "doc_id", F.sha2("text", 256).alias("digest")), "_row")
+        .groupBy(F.when(worded, F.col("component_id")), F.when(~worded, F.struct("doc_id", "digest")))
+        .agg(F.min(F.struct("doc_id", "_row"))["_row"].alias("_row"))
+    )
+    kept = first.select("_row").unionByName(rows.where(F.col("doc_id").isNull()).select("_row"))
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -26,3 +26,13 @@ def test_stages_keep_columns_and_drop_only_what_they_name(spark, name):
     assert sizes[2] < sizes[1] and sizes[3] < sizes[2]
     encoded = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
     assert encoded.where("exact").count() == sizes[-1]
+
+
+def test_near_copies_without_or_with_repeated_ids(spark):
+    # Made-up texts.
+    one, other = (" ".join(f"{x}{i}" for i in range(60)) for x in "ab")
+    rows = [(None, "clean"), (None, one), (2, one), (2, one), (2, other), (3, f"{one} more"), (4, None), (4, None), (4, ""), (5, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_near_copies(spark, docs, "").collect()
+    want = [(None, "clean"), (None, one), (2, one), (2, other), (4, None), (4, ""), (5, None)]
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, want))
