@@ -4,14 +4,14 @@ Test items are cut into windows of consecutive normalised words.  One Aho-Corasi
 automaton holds all windows and reads each normalised text once; where a window ends, its
 words are marked and mapped back to character offsets of the original text.
 
-The items form a query set: they reach the tasks in blocks of at most ``block_chars``
-characters, one automaton per block, so memory stays bounded for item sets of any size.
-Benchmarks usually fit one block.
+The items form a query set: they reach the tasks in blocks of about ``block_chars``
+characters, one automaton per block.  A block's hits are written before the next block is
+read, so memory stays bounded for item sets of any size.  Benchmarks usually fit one block.
 """
 
 from __future__ import annotations
 
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import ahocorasick
 import numpy as np
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from caseledger.llm.texts import per_text, word_bounds, words
+from caseledger.session import materialize
 
 SPAN = StructType([StructField("start", LongType()), StructField("end", LongType())])
 FIELDS = [
@@ -38,11 +39,11 @@ def windows(text: str, size: int) -> set[str]:
 
 
 @lru_cache(maxsize=2)
-def automaton(items: tuple[tuple[str, str], ...], size: int) -> ahocorasick.Automaton:
+def automaton(items: tuple[tuple[str | None, str], ...], size: int) -> ahocorasick.Automaton:
     owners: dict[str, set[str]] = {}
     for item, text in items:
         for window in windows(text, size):
-            owners.setdefault(window, set()).add(item)
+            owners.setdefault(window, set()).update(() if item is None else (item,))
     built = ahocorasick.Automaton()
     for window, ids in owners.items():
         built.add_word(window, (window.count(" ") - 1, tuple(ids)))
@@ -90,26 +91,52 @@ def benchmark_hits(
 
     ``hit_words`` are runs of word positions and ``spans`` the same runs in characters of
     the original text, ends exclusive.  A window is ``size`` consecutive words of an item,
-    or all its words if it has fewer.  Null and empty texts have no words and no hits;
-    items without id or words are ignored; repeated items count once.  With more than one
-    block of items, runs are given per block and may overlap (``covered`` counts each word
-    once), and rows sharing an id are merged.  Without an id column the whole row comes back as ``row``.
+    or all its words if it has fewer.  Null and empty texts have no words and no hits; items
+    without words are ignored, and those without an id mark words but are not listed in
+    ``items``; repeated items count once.  Each row is judged on its own, whatever its id.
+    Without an id column the whole row comes back as ``row``.
     """
-    items = benchmark.where(F.col(item_id).isNotNull() & F.col(item_text).isNotNull()).select(
+    items = benchmark.where(F.col(item_text).isNotNull()).select(
         F.col(item_id).cast("string").alias("item"), F.col(item_text).alias("text")
-    )
+    ).distinct()
     chars = items.agg(F.sum(F.char_length("text"))).first()[0] or 0
     blocks = 1 + chars // block_chars
-    found = None
-    for block in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("item"), F.lit(blocks)) == block).collect()
-        part = tuple(sorted({(r.item, r.text) for r in rows}))
-        one = per_text(docs, FIELDS, lambda part=part: _finder(part, size), id_col, text_col)
-        found = one if found is None else found.unionByName(one)
+
+    def search(texts: DataFrame, block: int, key: str | None, column: str) -> DataFrame:
+        rows = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).collect()
+        part = tuple((r.item, r.text) for r in rows)
+        return per_text(texts, FIELDS, lambda: _finder(part, size), key, column)
+
     if blocks == 1:
-        return found
-    merged = lambda c: F.array_sort(F.array_distinct(F.flatten(F.collect_list(c)))).alias(c)
-    return found.groupBy(id_col or "row").agg(F.max("n_words").alias("n_words"), merged("items"), merged("hit_words"), merged("spans"))
+        return search(docs, 0, id_col, text_col)
+    # Stored, since a row must keep its number in every job that reads it.
+    carried = F.struct(*[F.col(c) for c in ([id_col, text_col] if id_col else docs.columns)]).alias("row")
+    rows = materialize(docs.select(F.monotonically_increasing_id().alias("key"), carried), "numbered-rows")
+    texts = rows.select("key", F.col("row")[text_col].alias("text"))
+    # The first block also gives the word counts of rows without hits.
+    wanted = lambda block: F.lit(block == 0) | (F.size("hit_words") > 0)
+    parts = [materialize(search(texts, block, "key", "text").where(wanted(block)), "benchmark-hits") for block in range(blocks)]
+    gathered = lambda c: F.flatten(F.collect_list(c))
+    found = reduce(DataFrame.unionByName, parts).groupBy("key").agg(
+        F.max("n_words").alias("n_words"),
+        F.array_sort(F.array_distinct(gathered("items"))).alias("items"),
+        _joined(gathered(F.arrays_zip("hit_words", "spans"))).alias("runs"),
+    )
+    row = F.col("row")[id_col].alias(id_col) if id_col else F.col("row")
+    return rows.join(found, "key").select(row, "n_words", "items", "runs.hit_words", "runs.spans")
+
+
+@F.udf(StructType(FIELDS[2:]))
+def _joined(runs):
+    """Runs of hit words and their spans, where those that overlap or touch become one."""
+    joined: list[list[list[int]]] = []
+    for hit, span in sorted(runs):
+        if joined and hit[0] <= joined[-1][0][1]:
+            for last, new in zip(joined[-1], (hit, span), strict=True):
+                last[1] = max(last[1], new[1])
+        else:
+            joined.append([list(hit), list(span)])
+    return [hit for hit, _ in joined], [span for _, span in joined]
 
 
 def covered(runs: Column) -> Column:
@@ -123,6 +150,6 @@ def covered(runs: Column) -> Column:
     return F.aggregate(runs, zero, add, lambda state: state["n"])
 
 
-def _finder(items: tuple[tuple[str, str], ...], size: int):
+def _finder(items: tuple[tuple[str | None, str], ...], size: int):
     built = automaton(items, size)
     return lambda texts: [find_items(t, built) for t in texts]

@@ -63,7 +63,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, source_dir: st
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents that hold no passage of a benchmark item."""
     found = benchmark_hits(docs, table(spark, source_dir, "benchmark"), id_col=None)
-    return found.where(F.size("items") == 0).select("row.*")
+    return found.where(F.size("hit_words") == 0).select("row.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

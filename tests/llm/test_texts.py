@@ -165,15 +165,29 @@ def test_operators_define_odd_rows(spark):
     # Two documents are too few, however often the line stands in them.
     assert all(r.n_dropped == 0 for r in drop_shared_lines(docs.where("doc_id in (3, 5)")).collect())
     items = spark.createDataFrame([(1, "many documents share"), (None, "own"), (2, None), (2, "")], "item_id int, text string")
-    found = {(r.doc_id, tuple(r["items"])) for r in benchmark_hits(docs, items).collect()}
+    whole = benchmark_hits(docs, items).collect()
+    found = {(r.doc_id, tuple(r["items"])) for r in whole}
     assert found == {(1, ()), (2, ()), (3, ("1",)), (4, ("1",)), (5, ("1",)), (None, ("1",)), (6, ())}
     in_blocks = benchmark_hits(docs, items, block_chars=8)
     assert {(r.doc_id, tuple(r["items"])) for r in in_blocks.collect()} == found
+    assert sorted(map(str, in_blocks.collect())) == sorted(map(str, whole))
     for operator in (license_notices, personal_spans):
         assert operator(docs).count() == len(rows) and operator(docs.limit(0)).count() == 0
     assert drop_shared_lines(docs.limit(0)).count() == 0 and benchmark_hits(docs, items.limit(0)).count() == len(rows)
 
 
+@pytest.mark.parametrize("id_col", ["doc_id", None])
+def test_benchmark_blocks_judge_each_row_alone(spark, id_col):
+    # Made-up rows: repeated ids, rows without an id, repeated rows, and passages that touch.
+    rows = [(None, "a b c d"), (None, "none"), (1, "x a b, c d y"), (1, "e f"), (1, "e f"), (2, "no item"), (2, "a b g h c d")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    items = spark.createDataFrame([(1, "a b"), (2, "c d"), (None, "g h"), (3, "b, c"), (None, "e f")], "item_id int, text string")
+    one, many = (sorted(map(str, benchmark_hits(docs, items, block_chars=n, id_col=id_col).collect())) for n in (10**6, 3))
+    assert one == many and len(one) == len(rows)
+    hits = benchmark_hits(docs.where("text = 'e f'"), items).collect()
+    assert [(r["items"], [tuple(s) for s in r.spans]) for r in hits] == [([], [(0, 3)])] * 2
+
+
 def test_license_templates_need_their_mandatory_wording(spark):
     rows = [
         (1, "Licensed under the GNU General Public License, version 3."),
