@@ -5,7 +5,7 @@ There, all products of a tile are taken on int8 codes.  The length of what quant
 cut off each vector bounds the error of every product, so a pair whose upper bound is
 below the k-th best lower bound of its query cannot be among the nearest.  The few pairs
 left are computed again from the original vectors in double precision.  Each tile sends on
-k rows per query, and heaps merge those.
+k ids per query vector, and the best of those are kept.
 """
 
 from __future__ import annotations
@@ -46,42 +46,50 @@ def tile_products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def search_tile(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
-    """The k nearest candidates of this tile for each query, ties to the smaller id."""
+    """The k nearest ids of this tile for each query vector, ties to the smaller id."""
     out: list[tuple[int, int, float]] = []
     if queries.num_rows and candidates.num_rows:
+        candidates = candidates.take(np.argsort(candidates["id"].to_numpy(), kind="stable"))
         dim = len(queries["vector"][0])
         q, c = matrix(queries["vector"], dim), matrix(candidates["vector"], dim)
         q_ids, c_ids = queries["id"].to_numpy(), candidates["id"].to_numpy()
         (qc, qs, qn, qe), (cc, cs, cn, ce) = coded(q), coded(c)
         c_norm = np.sqrt((c * c).sum(axis=1))
+        firsts = np.unique(c_ids, return_index=True)[1]  # where the vectors of each id begin
         step = max(1, PRODUCTS // len(c_ids))
         for some in (slice(i, i + step) for i in range(0, len(q_ids), step)):
             near = tile_products(qc[some], cc) * qs[some, None] * cs
             # |q.c - near| <= |coded q| |lost c| + |lost q| (|coded c| + |lost c|), and rounding.
             error = qn[some, None] * ce + qe[some, None] * (cn + ce) + 1e-9
             near[q_ids[some, None] == c_ids] = -np.inf
-            kth = np.partition(near - error, -k, axis=1)[:, -k] if len(c_ids) > k else np.full(len(near), -np.inf)
+            lower = near - error if len(firsts) == len(c_ids) else np.maximum.reduceat(near - error, firsts, axis=1)
+            kth = np.partition(lower, -k, axis=1)[:, -k] if len(firsts) > k else np.full(len(near), -np.inf)
             for query, vector, upper, least in zip(q_ids[some].tolist(), q[some], near + error, kth, strict=True):
                 left = np.flatnonzero((upper >= least) & (upper > -np.inf))
                 score = (vector * c[left]).sum(axis=1) / (np.sqrt((vector * vector).sum()) * c_norm[left])
-                best = heapq.nsmallest(k, zip((-score).tolist(), c_ids[left].tolist(), strict=True))
-                out += [(query, vec, -negative) for negative, vec in best]
+                # In ascending order the best score of an id comes last and stays.
+                closest = dict(sorted(zip(c_ids[left].tolist(), score.tolist(), strict=True)))
+                out += [(query, vec, score) for vec, score in nearest_ids(closest, k)]
     columns = zip(*out, strict=True) if out else ([], [], [])
     types = (pa.int64(), pa.int64(), pa.float64())
     return pa.table([pa.array(x, t) for x, t in zip(columns, types, strict=True)], ["query_id", "vec_id", "score"])
 
 
+def nearest_ids(scores: dict[int, float], k: int) -> list[tuple[int, float]]:
+    """The k ids of largest score, ties to the smaller id."""
+    return heapq.nsmallest(k, scores.items(), key=lambda item: (-item[1], item[0]))
+
+
 def merge(batches, k: int):
-    """One heap of the k best per query over all tiles."""
-    heaps: dict[int, list[tuple[float, int]]] = {}
+    """The k best ids per query over all tiles, each with its best score."""
+    found: dict[int, dict[int, float]] = {}
     for batch in batches:
         for query, vec, score in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            heap = heaps.setdefault(query, [])
-            if len(heap) < k:
-                heapq.heappush(heap, (score, -vec))
-            else:
-                heapq.heappushpop(heap, (score, -vec))
-    rows = [(q, rank, -vec, score) for q, heap in heaps.items() for rank, (score, vec) in enumerate(sorted(heap, reverse=True), 1)]
+            scores = found.setdefault(query, {})
+            scores[vec] = max(score, scores.get(vec, score))
+            if len(scores) > 4 * k:
+                found[query] = dict(nearest_ids(scores, k))
+    rows = [(q, rank, *pair) for q, scores in found.items() for rank, pair in enumerate(nearest_ids(scores, k), 1)]
     columns = zip(*rows, strict=True) if rows else ([], [], [], [])
     types = (pa.int64(), pa.int32(), pa.int64(), pa.float64())
     arrays = [pa.array(x, t) for x, t in zip(columns, types, strict=True)]
@@ -96,7 +104,8 @@ def nearest(
     A query never finds vectors of its own id.  Ties go to the smaller id; fewer than ``k``
     rows come back only where there are fewer candidates.  Vectors that are null, all zero
     or hold null or non-finite components take no part, nor do rows without an id; only
-    vectors of equal length are compared.  Ids must be unique.
+    vectors of equal length are compared.  Repeated rows count once.  An id with several
+    vectors is one neighbour and one query: two ids are as close as their closest vectors.
     """
     value = F.col(vector_col)
     finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
@@ -110,6 +119,7 @@ def nearest(
     n_found, n_asked = blocks(found, TILE_VALUES), blocks(asked, QUERY_VALUES)
     block = lambda n: F.pmod(F.xxhash64("id"), F.lit(n))
     every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
+    found, asked = found.distinct(), asked.distinct()
     left = asked.withColumn("a", block(n_asked)).withColumn("b", every(n_found))
     right = found.withColumn("b", block(n_found)).withColumn("a", every(n_asked))
     keys = ["dim", "a", "b"]

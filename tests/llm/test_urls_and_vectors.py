@@ -117,3 +117,16 @@ def test_neighbours_of_odd_vectors(spark):
         (50, 4): (2, -1.0),
     }
     assert neighbours.nearest(frame.limit(0), asked).count() == 0 and neighbours.nearest(frame, asked.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("tile", [2**20, 4])
+def test_neighbours_of_repeated_ids(spark, tile, monkeypatch):
+    monkeypatch.setattr(neighbours, "TILE_VALUES", tile)
+    monkeypatch.setattr(neighbours, "QUERY_VALUES", tile)
+    at = lambda degrees: [float(np.cos(np.radians(degrees))), float(np.sin(np.radians(degrees)))]
+    # Id 0 asks with two vectors; id 1 has a near and several farther ones.
+    rows = [(0, at(0)), (0, at(0)), (0, at(90)), *[(1, at(d)) for d in (1, 1, 2, 3, 4, 5, 6)], *[(i, at(5 * i)) for i in range(2, 9)], (9, at(88)), (9, at(88))]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = neighbours.nearest(frame, frame.where("vec_id = 0")).orderBy("rank").collect()
+    assert [(r["rank"], r.vec_id) for r in got] == [(1, 1), (2, 9), (3, 2), (4, 3), (5, 4)]
+    assert [r.score for r in got] == pytest.approx([np.cos(np.radians(d)) for d in (1, 2, 10, 15, 20)])
