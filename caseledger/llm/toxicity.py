@@ -24,7 +24,7 @@ from caseledger.llm.labelled import descend, labelled_texts, sigmoid
 from caseledger.llm.texts import per_text, word_bounds, words
 
 REACH = 3  # words on either side of a lexicon word that training looks at
-STEMS = range(4, 9)  # lengths of word beginnings, in bytes; shorter words are never entries
+STEMS = range(4, 9)  # lengths of word beginnings, in bytes; shorter words are entries only as a whole
 FIELDS = [
     StructField("score", DoubleType()),
     StructField("toxic_words", DoubleType()),
@@ -42,7 +42,7 @@ class Lexicon(dict):
 
     def __init__(self, entries: list[bytes]):
         super().__init__((entry, i) for i, entry in enumerate(entries, 1))
-        self.heads = {entry[: STEMS[0]] for entry in entries}
+        self.heads = {entry.rstrip(b".")[: STEMS[0]] for entry in entries}
 
     def __reduce__(self):
         return Lexicon, (list(self),)
@@ -56,8 +56,8 @@ class Lexicon(dict):
 
 def beginnings(text: str) -> set[bytes]:
     """Everything in a text that could be a lexicon entry."""
-    long = {w for w in words(text) if len(w) >= STEMS[0]}
-    return {w + b"." for w in long} | {w[:n] for w in long for n in STEMS if n < len(w)}
+    found = set(words(text))
+    return {w + b"." for w in found} | {w[:n] for w in found for n in STEMS if n < len(w)}
 
 
 @dataclass

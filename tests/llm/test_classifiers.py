@@ -46,15 +46,16 @@ def test_marginals_equal_the_sum_over_all_taggings():
     assert marginals == pytest.approx((toxic / total)[at])
 
 
-def test_toxic_words_are_found_where_they_stand(spark):
-    # Made-up texts: every toxic one holds the invented insult "grumbo" or a form of it.
-    rows = [(i, f"plain words number {i} é " + ("such a Grumbo! " if i % 4 == 0 else "") + "end", "x", 1) for i in range(200)]
+@pytest.mark.parametrize("insult", ["Grumbo", "Zug"])
+def test_toxic_words_are_found_where_they_stand(spark, insult):
+    # Made-up texts: every toxic one holds an invented insult.
+    rows = [(i, f"plain words number {i} é " + (f"such {insult}! " if i % 4 == 0 else "") + "end", "x", 1) for i in range(200)]
     docs = spark.createDataFrame(rows, ROWS)
     labels = spark.createDataFrame([(i, None, int(i % 4 == 0)) for i in range(200)] + [(7, None, None)], LABELS)
     model = fit_toxicity(docs, labels)
-    odd = spark.createDataFrame([(1, None, "", 1), (1, "", "", 1), (None, "ça: GRUMBO", "", 1), (2, "fine " * 90_000, "", 1)], ROWS)
+    odd = spark.createDataFrame([(1, None, "", 1), (1, "", "", 1), (None, f"ça: {insult.upper()}", "", 1), (2, "fine " * 90_000, "", 1)], ROWS)
     got = sorted((r.score > 0.5, [(s.start, s.end) for s in r.spans]) for r in toxicity_scores(odd, model).collect())
-    assert got == [(False, []), (False, []), (False, []), (True, [(4, 10)])]
+    assert got == [(False, []), (False, []), (False, []), (True, [(4, 4 + len(insult))])]
     untrained = fit_toxicity(docs, labels.limit(0))
     assert all(r.score < 0.5 for r in toxicity_scores(odd, untrained).collect())
     assert toxicity_scores(odd.limit(0), model).count() == 0
