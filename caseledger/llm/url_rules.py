@@ -59,9 +59,10 @@ def rule_table(spark, host_rules: Sequence[tuple[str, str]], pattern_rules: Sequ
     rows = []
     for verdict, rule in host_rules:
         host, slash, path = rule.partition("/")
-        rows.append((rule, verdict, host.lower(), slash + path, None, host.lower().split(".")))
+        rows.append((rule, verdict, host.lower(), slash + path, None, None))
     rows += [(None, verdict, None, None, regex, list(literals)) for verdict, regex, literals in pattern_rules]
-    return spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], RULE)
+    table = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], RULE)
+    return table.withColumn("tokens", F.coalesce("tokens", tokens(F.col("host"))))
 
 
 def judge_urls(

@@ -58,6 +58,14 @@ def test_odd_urls(spark):
     assert judge_urls(pages.limit(0)).count() == 0
 
 
+def test_host_rules_with_hyphens_apply(spark):
+    # Made-up addresses.
+    urls = ["http://my-site.org/x", "http://www.My-Site.org", "http://my.site.org/", "http://site.org/"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = judge_urls(pages, host_rules=[("block", "my-site.org/")], pattern_rules=[]).collect()
+    assert {r.page_id: r.verdict for r in got} == {0: "block", 1: "allow", 2: "allow", 3: "allow"}
+
+
 def brute(rows, k=5):
     """Nearest by cosine over valid (id, vector) rows, for ids divisible by 50."""
     good = [(i, np.array(v, float)) for i, v in rows if v and None not in v and np.isfinite(np.array(v, float)).all() and any(v)]
