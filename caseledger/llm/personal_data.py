@@ -5,7 +5,8 @@ pass the Luhn check, and international phone numbers.  Then transducers rewrite
 while keeping, for every character written, the source characters it stands for:
 
 * look-alike letters (Cyrillic, Greek, full-width) become ASCII,
-* runs of at least ``MIN_SPELLED`` spelled digits become digits,
+* spelled digits become digits in runs of at least ``MIN_SPELLED``, and in shorter runs beside
+  digits, a plus sign or other spelled digits, with nothing but phone punctuation between,
 * ``[at]``, ``(dot)`` and the like, and `` at ... dot ... `` in words, become ``@`` and ``.``.
 
 The same detectors read the rewritten text, and spans that contain a rewritten place are
@@ -16,6 +17,7 @@ from __future__ import annotations
 
 import re
 import unicodedata
+from collections.abc import Iterator
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -50,11 +52,15 @@ _HOST = r"[A-Za-z0-9-]+"
 DISGUISE = re.compile(
     rf"(?P<at>(?<=[A-Za-z0-9])(?:{_AT}|\s+at\s+(?={_HOST}(?:\s+dot\s+|{_DOT}){_HOST})))(?=[A-Za-z0-9])"
     rf"|(?P<dot>(?<=[A-Za-z0-9])(?:{_DOT}|\s+dot\s+)(?=[A-Za-z0-9]))"
-    rf"|(?P<digits>\b(?:{_DIGIT})(?:[\s,-]+(?:{_DIGIT})){{{MIN_SPELLED - 1},}}\b)",
+    rf"|(?P<digits>\b(?:{_DIGIT})(?:[\s,-]+(?:{_DIGIT}))*+\b)",
     re.IGNORECASE,
 )
 # One of these stands in every text that DISGUISE can match.
-TRIGGER = re.compile(rf"[\[({{<]\s*at\b|\bdot\b|\b(?:{_DIGIT})[\s,-]+(?:{_DIGIT})\b", re.IGNORECASE)
+TRIGGER = re.compile(
+    rf"[\[({{<]\s*at\b|\bdot\b|\b(?:{_DIGIT})[\s,().-]++(?:[0-9]|(?:{_DIGIT})\b)|[0-9+][\s,().-]*+(?:{_DIGIT})\b", re.IGNORECASE
+)
+_BETWEEN = re.compile(r"[\s,().-]*+")
+_NUMBER = re.compile(rf"[0-9]|(?:{_DIGIT})\b", re.IGNORECASE)
 _WORD = re.compile(rf"{_DIGIT}", re.IGNORECASE)
 
 SPAN = StructType(
@@ -102,6 +108,21 @@ def latin(char: str) -> str:
     return LOOKALIKES.get(wide, wide)
 
 
+def disguises(text: str) -> Iterator[re.Match]:
+    """The disguises of a text, without short runs of spelled digits that stand alone."""
+    reached = 0  # where the phone punctuation after the last run of spelled digits ends
+    for m in DISGUISE.finditer(text):
+        if m["digits"]:
+            before = m.start()
+            while before > reached and (text[before - 1] in ",().-" or text[before - 1].isspace()):
+                before -= 1
+            follows = before == reached > 0 or before > 0 and text[before - 1] in "+0123456789"
+            reached = _BETWEEN.match(text, m.end()).end()
+            if not follows and not _NUMBER.match(text, reached) and len(_WORD.findall(m[0])) < MIN_SPELLED:
+                continue
+        yield m
+
+
 def rewrite(text: str) -> tuple[str, np.ndarray, np.ndarray, np.ndarray] | None:
     """The text without disguises; per character its source start, end, and if it was rewritten.
 
@@ -118,7 +139,7 @@ def rewrite(text: str) -> tuple[str, np.ndarray, np.ndarray, np.ndarray] | None:
         ends.append(np.arange(a + 1, b + 1))
 
     if TRIGGER.search(plain):
-        for m in DISGUISE.finditer(plain):
+        for m in disguises(plain):
             keep(last, m.start())
             if m["digits"]:
                 pieces = [(DIGITS[d[0].lower()], m.start() + d.start(), m.start() + d.end()) for d in _WORD.finditer(m[0])]

@@ -130,14 +130,19 @@ def test_disguised_personal_data_maps_back_to_source():
         "write jane at example dot com": ("email", "jane at example dot com"),
         "écrire à jаne@example.com": ("email", "jаne@example.com"),
         "call +1 five five five zero one two three four now": ("phone", "+1 five five five zero one two three four"),
+        "call +1 five five five 867 5309 now": ("phone", "+1 five five five 867 5309"),
+        "call +1 (five five five) one two three four now": ("phone", "+1 (five five five) one two three four"),
+        "call +one (555) eight six seven-5309 now": ("phone", "+one (555) eight six seven-5309"),
+        "card four one one one 1111 one one 11 1111": ("card", "four one one one 1111 one one 11 1111"),
         "host 10 dot 20 dot 30 dot 40 is down": ("ip", "10 dot 20 dot 30 dot 40"),
     }
     for text, (kind, part) in cases.items():
         hidden = [s for s in find(text) if s["disguised"]]
         assert [(s["kind"], text[s["start"] : s["end"]]) for s in hidden] == [(kind, part)], text
-    for clean in ["we met at noon (at last)", "one two many", "meet me at example.com", "the dot is red", "", None]:
+    for clean in ["we met at noon (at last)", "one two many", "one of 3 (two) left", "+1 one two", "meet me at example.com", "the dot is red", "", None]:
         assert find(clean) == []
     assert find("a" * 200_000 + "1" * 200_000) == []
+    assert find("one " + "- " * 200_000 + "of two") == []
 
 
 ODD = "doc_id long, text string, n_words string, n_lines int, spans int"
