@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from caseledger.llm import queries
 from caseledger.llm.decontaminate import benchmark_hits
-from caseledger.llm.licenses import license_notices
+from caseledger.llm.licenses import PHRASES, TEMPLATES, compiled, license_notices, scan
 from caseledger.llm.line_dedup import drop_shared_lines
 from caseledger.llm.personal_data import find, personal_spans
+from caseledger.llm.texts import words
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 LOW = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -206,3 +207,24 @@ def test_license_templates_need_their_mandatory_wording(spark):
     )
     got = {r.doc_id: (sorted(r.labels), r.score) for r in found.collect()}
     assert got == {1: (["gpl-notice"], 1.0), 2: (["gpl-notice"], 1.0), 3: ([], 0.5), 4: (["cc-by", "mit-notice"], 1.0), 5: ([], 0.5)}
+
+
+def test_whole_licenses_need_all_their_terms():
+    automaton, phrases = compiled(tuple(TEMPLATES.items())), [(words(p), label) for p, label in PHRASES.items()]
+
+    def judged(text):
+        *_, accepted, score = scan(text, phrases, automaton)
+        return {a["label"] for a in accepted}, score
+
+    for label in ("mit", "isc", "bsd-2-clause", "bsd-3-clause", "gpl-3.0", "apache-2.0", "gpl-header", "lgpl-header", "apache-2.0-header"):
+        text = re.sub("<<var;match=.https.*?>>|<<var;match=https.*?>>", "https", TEMPLATES[label])
+        text = re.sub("<<var;match=[^>]*>>", "2", text).replace("<<var;max=", "the holders <<")
+        text = re.sub("<<[^>]*>>", " ", text)
+        assert label in judged(text)[0], label
+        found = text.split()
+        changed = " ".join([*found[:-12], "unless used for profit", *found[-12:]])  # a made-up term
+        assert label not in judged(changed)[0], label
+        if label in ("mit", "isc", "bsd-2-clause", "bsd-3-clause"):
+            assert judged(text)[1] == 1.0 and judged(changed)[1] == 0.5
+    header = "redistribute it and/or modify it under the terms of the GNU General Public License"
+    assert judged(header) == ({"gpl-terms-notice"}, 1.0)
