@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from caseledger.llm.decontaminate import benchmark_hits, covered
 from caseledger.llm.labelled import held_out
 from caseledger.llm.licenses import license_notices
-from caseledger.llm.line_dedup import drop_shared_lines
+from caseledger.llm.line_dedup import ascii_lower, drop_shared_lines
+from caseledger.llm.manifest import folded, merkle_proofs, row_digest
 from caseledger.llm.near_copies import near_copy_groups
 from caseledger.llm.neighbours import nearest
 from caseledger.llm.personal_data import KINDS, personal_spans
@@ -123,3 +124,26 @@ def subword_pieces(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each document as SentencePiece ids, and whether they spell its text again."""
     encoded = encode_texts(table(spark, source_dir, "documents"), piece_model())
     return encoded.select("doc_id", F.size("pieces").cast("bigint").alias("n_pieces"), "pieces", "exact")
+
+
+def manifest_proofs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's place in the corpus manifest, and whether a changed copy of it is noticed.
+
+    As a drill, every third document (by checksum) is handed over with its text lower-cased.
+    """
+    docs = table(spark, source_dir, "documents")
+    columns = lambda text: [F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text]
+    chosen = F.crc32(F.col("doc_id").cast("string")) % 3 == 0
+    received = row_digest(columns(F.when(chosen, ascii_lower(F.col("text"))).otherwise(F.col("text"))))
+    carried = F.struct("doc_id", received.alias("received"))
+    proven = merkle_proofs(docs, row_digest(columns(F.col("text"))), carried, "lang", "doc_id")
+    siblings = F.array_join(F.transform("proof", lambda step: F.concat(step["before"], step["after"])), "")
+    found = proven.select(
+        "row.doc_id",
+        "leaf",
+        F.col("roots")[0].alias("subroot"),
+        F.col("roots")[1].alias("root"),
+        F.sha2(siblings, 256).alias("proof_sha256"),
+        folded(F.col("row.received"), F.col("proof")).alias("folded_root"),
+    )
+    return found.withColumn("verified", F.col("folded_root") == F.col("root"))
