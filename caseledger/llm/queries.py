@@ -19,6 +19,7 @@ from caseledger.llm.quality import fit_quality, quality_scores
 from caseledger.llm.subwords import encode_texts, read_model
 from caseledger.llm.toxicity import fit_toxicity, toxicity_scores
 from caseledger.llm.url_rules import judge_urls
+from caseledger.llm.whitening import whitened
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -147,3 +148,19 @@ def manifest_proofs(spark: SparkSession, source_dir: str) -> DataFrame:
         folded(F.col("row.received"), F.col("proof")).alias("folded_root"),
     )
     return found.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def whitened_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each embedding along the eight leading components, scaled to unit variance; one row for each component."""
+    found, fit = whitened(table(spark, source_dir, "embeddings"))
+    shares = [] if fit is None else (fit.values / fit.trace).tolist() if fit.trace else []
+    one_each = found.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    return one_each.select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(fit.n if fit else 0).cast("bigint").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.array(*map(F.lit, shares)).cast("array<double>"), F.col("at")).alias("explained"),
+        F.lit(fit.identity_error if fit else 0.0).alias("identity_error"),
+    )
