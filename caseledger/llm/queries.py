@@ -14,6 +14,7 @@ from caseledger.llm.line_dedup import ascii_lower, drop_shared_lines
 from caseledger.llm.manifest import folded, merkle_proofs, row_digest
 from caseledger.llm.near_copies import near_copy_groups
 from caseledger.llm.neighbours import nearest
+from caseledger.llm.passages import drop_repeated_passages
 from caseledger.llm.personal_data import KINDS, personal_spans
 from caseledger.llm.quality import fit_quality, quality_scores
 from caseledger.llm.subwords import encode_texts, read_model
@@ -164,3 +165,9 @@ def whitened_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
         F.get(F.array(*map(F.lit, shares)).cast("array<double>"), F.col("at")).alias("explained"),
         F.lit(fit.identity_error if fit else 0.0).alias("identity_error"),
     )
+
+
+def repeated_passage_removal(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Words per document, how many go as repeats of earlier documents, and a digest of the rest."""
+    kept = drop_repeated_passages(table(spark, source_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"), "spans")
