@@ -23,7 +23,6 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -39,30 +38,53 @@ RUN = "doc long, version long, first long, copies int, start long, windows binar
 FOUND = "doc long, version long, first long, start long, end long, window long"
 
 
-def hashed_runs(words: np.ndarray, size: int) -> np.ndarray:
-    """A hash of every run of ``size`` word hashes, in order."""
-    run = np.zeros(max(0, len(words) - size + 1), np.uint64)
-    for i in range(size if len(run) else 0):
-        run = mixed(run + words[i : i + len(run)])
-    return run
+def joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Hashes of pairs, in which order counts."""
+    return mixed(left * np.uint64(0x9E3779B97F4A7C15) + right)
 
 
-def windows_of(text: str | None, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hash and the anchor of every window."""
+def hashed_runs(words: np.ndarray, size: int) -> np.ndarray:
+    """A hash of every run of ``size`` word hashes, put together from runs of 1, 2, 4, ... words."""
+    n = len(words) - size + 1
+    if n <= 0:
+        return np.empty(0, np.uint64)
+    run, length, part, width = None, 0, words, 1
+    while True:
+        if size & width:
+            piece = part[length : length + n]
+            run = piece if run is None else joined(run, piece)
+            length += width
+        if length == size:
+            return run
+        part = joined(part[:-width], part[width:])
+        width *= 2
+
+
+def word_hashes(text: str | None) -> np.ndarray:
     found = (text or "").encode("utf-8", "replace").split()
-    if len(found) < size:
-        return np.empty(0, np.uint64), np.empty(0, np.int64)
-    words = np.fromiter(map(xxhash.xxh3_64_intdigest, found), np.uint64, len(found))
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, found), np.uint64, len(found))
+
+
+def window_anchors(words: np.ndarray, size: int) -> np.ndarray:
+    """The anchor of every window; none for shorter texts."""
     group = min(GROUP, size)
-    anchors = sliding_window_view(hashed_runs(words, group), size - group + 1).min(axis=1)
-    return hashed_runs(words, size), anchors.view(np.int64)
+    if len(words) < size:
+        return np.empty(0, np.int64)
+    low = hashed_runs(words, group)
+    n = len(words) - size + 1
+    # The smallest of each window's groups, from the smallest of 1, 2, 4, ... neighbours.
+    wide, left = 1, size - group + 1
+    while wide * 2 <= left:
+        low = np.minimum(low[:-wide], low[wide:])
+        wide *= 2
+    return np.minimum(low[:n], low[left - wide : left - wide + n]).view(np.int64)
 
 
 def held_anchors(texts: DataFrame, size: int) -> DataFrame:
     """``doc``, ``version``, each ``anchor`` of the text, and the number ``n`` of its windows."""
 
     def counted(text: str | None) -> tuple:
-        anchors, n = np.unique(windows_of(text, size)[1], return_counts=True)
+        anchors, n = np.unique(window_anchors(word_hashes(text), size), return_counts=True)
         return anchors.tolist(), n.tolist()
 
     fields = [StructField(c, ArrayType(LongType())) for c in ("anchor", "n")]
@@ -80,7 +102,8 @@ def runs_by_reference(texts: DataFrame, size: int) -> DataFrame:
             for doc, version, text, anchors in zip(*(batch.column(i) for i in range(4)), strict=True):
                 known, first, copies = (anchors.values.field(i).to_numpy() for i in range(3))
                 order = np.argsort(known)
-                windows, own = windows_of(text.as_py(), size)
+                words = word_hashes(text.as_py())
+                windows, own = hashed_runs(words, size), window_anchors(words, size)
                 place = order[np.minimum(np.searchsorted(known, own, sorter=order), len(known) - 1)]
                 shared = known[place] == own
                 breaks = np.flatnonzero(np.diff(first[place]) | np.diff(shared)) + 1
