@@ -5,13 +5,16 @@ automaton holds all windows and reads each normalised text once; where a window
 words are marked and mapped back to character offsets of the original text.
 
 The items form a query set: they reach the tasks in blocks of about ``block_chars``
-characters, one automaton per block.  A block's hits are written before the next block is
-read, so memory stays bounded for item sets of any size.  Benchmarks usually fit one block.
+characters, one automaton per block, which takes about 200 MB when full.  A block's hits are
+written before the next block is read, so memory stays bounded for item sets of any size.
+Benchmarks usually fit one block.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import lru_cache, reduce
+from itertools import repeat
 
 import ahocorasick
 import numpy as np
@@ -31,57 +34,56 @@ FIELDS = [
 ]
 
 
-def windows(text: str, size: int) -> set[str]:
-    """Each run of ``size`` words; all words at once if there are fewer; none without words."""
-    found = words(text)
-    joined = (b" ".join(found[i : i + size]) for i in range(max(1, len(found) - size + 1)) if found)
-    return {f" {w.decode('latin-1')} " for w in joined}
-
-
-@lru_cache(maxsize=2)
-def automaton(items: tuple[tuple[str | None, str], ...], size: int) -> ahocorasick.Automaton:
-    owners: dict[str, set[str]] = {}
-    for item, text in items:
-        for window in windows(text, size):
-            owners.setdefault(window, set()).update(() if item is None else (item,))
-    built = ahocorasick.Automaton()
-    for window, ids in owners.items():
-        built.add_word(window, (window.count(" ") - 1, tuple(ids)))
-    if owners:
-        built.make_automaton()
-    return built
-
-
-def find_items(text: str | None, built: ahocorasick.Automaton) -> tuple:
-    """Word count, items found, runs of hit words and their character spans."""
-    found = words(text or "")
-    flat = f" {b' '.join(found).decode('latin-1')} "
-    hits = list(built.iter(flat)) if found and len(built) else []
-    if not hits:
-        return len(found), [], [], []
-    gaps = np.flatnonzero(np.frombuffer(flat.encode("latin-1"), np.uint8) == 32)
-    ends = np.searchsorted(gaps, [end for end, _ in hits])  # words before the closing space
-    change = np.zeros(len(found) + 1, np.int64)
-    np.add.at(change, ends - [n for _, (n, _) in hits], 1)
-    np.add.at(change, ends, -1)
-    inside = np.concatenate(([False], np.cumsum(change)[:-1] > 0, [False]))
-    edges = np.flatnonzero(inside[1:] != inside[:-1])
-    runs = [(int(a), int(b)) for a, b in zip(edges[::2], edges[1::2], strict=True)]
-    starts, stops = word_bounds(text)
-    as_span = lambda a, b: {"start": int(a), "end": int(b)}
-    return (
-        len(found),
-        sorted({item for _, (_, ids) in hits for item in ids}),
-        [as_span(a, b) for a, b in runs],
-        [as_span(starts[a], stops[b - 1]) for a, b in runs],
-    )
+class Windows:
+    """An automaton over whole words that holds every window of the items.
+
+    A window is ``size`` consecutive words of an item, or all its words if it has fewer.
+    """
+
+    def __init__(self, items: Iterable[tuple[str | None, str]], size: int):
+        self.numbers: dict[bytes, int] = {}
+        self.found = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
+        number = lambda word: self.numbers.setdefault(word, len(self.numbers) + 1)
+        for item, text in items:
+            known = tuple(map(number, words(text)))
+            n = min(size, len(known))
+            own = n, () if item is None else (item,)
+            for i in range(len(known) - n + 1 if known else 0):
+                window = known[i : i + n]
+                before = self.found.get(window, None)
+                same = before is None or set(own[1]) <= set(before[1])
+                self.found.add_word(window, before if before and same else own if same else (n, (*before[1], *own[1])))
+        if len(self.found):
+            self.found.make_automaton()
+
+    def find(self, text: str | None) -> tuple:
+        """Word count, items found, runs of hit words and their character spans."""
+        known = tuple(map(self.numbers.get, found := words(text or ""), repeat(0)))
+        hits = list(self.found.iter(known)) if known and len(self.found) else []
+        if not hits:
+            return len(found), [], [], []
+        ends = np.array([end + 1 for end, _ in hits])
+        change = np.zeros(len(found) + 1, np.int64)
+        np.add.at(change, ends - [n for _, (n, _) in hits], 1)
+        np.add.at(change, ends, -1)
+        inside = np.concatenate(([False], np.cumsum(change)[:-1] > 0, [False]))
+        edges = np.flatnonzero(inside[1:] != inside[:-1])
+        runs = [(int(a), int(b)) for a, b in zip(edges[::2], edges[1::2], strict=True)]
+        starts, stops = word_bounds(text)
+        as_span = lambda a, b: {"start": int(a), "end": int(b)}
+        return (
+            len(found),
+            sorted({item for _, (_, ids) in hits for item in ids}),
+            [as_span(a, b) for a, b in runs],
+            [as_span(starts[a], stops[b - 1]) for a, b in runs],
+        )
 
 
 def benchmark_hits(
     docs: DataFrame,
     benchmark: DataFrame,
     size: int = 10,
-    block_chars: int = 20_000_000,
+    block_chars: int = 3_000_000,
     id_col: str | None = "doc_id",
     text_col: str = "text",
     item_id: str = "item_id",
@@ -150,6 +152,11 @@ def covered(runs: Column) -> Column:
     return F.aggregate(runs, zero, add, lambda state: state["n"])
 
 
+@lru_cache(maxsize=1)
+def _windows(items: tuple[tuple[str | None, str], ...], size: int) -> Windows:
+    return Windows(items, size)
+
+
 def _finder(items: tuple[tuple[str | None, str], ...], size: int):
-    built = automaton(items, size)
-    return lambda texts: [find_items(t, built) for t in texts]
+    built = _windows(items, size)
+    return lambda texts: [built.find(t) for t in texts]

@@ -28,6 +28,7 @@ from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType, S
 from caseledger.llm.texts import per_text
 
 MARK = "▁"  # stands for a space
+KNOWN_PAIRS = 400_000  # remembered at a time, about 80 MB
 FIELDS = [StructField("pieces", ArrayType(IntegerType())), StructField("exact", BooleanType())]
 
 
@@ -57,6 +58,7 @@ class Vocabulary:
         # By their last two characters: how long pieces can be, longest first.
         self.lengths = {end: tuple(sorted(found, reverse=True)) for end, found in lengths.items()}
         self.apart: dict[tuple[str, str], bool] = {}
+        self.own = {p: p for p in self.ids}  # one copy of each piece for all pairs
 
     def merged(self, text: str) -> list[str]:
         """Merge neighbours, best score first, leftmost of equals, until none can be merged."""
@@ -69,9 +71,10 @@ class Vocabulary:
             parts[i : i + 2] = [parts[i] + parts[i + 1]]
 
     def stay_apart(self, left: str, right: str) -> bool:
-        if len(self.apart) > 2_000_000:  # bounds memory; answers are computed again when needed
+        if len(self.apart) >= KNOWN_PAIRS:  # answers are computed again when needed
             self.apart.clear()
-        known = self.apart[left, right] = self.merged(left + right) == [left, right]
+        pair = self.own.get(left, left), self.own.get(right, right)
+        known = self.apart[pair] = self.merged(left + right) == [left, right]
         return known
 
     def encode_words(self, distinct: Iterable[str]) -> dict[str, list[int]]:

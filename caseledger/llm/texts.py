@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 BATCH_CHARS = 8_000_000  # texts handed to one call of an analysis together
 
@@ -59,14 +59,17 @@ def per_text(
     columns may have any name.
     """
     carried = F.col(id_col) if id_col else F.struct(*[F.col(c) for c in docs.columns]).alias("row")
-    source = docs.select(carried, F.col(text_col).cast("string"))
+    within = None if id_col or docs.schema[text_col].dataType != StringType() else docs.columns.index(text_col)
+    # A text that travels with its row is not sent a second time.
+    source = docs.select(carried, *([F.col(text_col).cast("string")] if within is None else []))
     schema = StructType([source.schema[0], *fields])
     arrow = to_arrow_schema(schema)
 
     def run(batches):
         analyse = prepare()
         for batch in batches:
-            ids, texts = batch.column(0), batch.column(1)
+            ids = batch.column(0)
+            texts = batch.column(1) if within is None else ids.field(within)
             lengths = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
             start = 0
             while start < len(texts):
