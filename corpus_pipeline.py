@@ -27,15 +27,31 @@ from caseledger.session import materialize
 LEAST_QUALITY = 0.3
 
 
+def neutral(docs: DataFrame) -> DataFrame:
+    """``docs`` with other columns than id and text named by position, so that none clashes with an operator's."""
+    return docs.toDF(*[c if c in ("doc_id", "text") else f"column_{i}" for i, c in enumerate(docs.columns)])
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Documents whose quality score reaches ``LEAST_QUALITY``."""
+    """Documents whose quality score reaches ``LEAST_QUALITY``.
+
+    Each row is judged by its own text: repeated rows stay or go together, rows without an id
+    are judged like others, and null and empty texts get the score of a text without passages.
+    """
     model = fit_quality(docs, table(spark, source_dir, "labels").where(~held_out()))
     return quality_scores(docs, model, id_col=None).where(F.col("score") >= LEAST_QUALITY).select("row.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """All documents, without lines that at least three of them share; character counts follow."""
-    kept = drop_shared_lines(docs).select(docs.columns)
+    """All documents, without lines that at least three of them share; ``n_chars``, if there is one, follows.
+
+    No row goes.  Null texts stay null, and rows without an id keep all their lines.  Rows that
+    share an id count as one document.
+    """
+    plain = neutral(docs)
+    kept = drop_shared_lines(plain).select(plain.columns).toDF(*docs.columns)
+    if "n_chars" not in docs.columns:
+        return kept
     return kept.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
 
 
@@ -47,7 +63,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, source_dir: st
     where id and text repeat.
     """
     # Stored, since a row must keep its number in every job that reads it.
-    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-rows")
+    rows = materialize(neutral(docs).withColumn("_row", F.monotonically_increasing_id()), "numbered-rows")
     named = rows.where(F.col("doc_id").isNotNull())
     worded = F.col("n_shingles") > 0
     first = (
@@ -57,17 +73,20 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, source_dir: st
         .agg(F.min(F.struct("doc_id", "_row"))["_row"].alias("_row"))
     )
     kept = first.select("_row").unionByName(rows.where(F.col("doc_id").isNull()).select("_row"))
-    return rows.join(kept, "_row", "left_semi").select(docs.columns)
+    return rows.join(kept, "_row", "left_semi").drop("_row").toDF(*docs.columns)
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Documents that hold no passage of a benchmark item."""
+    """Documents that hold no passage of a benchmark item.
+
+    Each row is judged by its own text, whatever its id; null and empty texts stay.
+    """
     found = benchmark_hits(docs, table(spark, source_dir, "benchmark"), id_col=None)
     return found.where(F.size("hit_words") == 0).select("row.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Id, SentencePiece ids, and whether they spell the text again."""
+    """Id, SentencePiece ids, and whether they spell the text again; null and empty texts have no pieces."""
     return encode_texts(docs, piece_model())
 
 
