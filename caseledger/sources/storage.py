@@ -13,13 +13,14 @@ from __future__ import annotations
 
 import hashlib
 import re
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A version folder: v + six digits, with a unique suffix when written by ``write``.
-_VERSION = re.compile(r"^v(\d{6})(?:-[0-9a-f]{8})?$")
+# A version folder: v + at least six digits, with a suffix that grows with time when written by ``write``.
+_VERSION = re.compile(r"^v(\d{6,})(?:-[0-9a-f]+)?$")
 
 
 class TableStore:
@@ -64,16 +65,19 @@ class TableStore:
             m = _VERSION.match(child)
             if m:
                 found.append((int(m.group(1)), child))
-        return sorted(found)
+        return sorted(found, key=lambda v: (v[0], len(v[1]), v[1]))
 
     def versions(self, name: str) -> list[int]:
         return sorted({v for v, _ in self._version_dirs(name)})
 
     def _new_version_path(self, name: str, number: int | None = None) -> str:
-        """A fresh version folder: the given or next number, and a suffix no other writer uses."""
+        """A fresh version folder: the given or next number, and a suffix no other writer uses.
+
+        The suffix starts with the time, so that of several attempts at a number the last counts.
+        """
         existing = self._version_dirs(name)
         nxt = number or (existing[-1][0] + 1 if existing else 1)
-        return f"{self.path(name)}/v{nxt:06d}-{uuid.uuid4().hex[:8]}"
+        return f"{self.path(name)}/v{nxt:06d}-{time.time_ns():016x}{uuid.uuid4().hex[:8]}"
 
     def current_path(self, name: str, before: int | None = None) -> str | None:
         """The newest committed version, optionally of those numbered below ``before``."""

@@ -79,32 +79,35 @@ class KeyedWinners:
         return latest.select("w.*")
 
 
-def _start_both(spark, source, land, winners: KeyedWinners, valid_of, checkpoint: str) -> None:
-    landing = (
-        source().writeStream.foreachBatch(land)
-        .option("checkpointLocation", f"{checkpoint}/rows")
-        .trigger(availableNow=True)
-        .start()
-    )
-    best = (
-        winners.best_of(valid_of(source())).writeStream.outputMode("update")
-        .foreachBatch(winners.record)
-        .option("checkpointLocation", f"{checkpoint}/best")
+def _run(stream, handler, checkpoint: str, mode: str = "append") -> None:
+    """Process what has arrived since the checkpoint, then stop."""
+    started = (
+        stream.writeStream.outputMode(mode)
+        .foreachBatch(handler)
+        .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
-    landing.awaitTermination()
-    best.awaitTermination()
+    started.awaitTermination()
+
 
+def _land_and_compete(spark, source: DataFrame, job, winners: KeyedWinners, valid_schema, checkpoint: str, files_per_batch) -> None:
+    """Check each arriving row once and land it; then let the landed valid rows compete.
+
+    Checks run on plain batches, where adaptive execution splits the rows of an incident that
+    most rows refer to.  A batch landed again is read again, which changes no minimum.
+    """
+    _run(source, job.land, f"{checkpoint}/rows")
+    if job.store.committed_versions(job.LANDED):
+        landed = _reader(spark, f"{job.store.path(job.LANDED)}/v*", valid_schema, files_per_batch)
+        _run(winners.best_of(landed), winners.record, f"{checkpoint}/landed", "update")
 
-def _reader(spark: SparkSession, path: str, schema, files_per_batch: int | None):
-    def source() -> DataFrame:
-        reader = spark.readStream.schema(schema)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return reader.parquet(path)
 
-    return source
+def _reader(spark: SparkSession, path: str, schema, files_per_batch: int | None) -> DataFrame:
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path)
 
 
 # --------------------------------------------------------------------------- incidents
@@ -125,11 +128,6 @@ class IncidentStream:
         self.store = store
         self.names = KeyedWinners(store, self.CHANGES, ["name"], ["entered_at", "nr", "place"])
 
-    @staticmethod
-    def valid_of(rows: DataFrame) -> DataFrame:
-        valid, _ = split_valid(rows, rules.incident_rules())
-        return valid
-
     def land(self, batch: DataFrame, batch_id: int) -> None:
         valid, bad = split_valid(batch, rules.incident_rules())
         self.store.write_version(bad, self.REJECTS, batch_id + 1)
@@ -178,7 +176,7 @@ def ingest_incidents(
 ) -> IncidentStream:
     job = IncidentStream(store)
     source = _reader(spark, stream_path, RAW_SCHEMAS["incident"], files_per_batch)
-    _start_both(spark, source, job.land, job.names, job.valid_of, checkpoint)
+    _land_and_compete(spark, source, job, job.names, RAW_SCHEMAS["incident"], checkpoint, files_per_batch)
     job.publish()
     return job
 
@@ -197,8 +195,8 @@ class OperationStream:
     """Finished-operation intake over a stream, against parents read in full.
 
     One streaming query lands each batch's rejected and valid rows under its batch id;
-    a second keeps the winning row per eight-column key in the state store
-    (``KeyedWinners``).  The stored table is the newest change per key, so nothing is
+    a second reads the valid ones and keeps the winning row per eight-column key in the
+    state store (``KeyedWinners``).  The stored table is the newest change per key, so nothing is
     rewritten per batch.
     """
 
@@ -210,10 +208,6 @@ class OperationStream:
         self.parents = parents
         self.keys = KeyedWinners(store, self.CHANGES, list(rules.OPERATION_KEY_TYPED), ["entered_at", "success"])
 
-    def valid_of(self, rows: DataFrame) -> DataFrame:
-        valid, _ = rules.operation_checks(rows, self.parents, has_success=True)
-        return valid
-
     def land(self, batch: DataFrame, batch_id: int) -> None:
         valid, bad = rules.operation_checks(batch, self.parents, has_success=True, stage=True)
         self.store.write_version(bad, self.REJECTS, batch_id + 1)
@@ -251,7 +245,9 @@ def ingest_operations(
 ) -> OperationStream:
     job = OperationStream(store, parents)
     source = _reader(spark, stream_path, RAW_SCHEMAS["operation_finished"], files_per_batch)
-    _start_both(spark, source, job.land, job.keys, job.valid_of, checkpoint)
+    nothing = spark.createDataFrame([], RAW_SCHEMAS["operation_finished"])
+    valid_schema = rules.operation_checks(nothing, parents, has_success=True)[0].schema
+    _land_and_compete(spark, source, job, job.keys, valid_schema, checkpoint, files_per_batch)
     job.publish()
     return job
 
