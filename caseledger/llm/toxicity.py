@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DoubleType, IntegerType, LongType, StructField, StructType
 
 from caseledger.llm.labelled import descend, labelled_texts, sigmoid
+from caseledger.llm.near_copies import near_copy_groups
 from caseledger.llm.texts import per_text, word_bounds, words
+from caseledger.session import materialize
 
 REACH = 3  # words on either side of a lexicon word that training looks at
 STEMS = range(4, 9)  # lengths of word beginnings, in bytes; shorter words are entries only as a whole
@@ -156,20 +158,22 @@ def fit_chain(numbers: np.ndarray, tags: np.ndarray, counts: np.ndarray, size: i
     return fitted["emit"], fitted["move"]
 
 
-def toxic_lexicon(sample: DataFrame, size: int, evidence: float, share: float) -> Lexicon:
-    """At most ``size`` entries whose documents are toxic far beyond chance.
+def toxic_lexicon(sample: DataFrame, evidence: float) -> Lexicon:
+    """All entries whose documents are toxic far beyond chance, however rare each entry is.
 
-    ``evidence`` is the least log-likelihood ratio of an entry, ``share`` the least part of
-    the toxic documents that hold it, so that words of a few near copies stay out.  Of
-    entries where one begins the other only the stronger stays, of equals the longer.
+    ``evidence`` is the least log-likelihood ratio of an entry.  Near copies count once, so
+    that the words of a much copied document prove nothing.  Of entries where one begins the
+    other only the stronger stays, of equals the longer.
     """
+    groups = near_copy_groups(sample, id_col="doc").select("doc", "component_id")
+    first = materialize(sample.join(groups.where("doc = component_id").select("doc"), "doc", "left_semi"), "distinct-labelled")
     entries = [StructField("entries", ArrayType(BinaryType())), StructField("toxic", LongType())]
-    toxic_rows = {r.label: r["n"] for r in sample.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
+    toxic_rows = {r.label: r["n"] for r in first.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
     toxic, clean = toxic_rows.get(1, 0), toxic_rows.get(0, 0)
     if not toxic or not clean:
         return Lexicon([])
     held = [
-        per_text(sample.where(F.col("label") == y), entries, lambda y=y: lambda texts: [(list(beginnings(t)), y) for t in texts], "doc")
+        per_text(first.where(F.col("label") == y), entries, lambda y=y: lambda texts: [(list(beginnings(t)), y) for t in texts], "doc")
         for y in (0, 1)
     ]
     a, b = F.col("a"), F.col("n") - F.col("a")
@@ -180,15 +184,17 @@ def toxic_lexicon(sample: DataFrame, size: int, evidence: float, share: float) -
         .select(F.explode("entries").alias("entry"), "toxic")
         .groupBy("entry")
         .agg(F.sum("toxic").alias("a"), F.count(F.lit(1)).alias("n"))
-        .where((a >= share * toxic) & (a / toxic > b / clean) & (ratio >= evidence))
+        .where((a / toxic > b / clean) & (ratio >= evidence))
         .orderBy(ratio.desc(), F.octet_length("entry").desc(), "entry")
-        .limit(20 * size)
     )
-    chosen: list[bytes] = []
+    chosen: dict[bytes, None] = {}
+    begun: set[bytes] = set()  # every beginning of a chosen entry
     for entry in (bytes(r.entry) for r in ranked.collect()):
-        if len(chosen) < size and not any(entry.startswith(c) or c.startswith(entry) for c in chosen):
-            chosen.append(entry)
-    return Lexicon(chosen)
+        heads = [entry[:n] for n in range(1, len(entry) + 1)]
+        if entry not in begun and not any(h in chosen for h in heads):
+            chosen[entry] = None
+            begun.update(heads)
+    return Lexicon(list(chosen))
 
 
 def stretches(text: str, toxic: int, lexicon: Lexicon) -> list[tuple[list[int], list[int]]]:
@@ -204,9 +210,7 @@ def fit_toxicity(
     labels: DataFrame,
     label: str = "toxic",
     most: int = 5000,
-    lexicon_size: int = 200,
-    evidence: float = 25.0,
-    share: float = 0.04,
+    evidence: float = 30.0,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> ToxicityModel:
@@ -214,10 +218,9 @@ def fit_toxicity(
 
     Without toxic examples the lexicon is empty and every text gets the same low score.
     """
-    sample = labelled_texts(docs, labels, label, most, id_col, text_col).persist()
-    lexicon = toxic_lexicon(sample, lexicon_size, evidence, share)
+    sample = materialize(labelled_texts(docs, labels, label, most, id_col, text_col), "labelled")
+    lexicon = toxic_lexicon(sample, evidence)
     if not lexicon:
-        sample.unpersist()
         return ToxicityModel(lexicon, np.array([-3.0]), np.zeros((2, 2)))
     part = StructType([StructField("numbers", ArrayType(IntegerType())), StructField("tags", ArrayType(IntegerType()))])
 
@@ -232,7 +235,6 @@ def fit_toxicity(
     fields = [StructField("total", DoubleType()), StructField("surest", DoubleType())]
     measured = per_text(sample, fields, lambda: lambda texts: [summary(model.tag(t)[2]) for t in texts], "doc", "text")
     rows = measured.join(sample.select("doc", "label"), "doc").collect()
-    sample.unpersist()
     x = np.array([(1.0, r.total, r.surest) for r in rows])
     y = np.array([float(r.label) for r in rows])
     slope = lambda w: {"document": x.T @ (sigmoid(x @ w["document"]) - y) / len(y) + 1e-4 * w["document"] * (0, 1, 1)}

@@ -78,3 +78,15 @@ def test_one_poor_passage_is_noticed(spark):
     model = fit_quality(docs, labels.limit(0))
     assert [r.score for r in quality_scores(odd, model).collect()] == [0.5] * 3
     assert quality_scores(odd.limit(0), model).count() == 0
+
+
+def test_many_rare_insults_are_all_learned(spark):
+    # Made-up texts and insults: each insult stands in 25 of 1000 toxic texts.
+    rng = np.random.default_rng(5)
+    plain = [f"w{i}" for i in range(300)]
+    texts = [" ".join(rng.choice(plain, 12)) + (f" {'abcdefgh'[i % 8]}{'klmno'[i % 5]}zzu" if i < 1000 else "") for i in range(2000)]
+    docs = spark.createDataFrame([(i, t, "x", 1) for i, t in enumerate(texts)], ROWS)
+    labels = spark.createDataFrame([(i, None, int(i < 1000)) for i in range(2000)], LABELS)
+    scores = toxicity_scores(docs, fit_toxicity(docs, labels)).collect()
+    assert sum(r.score >= 0.5 for r in scores if r.doc_id < 1000) >= 900
+    assert sum(r.score >= 0.5 for r in scores if r.doc_id >= 1000) <= 10
