@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caseledger.operators.clustering import clustered_layout, with_file_numbers
 from caseledger.plans.intake import operation_checks
 from caseledger.plans.loads import LOADED, Loads, load_counts
 from caseledger.plans.registry import (
@@ -191,6 +192,16 @@ def operation_version_history(spark: SparkSession, source_dir: str) -> DataFrame
     return reg.store.read("operation_history")
 
 
+def operations_clustered_layout(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store current finished operations so that lookups by end date, incident and agent all skip most files."""
+    reg = Registry(spark, source_dir)
+    columns = reg.table("operation_finished").columns
+    current = operation_version_history(spark, source_dir).where("valid_to IS NULL").select(*columns)
+    table = "layouts/operations_clustered"
+    clustered_layout(current, [["end_date"], ["incident_name"], ["agent_code", "agent_nr"]], reg.store.new_version_path(table))
+    return with_file_numbers(reg.store.read(table))
+
+
 def operation_teams_and_equipment(spark: SparkSession, source_dir: str) -> DataFrame:
     """Split operation rows into agents and equipment in operations; each operation with both."""
     reg = Registry(spark, source_dir)
