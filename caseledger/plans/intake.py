@@ -327,9 +327,9 @@ def _report_rules(raw: DataFrame, parents: dict[str, DataFrame]) -> tuple[DataFr
 
 
 def report_order(valid: DataFrame) -> list[Column]:
-    """Earliest entry wins, then the smaller line count (NULL last)."""
+    """Earliest entry wins, then the smaller line count and other values (NULL last); how the date is written counts last."""
     first = [_c("entered_at").asc_nulls_last(), _c("n_lines").asc_nulls_last()]
-    return _then_all(valid, first, skip=("entered_at", "n_lines"))
+    return [*_then_all(valid, first, skip=("entered_at", "n_lines", "report_date")), _c("report_date").asc_nulls_last()]
 
 
 def typed_reports(df: DataFrame) -> DataFrame:
@@ -509,9 +509,9 @@ rp_valid AS (
   SELECT * FROM rp_valid
   QUALIFY row_number() OVER (
     PARTITION BY date_d, title
-    ORDER BY entered_at, n_lines NULLS LAST, report_date NULLS LAST, comment NULLS LAST, agent_code NULLS LAST,
+    ORDER BY entered_at, n_lines NULLS LAST, comment NULLS LAST, agent_code NULLS LAST,
              agent_nr NULLS LAST, leader_code NULLS LAST, leader_nr NULLS LAST, incident_name NULLS LAST,
-             report_type NULLS LAST, body NULLS LAST) = 1
+             report_type NULLS LAST, body NULLS LAST, report_date NULLS LAST) = 1
 )
 """
 
