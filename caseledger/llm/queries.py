@@ -67,7 +67,11 @@ def license_labels(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def personal_data_spans(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Personal data of each document: counts by kind as written, and all spans."""
+    """Personal data and secrets of each document: counts by kind as written, and all spans.
+
+    The digest covers personal data as written, so it stays the same where more kinds of
+    secrets or disguises become known.
+    """
     found = personal_spans(table(spark, source_dir, "documents"))
     plain = F.filter("found", lambda s: ~s["disguised"])
     text = lambda spans: F.array_join(
@@ -77,7 +81,7 @@ def personal_data_spans(spark: SparkSession, source_dir: str) -> DataFrame:
     return found.select(
         "doc_id",
         *[count(kind).alias(f"n_{kind}") for kind in KINDS],
-        F.sha2(text(plain), 256).alias("base_sha256"),
+        F.sha2(text(F.filter(plain, lambda s: s["kind"] != "secret")), 256).alias("base_sha256"),
         text(F.col("found")).alias("spans"),
     )
 

@@ -122,6 +122,7 @@ def test_personal_data_matches_plain_patterns(spark, folder, texts):
         ]
         assert row.base_sha256 == sha(",".join(spans)) and set(spans) <= set(row.spans.split(",")) | {""}
         assert row.n_email == sum(s.startswith("email") for s in spans)
+        assert row.n_secret == row.spans.count("secret:")
 
 
 def test_disguised_personal_data_maps_back_to_source():
@@ -136,6 +137,11 @@ def test_disguised_personal_data_maps_back_to_source():
         "call +one (555) eight six seven-5309 now": ("phone", "+one (555) eight six seven-5309"),
         "card four one one one 1111 one one 11 1111": ("card", "four one one one 1111 one one 11 1111"),
         "host 10 dot 20 dot 30 dot 40 is down": ("ip", "10 dot 20 dot 30 dot 40"),
+        "to ja\u200bne@exam\u00adple.com now": ("email", "ja\u200bne@exam\u00adple.com"),
+        "to 𝐣𝐚𝐧𝐞@𝚎𝚡𝚊𝚖𝚙𝚕𝚎.com now": ("email", "𝐣𝐚𝐧𝐞@𝚎𝚡𝚊𝚖𝚙𝚕𝚎.com"),
+        "to jane&#64;example&period;com now": ("email", "jane&#64;example&period;com"),
+        "call +٤٤ ٢٠ ٧٩٤٦ ٠٠٠٠ now": ("phone", "+٤٤ ٢٠ ٧٩٤٦ ٠٠٠٠"),
+        "call plus one five five five, zero one two three four": ("phone", "plus one five five five, zero one two three four"),
     }
     for text, (kind, part) in cases.items():
         hidden = [s for s in find(text) if s["disguised"]]
@@ -144,6 +150,25 @@ def test_disguised_personal_data_maps_back_to_source():
         assert find(clean) == []
     assert find("a" * 200_000 + "1" * 200_000) == []
     assert find("one " + "- " * 200_000 + "of two") == []
+    # Characters that don't show change nothing in what is found as written.
+    assert [s["disguised"] for s in find("\u200bjane@example.com\u200b, a\u00adb")] == [False]
+
+
+def test_secrets_are_found_where_a_text_assigns_them():
+    # All values below are made up for this test.
+    key = "-----BEGIN RSA PRIVATE KEY-----\nMIIBmadeup+made/up==\n-----END RSA PRIVATE KEY-----"
+    cases = {
+        'TOKEN = "2abc3ff29d0e11aa"': "2abc3ff29d0e11aa",
+        "{'api_key': 'made-up-value'}": "made-up-value",
+        "export SECRET_KEY_BASE=0a1b2c3d4e5f": "0a1b2c3d4e5f",
+        "Password: hunter2hunter2 for all": "hunter2hunter2",
+        f"keep {key} safe": key,
+    }
+    for text, value in cases.items():
+        assert [(s["kind"], text[s["start"] : s["end"]]) for s in find(text)] == [("secret", value)], text
+    clean = ["token = next(tokens)", "token = items[12345]", "The password: never write it down", "secret: 12345678", 'the token "abcdefgh1"', "token = read_line2(source)"]
+    for text in [*clean, "token = " + "a" * 200_000, "token" * 40_000, "token=" * 40_000]:
+        assert find(text) == [], text[:40]
 
 
 ODD = "doc_id long, text string, n_words string, n_lines int, spans int"
