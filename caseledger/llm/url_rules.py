@@ -93,7 +93,7 @@ def judge_urls(
     )
     under = (F.col("host") == F.col("rule_host")) | F.endswith("host", F.concat(F.lit("."), F.col("rule_host")))
     fits = F.when(F.col("regex").isNull(), under & F.startswith("path", F.col("rule_path"))).otherwise(
-        F.expr("concat(host, path) rlike regex")
+        F.expr(f"translate(concat(host, path), '{UPPER}', '{LOWER}') rlike regex")
     )
     # Host rules outrank patterns, longer rules shorter ones; of equals, block wins.
     strength = F.struct(F.coalesce(F.char_length("rule"), F.lit(0)), F.col("verdict") == "block", "rule", "verdict")

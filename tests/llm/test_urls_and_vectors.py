@@ -21,6 +21,7 @@ URLS = [
     "http://a.com/fr/x",
     "http://cheap-pills.example.net/en/1",
     "http://a.net/login.php?next=http://b.org/",
+    "http://a.net/LOGIN.PHP",
     "http://ex\nample.org/en/12",
     "http://ÉX.example.org/en/2://x.com/de/",
 ]
@@ -37,7 +38,7 @@ def verdict(url):
             fits.append((len(rule), rule, word))
     if fits:
         return host, path, max(fits)[1], max(fits)[2]
-    return host, path, None, "block" if any(re.search(r, host + path) for _, r, _ in PATTERN_RULES) else "allow"
+    return host, path, None, "block" if any(re.search(r, host + low(path)) for _, r, _ in PATTERN_RULES) else "allow"
 
 
 @pytest.mark.parametrize("name", ["sf0.01", "odd"])
