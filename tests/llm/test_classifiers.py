@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from caseledger.llm import queries
-from caseledger.llm.quality import PASSAGE, fit_quality, passages, quality_scores
+from caseledger.llm.quality import PASSAGE, fit_quality, passages, quality_scores, word_buckets
 from caseledger.llm.toxicity import Lexicon, ToxicityModel, fit_toxicity, toxicity_scores
 
 ROWS = "doc_id long, text string, score string, label int"
@@ -80,6 +80,37 @@ def test_one_poor_passage_is_noticed(spark):
     assert quality_scores(odd.limit(0), model).count() == 0
 
 
+def test_wording_alone_tells_classes_apart_and_scores_equal_a_plain_loop(spark):
+    # Made-up texts: both classes look alike, but half their words are from lists of their own.
+    rng = np.random.default_rng(8)
+    lists = [[f"{a}{b}{c}{d}" for b in "aeiou" for c in "klmnr" for d in "ao"] for a in "bdg"]
+    texts = [" ".join(w for _ in range(60) for w in (rng.choice(lists[i % 2]), rng.choice(lists[2]))) for i in range(400)]
+    docs = spark.createDataFrame([(i, t, "x", 1) for i, t in enumerate([*texts, "", None])], ROWS)
+    labels = spark.createDataFrame([(i, i % 2, None) for i in range(300)], LABELS)
+    model = fit_quality(docs, labels)
+    scores = {r.doc_id: r.score for r in quality_scores(docs, model).collect()}
+    assert area(np.array([scores[i] for i in range(300, 400)]), np.arange(300, 400) % 2) >= 0.9
+    w = model.weights
+    for i in (300, 301, 400, 401):
+        text, hidden, pull = docs.where(f"doc_id = {i}").first().text, [], []
+        buckets = word_buckets(text)
+        for k, measures in enumerate(passages(text)):
+            part = buckets[k * PASSAGE : (k + 1) * PASSAGE]
+            words = sum(w["words"][b] for b in part) / max(1, len(part)) ** 0.5
+            hidden.append(np.tanh((measures - model.mean) / model.spread @ w["encode"] + words + w["shift"]))
+            gate = 1 / (1 + np.exp(-hidden[-1] @ w["gate"]))
+            pull.append(np.exp((np.tanh(hidden[-1] @ w["signal"]) * gate) @ w["attend"]))
+        pooled = sum(p * h for p, h in zip(pull, hidden, strict=True)) / sum(pull)
+        assert scores[i] == pytest.approx(1 / (1 + np.exp(-pooled @ w["score"] - w["bias"][0])), abs=1e-5)
+
+
+def test_documents_beyond_the_sample_s_passages_are_left_out(spark):
+    docs = spark.createDataFrame([(1, "a " * (9 * PASSAGE), "x", 1), (2, "b", "x", 1), (3, "c", "x", 1)], ROWS)
+    labels = spark.createDataFrame([(1, 1, None), (2, 0, None), (3, 0, None)], LABELS)
+    scores = quality_scores(docs, fit_quality(docs, labels, most_passages=8)).collect()
+    assert all(r.score < 0.5 for r in scores)
+
+
 def test_many_rare_insults_are_all_learned(spark):
     # Made-up texts and insults: each insult stands in 25 of 1000 toxic texts.
     rng = np.random.default_rng(5)
