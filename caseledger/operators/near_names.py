@@ -37,10 +37,12 @@ def names_within(left: DataFrame, right: DataFrame, errors: int = 2) -> DataFram
     longest = right.agg(F.max(F.char_length(fold_case_rtrim("name")))).first()[0] or 0
 
     def indexed(names: DataFrame, side: str) -> DataFrame:
-        folded = names.where(F.col("name").isNotNull()).select(F.col("name").alias(f"{side}_name"), fold_case_rtrim("name").alias(side))
-        possible = folded.where(F.char_length(side) <= longest + errors)
-        return possible.withColumn("key", F.explode(F.transform(letters_deleted(F.col(side), errors), lambda t: F.xxhash64(t))))
-
-    distance = F.levenshtein("left", "right", errors)
-    met = indexed(left, "left").join(indexed(right, "right"), "key").withColumn("distance", distance)
+        folded = fold_case_rtrim("name")
+        possible = names.where(F.char_length(folded) <= longest + errors)
+        keys = F.transform(letters_deleted(folded, errors), lambda t: F.xxhash64(t))
+        return possible.select(F.col("name").alias(f"{side}_name"), F.explode(keys).alias("key"))
+
+    distance = F.levenshtein(fold_case_rtrim("left_name"), fold_case_rtrim("right_name"), errors)
+    # An index is hundreds of times larger than its names, by whose size the planner would broadcast it.
+    met = indexed(left, "left").hint("merge").join(indexed(right, "right"), "key").withColumn("distance", distance)
     return met.where("distance >= 0").select("left_name", "right_name", "distance").distinct()

@@ -1,5 +1,6 @@
 """Physical plans read only the columns a query needs and push filters to the scan."""
 
+from caseledger.operators.near_names import names_within
 from caseledger.plans import activity, stats, views
 
 
@@ -26,3 +27,10 @@ def test_timeline_window_is_bounded_by_days(spark, sf001):
     # The overlap count runs its window over one row per agent and day, not per operation.
     plan = _plan(activity.agent_double_booking(spark, sf001))
     assert "Window" in plan
+
+
+def test_index_of_near_names_is_never_broadcast(spark):
+    # The planner sees two small tables, but each name has hundreds of index entries.
+    names = spark.createDataFrame([("Norrhedkrisen A7F",), ("Norrhedkrisen A7",)], "name string")
+    plan = _plan(names_within(names, names))
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
