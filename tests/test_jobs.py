@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from caseledger.plans import intake, jobs
 from caseledger.plans.registry import Registry
+from caseledger.sources.storage import TableStore
 from caseledger.streaming import ingest
 from oracle import assert_same, duck_rows, normalized
 
@@ -285,3 +286,11 @@ def test_corrections_merge_in_any_batch_order(spark, sf001, tmp_path):
         paths = reg.store.part_paths(CURRENT)
         results.append(_stored(spark.read.parquet(*paths)))
     assert results[0] == results[1]
+
+
+def test_stream_state_is_kept_on_disk_and_the_session_left_as_it_was(spark, sf0001, tmp_path):
+    name = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(name)
+    ingest.ingest_incidents(spark, ingest.feed_path(sf0001, "incident"), TableStore(spark, str(tmp_path / "store")), str(tmp_path / "at"))
+    assert "RocksDB" in (tmp_path / "at" / "landed" / "offsets" / "0").read_text()
+    assert spark.conf.get(name) == before
