@@ -345,7 +345,9 @@ def version_history(valid: DataFrame) -> DataFrame:
         F.col("success").cast("tinyint").alias("success"), F.col("end_d").alias("end_date"), "leader_code",
         F.col("leader_nr").cast("tinyint").alias("leader_nr"),
     )
-    entered = valid.groupBy(*key, "entered_at").agg(F.max(values).alias("v"))
+    # Rows meet by key at once, so that neither the grouping nor the windows move them again.
+    together = valid.select(*key, "entered_at", values.alias("v")).repartition(*key)
+    entered = together.groupBy(*key, "entered_at").agg(F.max("v").alias("v"))
     w = Window.partitionBy(*key).orderBy("entered_at")
     opening = entered.withColumn("before", F.lag("v").over(w)).where(~F.col("v").eqNullSafe(F.col("before")))
     return opening.select(
