@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseledger.operators.clustering import clustered_layout, with_file_numbers
-from caseledger.plans.intake import operation_checks
+from caseledger.plans.intake import OPERATION_KEY_TYPED, operation_checks
 from caseledger.plans.loads import LOADED, Loads, load_counts
 from caseledger.plans.registry import (
     BUILD_ORDER,
@@ -148,6 +148,7 @@ def leader_stats_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 VERSIONS, CURRENT = "operation_versions", "operation_finished_current"
+VERSION_KEY = list(OPERATION_KEY_TYPED)
 
 
 def upsert_corrections(reg: Registry, batch: DataFrame, parents: dict[str, DataFrame]) -> None:
@@ -163,10 +164,11 @@ def upsert_corrections(reg: Registry, batch: DataFrame, parents: dict[str, DataF
     rows = valid.select(*raw_cols, "start_d", "end_d").withColumn("start_month", F.trunc("start_d", "month"))
     months = _touched_months(rows)
     stored = reg.store.read_parts(VERSIONS, rows.schema, months)
-    reg.store.write_parts(stored.unionByName(rows).distinct(), VERSIONS, "start_month")
-    touched = reg.store.read_parts(VERSIONS, rows.schema, months)
-    current = latest_versions(touched, raw_cols).withColumn("start_month", F.trunc("start_date", "month"))
-    reg.store.write_parts(current, CURRENT, "start_month")
+    # Rows are laid out for their table first and grouped where they lie, so each step moves them once.
+    versions = reg.store.by_part(stored.unionByName(rows), "start_month")
+    reg.store.write_parts(versions.distinct(), VERSIONS, "start_month")
+    touched = reg.store.by_part(reg.store.read_parts(VERSIONS, rows.schema, months), "start_month", VERSION_KEY)
+    reg.store.write_parts(latest_versions(touched, "start_month", reg.store.SPREAD), CURRENT, "start_month")
     reg.store.write(rejected, "quarantine_operation_corrections")
 
 
@@ -176,9 +178,8 @@ def operation_correction_upsert(spark: SparkSession, source_dir: str) -> DataFra
     parents = {p: reg.table(p) for p in ("incident", "leader", "field_agent", "equipment")}
     raw = reg.feeds.operation_finished
     upsert_corrections(reg, raw, parents)
-    raw_cols = [f.name for f in RAW_SCHEMAS["operation_finished"].fields]
-    probe = operation_checks(raw.limit(0), parents, has_success=True)[0].select(*raw_cols, "start_d", "end_d")
-    schema = latest_versions(probe, raw_cols).withColumn("start_month", F.trunc("start_date", "month")).schema
+    probe = operation_checks(raw.limit(0), parents, has_success=True)[0]
+    schema = latest_versions(probe).withColumn("start_month", F.trunc("start_date", "month")).schema
     return reg.store.read_parts(CURRENT, schema).drop("start_month")
 
 

@@ -138,20 +138,28 @@ class TableStore:
         return reader.parquet(*paths)
 
     # -- partition-versioned tables (merges that touch some partitions)
-    PART = "_part"
+    PART, SPREAD = "_part", "_spread"
+
+    def by_part(self, df: DataFrame, part_col: str, key: list[str] | None = None) -> DataFrame:
+        """Lay rows out as ``write_parts`` does, rows that agree in ``key`` (all columns by default) together.
+
+        Groupings by ``part_col``, ``SPREAD`` and the key then move no row again.
+        """
+        # Range-partitioning on (partition value, row hash) gives each task a contiguous
+        # run of partitions, so files stay few, while a partition holding a large share of
+        # the rows is still split over several tasks by the hash.
+        spread = F.xxhash64(*[F.col(c) for c in key or df.columns])
+        return df.withColumn(self.SPREAD, spread).repartitionByRange(F.col(part_col), F.col(self.SPREAD))
 
     def write_parts(self, df: DataFrame, name: str, part_col: str, number: int | None = None) -> str:
         """Write the partitions present in ``df`` (by ``part_col``) as the next version, or as ``number``.
 
         Partitions absent from ``df`` keep the version they had, so a merge rewrites only
         what it touches.  ``part_col`` stays in the files; the folder name repeats it.
+        Rows that ``by_part`` has laid out are written as they lie.
         """
         target = self._new_version_path(name, number)
-        # Range-partitioning on (partition value, row hash) gives each task a contiguous
-        # run of partitions, so files stay few, while a partition holding a large share of
-        # the rows is still split over several tasks by the hash.
-        spread = F.xxhash64(*[F.col(c) for c in df.columns])
-        laid_out = df.repartitionByRange(F.col(part_col), spread)
+        laid_out = (df if self.SPREAD in df.columns else self.by_part(df, part_col)).drop(self.SPREAD)
         laid_out.withColumn(self.PART, F.col(part_col).cast("string")).write.mode("errorifexists").partitionBy(
             self.PART
         ).parquet(target)
