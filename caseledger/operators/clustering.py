@@ -28,13 +28,25 @@ def slice_of(df: DataFrame, key: Sequence[str]) -> Column:
     count = max(1, values.count())
     part = lambda at: F.floor(at * 2**SLICE_BITS / count)
     firsts = values.where((F.col("at") > 1) & (part(F.col("at") - 1) > part(F.col("at") - 2))).select(*key, part(F.col("at") - 1).cast("int").alias("slice")).orderBy("slice").collect()
-    if not firsts:
-        return F.lit(0)
-    numbers = F.array(F.lit(0), *[F.lit(r.slice) for r in firsts])
-    bounds = F.array(*[F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(r[:-1], fields, strict=True)]) for r in firsts])
-    whole = F.struct(*key)
     null = F.greatest(*[F.col(c).isNull() for c in key], F.lit(False))
-    return F.when(null, 0).otherwise(F.element_at(numbers, F.size(F.filter(bounds, lambda b: b <= whole)) + 1))
+    numbers = [0, *[r.slice for r in firsts]]
+    bounds = [[F.lit(v).cast(f.dataType) for v, f in zip(r[:-1], fields, strict=True)] for r in firsts]
+
+    def halved(low: int, high: int) -> Column:
+        """The slice of a key known to reach between ``low`` and ``high`` bounds: few comparisons a row."""
+        if low == high:
+            return F.lit(numbers[low])
+        middle = (low + high) // 2
+        return F.when(_below(key, bounds[middle]), halved(low, middle)).otherwise(halved(middle + 1, high))
+
+    return F.when(null, 0).otherwise(halved(0, len(firsts)))
+
+
+def _below(key: Sequence[str], bound: Sequence[Column]) -> Column:
+    """Whether the key comes before the bound; earlier parts count first."""
+    first, *others = key
+    less = F.col(first) < bound[0]
+    return less | ((F.col(first) == bound[0]) & _below(others, bound[1:])) if others else less
 
 
 def interleaved(widths: dict[str, int]) -> Column:

@@ -193,11 +193,16 @@ def operation_version_history(spark: SparkSession, source_dir: str) -> DataFrame
     return reg.store.read("operation_history")
 
 
+def current_operations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Finished operations in their current version, with the columns that their intake gives."""
+    columns = [f.name for f in RAW_SCHEMAS["operation_finished"].fields if f.name != "entered_at"]
+    return operation_version_history(spark, source_dir).where("valid_to IS NULL").select(*columns)
+
+
 def operations_clustered_layout(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store current finished operations so that lookups by end date, incident and agent all skip most files."""
     reg = Registry(spark, source_dir)
-    columns = reg.table("operation_finished").columns
-    current = operation_version_history(spark, source_dir).where("valid_to IS NULL").select(*columns)
+    current = current_operations(spark, source_dir)
     table = "layouts/operations_clustered"
     clustered_layout(current, [["end_date"], ["incident_name"], ["agent_code", "agent_nr"]], reg.store.new_version_path(table))
     return with_file_numbers(reg.store.read(table))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegerType, LongType, StringType
 
-from caseledger.plans.jobs import operation_version_history
+from caseledger.plans.jobs import current_operations
 from caseledger.plans.registry import BUILD_ORDER, Registry
 from caseledger.session import materialize
 from caseledger.sources.tables import FEED_TABLES, RAW_SCHEMAS, Tables
@@ -204,8 +204,6 @@ def column_dependencies(spark: SparkSession, source_dir: str) -> DataFrame:
     reg = Registry(spark, source_dir)
     found = []
     for name in BUILD_ORDER:
-        rows = reg.table(name)
-        if name == "operation_finished":
-            rows = operation_version_history(spark, source_dir).where("valid_to IS NULL").select(*rows.columns)
+        rows = current_operations(spark, source_dir) if name == "operation_finished" else reg.table(name)
         found += [(name, *d) for d in dependencies(rows)]
     return spark.createDataFrame(found, DEPENDENCY)

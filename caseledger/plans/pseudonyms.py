@@ -14,7 +14,7 @@ import secrets
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseledger.plans.jobs import operation_version_history
+from caseledger.plans.jobs import current_operations
 from caseledger.plans.registry import Registry
 
 SECRET_CONF = "caseledger.pseudonym.secret"
@@ -58,7 +58,7 @@ def pseudonymised_registry(spark: SparkSession, source_dir: str, secret: str | N
     reg = Registry(spark, source_dir)
     secret = secret or secret_of(reg)
     ongoing, reports = reg.table("operation_ongoing"), reg.table("report").drop(*FREE_TEXT)
-    finished = operation_version_history(spark, source_dir).where("valid_to IS NULL").select(*reg.table("operation_finished").columns)
+    finished = current_operations(spark, source_dir)
     for name, rows in (("operation_finished", finished), ("operation_ongoing", ongoing), ("report", reports)):
         reg.store.write(pseudonymised(rows, secret), f"published/{name}")
     return reg.store.read("published/operation_finished")

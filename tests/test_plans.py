@@ -1,7 +1,13 @@
 """Physical plans read only the columns a query needs and push filters to the scan."""
 
+from caseledger.operators.clustering import slice_of
 from caseledger.operators.near_names import names_within
 from caseledger.plans import activity, stats, views
+from caseledger.plans.intake import repaired_operations
+from caseledger.plans.jobs import current_operations
+from caseledger.plans.registry import Registry, version_history
+from caseledger.sources.storage import TableStore
+from caseledger.sources.tables import Tables
 
 
 def _plan(df) -> str:
@@ -34,3 +40,35 @@ def test_index_of_near_names_is_never_broadcast(spark):
     names = spark.createDataFrame([("Norrhedkrisen A7F",), ("Norrhedkrisen A7",)], "name string")
     plan = _plan(names_within(names, names))
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_versions_of_operations_are_shuffled_once(spark, sf0001):
+    raw = Tables(spark, sf0001).operation_finished
+    plan = _plan(version_history(repaired_operations(raw)))
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_merged_rows_are_grouped_where_their_table_lays_them(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    rows = spark.createDataFrame([("a", 1), ("a", 1), ("b", 2)], "part string, x int")
+    distinct = store.by_part(rows, "part").distinct()
+    assert _plan(distinct).count("Exchange ") == 1
+    store.write_parts(distinct, "merged", "part")
+    assert sorted(map(tuple, store.read_parts("merged", rows.schema).collect())) == [("a", 1), ("b", 2)]
+
+
+def test_slices_are_found_by_halving(spark):
+    rows = spark.range(1000).selectExpr("concat('k', id % 100) AS code", "CAST(id AS int) AS nr")
+    sliced = rows.withColumn("slice", slice_of(rows, ["code", "nr"]))
+    assert "lambda" not in _plan(sliced)
+    found = [r.slice for r in sliced.orderBy("code", "nr").collect()]
+    assert found == [i * 64 // 1000 for i in range(1000)]
+
+
+def test_current_operations_need_no_accepted_table(spark, sf0001, tmp_path):
+    spark.conf.set("caseledger.store.dir", str(tmp_path))
+    try:
+        assert current_operations(spark, sf0001).count() > 0
+        assert not Registry(spark, sf0001).store.exists("operation_finished")
+    finally:
+        spark.conf.unset("caseledger.store.dir")
