@@ -7,12 +7,15 @@ determine others, and so the facts that a table repeats.
 
 from __future__ import annotations
 
+import io
+from collections.abc import Iterable, Iterator
 from functools import reduce
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, IntegerType, LongType, StringType
+from pyspark.sql.types import ByteType, DataType, DateType, IntegerType, LongType, ShortType, StringType
 
 from caseledger.plans.jobs import current_operations
 from caseledger.plans.registry import BUILD_ORDER, Registry
@@ -93,7 +96,10 @@ GROUP BY ALL HAVING count(*) * 100 >= n_values * {LEAST_PERCENT}
 # --------------------------------------------------------------------------- dependencies
 
 DEPENDENCY = "table_name string, determinant array<string>, dependent string, n_rows long, n_values long"
-BATCH = 128  # column sets that one job groups by
+BLOCK_ROWS = 50_000  # rows that a task compares at once
+HOT_ROWS = 1_000_000  # a column with a value on more rows lays out no blocks
+BATCH = 16  # column sets without such a column that one job groups by
+TRIAL_ROWS = 10_000  # of a block, compared first
 
 
 def _spread(marked: np.ndarray, bits: int, up: bool) -> np.ndarray:
@@ -107,35 +113,141 @@ def _spread(marked: np.ndarray, bits: int, up: bool) -> np.ndarray:
     return marked
 
 
-def open_determinants(bits: int, dependent: int, refuted: set[int], empty: set[int]) -> list[int]:
+def open_determinants(bits: int, dependent: int, refuted: Iterable[int], filled: np.ndarray) -> list[int]:
     """The smallest column sets that may still determine ``dependent``.
 
-    ``refuted`` holds sets on which two rows agreed while differing in the dependent, ``empty``
-    those without a row that counts.  The sets number two to the power of a table's columns.
+    ``refuted`` holds sets on which two rows agreed while differing in the dependent; ``filled``
+    marks the sets that some row has whole.  The sets number two to the power of a table's columns.
     """
-    no, void = np.zeros(1 << bits, bool), np.zeros(1 << bits, bool)
+    no = np.zeros(1 << bits, bool)
     no[[0, *refuted]] = True
-    void[list(empty)] = True
-    no, void = _spread(no, bits, up=False), _spread(void, bits, up=True)
+    no = _spread(no, bits, up=False)
     masks = np.arange(1 << bits)
-    fits = ~no & ~void & (masks >> dependent & 1 == 0)
+    fits = ~no & filled[masks | 1 << dependent] & (masks >> dependent & 1 == 0)
     for b in range(bits):
         fits &= (masks >> b & 1 == 0) | no[masks & ~(1 << b)]
     return np.flatnonzero(fits).tolist()
 
 
-def _bits(flags: list[Column]) -> Column:
-    return reduce(Column.__add__, [F.when(flag, 1 << i).otherwise(0) for i, flag in enumerate(flags)])
-
+def _open_sets(bits: int, refuters: set[int], filled: np.ndarray) -> list[list[int]]:
+    """Per dependent, its open determinants; a refuter holds the columns that agree and, above them, those that differ."""
+    low = (1 << bits) - 1
+    return [open_determinants(bits, a, {r & low for r in refuters if r >> bits + a & 1}, filled) for a in range(bits)]
 
-def _tested(rows: DataFrame, columns: list[str], sets: list[int]) -> tuple[list, list]:
-    """Test column sets on all rows: what each determines, and which columns agree where others differ.
 
-    The rows are grouped by every set at once.  Per set and other column come the rows that
-    count, the set's distinct values and whether some group differs.  Columns that are constant
-    in a group refute, for each column that differs there, all sets among them, mostly before
-    these are tested.
-    """
+def _bits(flags: list[Column]) -> Column:
+    return reduce(Column.__add__, [F.when(flag, F.lit(1 << i)).otherwise(0) for i, flag in enumerate(flags)])
+
+
+def packed(table: pa.Table) -> pa.Table:
+    """A block of rows as one binary value: per column, numbers that count up from 1 in place of values, 0 for null."""
+    codes = []
+    for c in table.column_names[1:]:
+        column = table.column(c).combine_chunks()
+        held = column.is_valid().to_numpy(zero_copy_only=False)
+        code = np.zeros(len(column), np.int64)
+        code[held] = np.unique(column.drop_null().to_numpy(zero_copy_only=False), return_inverse=True)[1] + 1
+        codes.append(code)
+    # Neighbours agree in many columns, and so refute many sets when they differ in one.
+    order = np.lexsort(codes)
+    out = io.BytesIO()
+    np.savez(out, *[code[order].astype(np.min_scalar_type(int(code.max()))) for code in codes])
+    return pa.table({"rows": pa.array([out.getvalue()], pa.binary())})
+
+
+def compared(codes: np.ndarray, columns: int) -> tuple[set[int], list[int]]:
+    """Refuters from rows of a block that agree in a column set, and per column the set's distinct values where it is filled."""
+    n = len(codes)
+    members = [i for i in range(n) if columns >> i & 1]
+    held = (codes[members] > 0).all(axis=0)
+    rows = np.flatnonzero(held)
+    if not len(rows):
+        return set(), [0] * n
+    key, size = np.zeros(len(rows), np.int64), 1
+    for i in members:
+        code = codes[i] if len(rows) == len(held) else codes[i, rows]
+        width = int(code.max()) + 1
+        if size * width >= 1 << 62:
+            key = np.unique(key, return_inverse=True)[1]
+            size = int(key.max()) + 1
+        key, size = key * width + code, size * width
+    order = np.argsort(key, kind="stable")
+    key, rows = key[order], rows[order]
+    refuters: set[int] = set()
+
+    def refute(one: np.ndarray, other: np.ndarray) -> None:
+        agree = differ = np.zeros(len(one), np.int64)
+        for i, code in enumerate(codes):
+            a, b = code[one], code[other]
+            both, equal = (a > 0) & (b > 0), a == b
+            agree, differ = agree | (both & equal).astype(np.int64) << i, differ | (both & ~equal).astype(np.int64) << i
+        refuters.update(np.unique(agree | differ << n).tolist())
+
+    same = np.flatnonzero(key[1:] == key[:-1])
+    if len(same):
+        refute(rows[same], rows[same + 1])
+    values = []
+    for code in codes:
+        filled = code[rows] > 0
+        if not len(same) or filled.all():
+            values.append(int(filled.sum()) - len(same))
+            continue
+        # Rows without this column may stand between two that differ in it.
+        k, r = key[filled], rows[filled]
+        alike = np.flatnonzero(k[1:] == k[:-1])
+        values.append(len(k) - len(alike))
+        apart = alike[code[r[alike]] != code[r[alike + 1]]]
+        if len(apart):
+            refute(r[apart], r[apart + 1])
+    return refuters, values
+
+
+def searched(codes: np.ndarray, refuters: set[int], filled: np.ndarray) -> set[int]:
+    """All refuters that it takes to find the dependencies of a block on its own."""
+    n, found = len(codes), set(refuters)
+    # Rows that agree in all columns but one or two refute the most.
+    whole = (1 << n) - 1
+    largest = {s for a in range(n) for b in range(n) if (s := whole & ~(1 << a | 1 << b))}
+    for rows in (codes[:, :TRIAL_ROWS], codes):
+        tested = set(largest)
+        for s in largest:
+            found |= compared(rows, s)[0]
+        while fresh := {s for sets in _open_sets(n, found, filled) for s in sets} - tested:
+            tested |= fresh
+            for s in fresh:
+                found |= compared(rows, s)[0]
+    return found - refuters
+
+
+def _in_blocks(blocks: DataFrame, n: int, sets: list[int] | None, refuters: set[int], filled: np.ndarray) -> tuple[dict[int, list[int]], set[int]]:
+    """Compare rows within all blocks by ``sets``, or search each block whole; distinct values per set, and refuters."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in batch.column(0):
+                stored = np.load(io.BytesIO(block.as_py()))
+                codes = np.stack([stored[name].astype(np.int32) for name in stored.files])
+                found, rows = set(), []
+                if sets is None:
+                    found = searched(codes, refuters, filled)
+                for s in sets or ():
+                    more, values = compared(codes, s)
+                    found |= more
+                    rows.append((s, None, values))
+                rows += [(None, r, [0] * n) for r in found]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.list_(pa.int64())), strict=True)] if rows
+                    else [pa.array([], t) for t in (pa.int64(), pa.int64(), pa.list_(pa.int64()))],
+                    names=["columns", "refuter", "n"],
+                )
+
+    summed = blocks.mapInArrow(run, "columns long, refuter long, n array<long>").groupBy("columns", "refuter")
+    rows = summed.agg(*[F.sum(F.col("n")[i]).alias(f"n{i}") for i in range(n)]).collect()
+    return {r[0]: list(r[2:]) for r in rows if r[0] is not None}, {r[1] for r in rows if r[1] is not None}
+
+
+def _by_grouping(rows: DataFrame, columns: list[str], sets: list[int]) -> tuple[dict[int, list[int]], set[int]]:
+    """The same for sets of columns whose values are all frequent: partial groups are small, so rows are grouped by every set."""
     n = len(columns)
     inside = [F.col("columns").bitwiseAND(1 << i) != 0 for i in range(n)]
     known = reduce(Column.__and__, [~within | F.col(c).isNotNull() for within, c in zip(inside, columns, strict=True)])
@@ -146,57 +258,83 @@ def _tested(rows: DataFrame, columns: list[str], sets: list[int]) -> tuple[list,
     )
     constant = _bits([(F.col(f"n{i}") == F.col("n")) & (F.col(f"min{i}") == F.col(f"max{i}")) for i in range(n)])
     differing = _bits([F.col(f"min{i}") != F.col(f"max{i}") for i in range(n)])
-    summary = materialize(
-        groups.groupBy("columns", constant.alias("agree"), differing.alias("differ")).agg(
-            *[f.alias(f"{name}{i}") for i in range(n) for name, f in (("rows", F.sum(f"n{i}")), ("values", F.count_if(F.col(f"n{i}") > 0)))]
-        ),
-        "column-sets",
-    )
-    pairs = [tuple(r) for r in summary.select("agree", "differ").distinct().collect()]
-    totals = summary.groupBy("columns").agg(F.bit_or("differ").alias("differ"), *[F.sum(f"{name}{i}") for i in range(n) for name in ("rows", "values")])
-    return totals.collect(), pairs
+    found = groups.groupBy("columns", constant.alias("agree"), differing.alias("differ")).agg(*[F.count_if(F.col(f"n{i}") > 0) for i in range(n)]).collect()
+    values = {s: [0] * n for s in sets}
+    for r in found:
+        values[r[0]] = [a + b for a, b in zip(values[r[0]], r[3:], strict=True)]
+    return values, {r[1] | r[2] << n for r in found}
 
 
-def as_numbers(rows: DataFrame) -> DataFrame:
-    """Every column as whole numbers that are equal exactly where its values are.
+def as_numbers(rows: DataFrame) -> tuple[DataFrame, dict[str, tuple[int, int]]]:
+    """Every column as whole numbers that are equal exactly where its values are; per column its distinct values and the rows of the most frequent.
 
-    Values are hashed, and hashed again with another seed should two of a column's collide.
+    Other values than whole numbers and dates are hashed, and hashed again with another seed
+    should two of a column's collide, which a second hash tells.
     """
     seed = 0
     while True:
-        hashed = materialize(rows.select(*[F.when(F.col(c).isNotNull(), F.xxhash64(F.lit(seed), c)).alias(c) for c in rows.columns]), "profiled")
-        count = lambda df: df.agg(*[F.count_distinct(c) for c in df.columns]).first()
-        if count(hashed) == count(rows):
-            return hashed
-        seed += 1
+        pairs = []
+        for f in rows.schema.fields:
+            c = F.col(f.name)
+            if isinstance(f.dataType, (ByteType, ShortType, IntegerType, LongType)):
+                pairs.append((c.cast("long"), F.lit(0).cast("long")))
+            elif isinstance(f.dataType, DateType):
+                pairs.append((F.unix_date(c).cast("long"), F.lit(0).cast("long")))
+            else:
+                pairs.append(tuple(F.when(c.isNotNull(), F.xxhash64(F.lit(s), c)) for s in (seed, seed + 1)))
+        entries = [F.struct(F.lit(i).alias("i"), number.alias("number"), check.alias("check")) for i, (number, check) in enumerate(pairs)]
+        values = rows.select(F.inline(F.array(*entries))).where("number IS NOT NULL").groupBy("i", "number")
+        values = values.agg(F.count(F.lit(1)).alias("n"), (F.min("check") != F.max("check")).alias("collide"))
+        found = values.groupBy("i").agg(F.count(F.lit(1)), F.max("n"), F.max("collide")).collect()
+        if not any(r[3] for r in found):
+            numbers = materialize(rows.select(*[number.alias(c) for c, (number, _) in zip(rows.columns, pairs, strict=True)]), "profiled")
+            return numbers, {rows.columns[r[0]]: (r[1], r[2]) for r in found}
+        seed += 2
 
 
 def dependencies(rows: DataFrame) -> list[tuple[list[str], str, int, int]]:
     """(determinant, dependent, n_rows, n_values) for all smallest column sets that determine another column.
 
     Rows that agree in the whole determinant agree in the dependent; rows with a null in either
-    don't count, but one row must.  Each round tests, on all rows, the smallest sets that nothing
-    has refuted yet.  Only counts and bit masks of columns reach the driver.
+    don't count, but one row must.  Rows that share a value of a column lie in one block, so that
+    blocks tell on their own about every set with this column: rows are moved once per such
+    column and not per set.  One block is searched first.  Each round then tests, on all rows,
+    the smallest sets that nothing has refuted yet.  Only counts and bit masks of columns reach
+    the driver.
     """
     columns = sorted(rows.columns)
-    rows = as_numbers(rows.select(*columns))
+    rows, frequencies = as_numbers(rows.select(*columns))
     n = len(columns)
-    refuted, empty = [set() for _ in columns], [set() for _ in columns]
-    tested: dict[int, list] = {}
-    # Rows that agree in all columns but one refute the most, so these sets come first.
-    fresh = [s for a in range(n) if (s := (1 << n) - 1 - (1 << a))]
-    while fresh:
-        batches = [_tested(rows, columns, fresh[i : i + BATCH]) for i in range(0, len(fresh), BATCH)]
-        totals, pairs = ([r for batch in batches for r in batch[i]] for i in (0, 1))
-        pairs = set(pairs)
-        tested |= {s: [(0, 0)] * n for s in fresh} | {r[0]: list(zip(r[2::2], r[3::2], strict=True)) for r in totals}
-        for a in range(n):
-            refuted[a] |= {agree for agree, differ in pairs if differ >> a & 1}
-            empty[a] |= {s for s in fresh if not tested[s][a][0]}
-        candidates = [open_determinants(n, a, refuted[a], empty[a]) for a in range(n)]
-        fresh = sorted({s for found in candidates for s in found} - tested.keys())
+    patterns = {r[0]: r[1] for r in rows.groupBy(_bits([F.col(c).isNotNull() for c in columns])).count().collect()}
+    filled = np.zeros(1 << n, bool)
+    filled[list(patterns)] = True
+    filled = _spread(filled, n, up=False)
+    n_rows = sum(patterns.values())
+    # Columns that lay out blocks, most distinct values first; few rows are one block for all sets.
+    layouts = [columns.index(c) for c, (_, most) in sorted(frequencies.items(), key=lambda f: -f[1][0]) if most <= HOT_ROWS]
+    small, blocks = n_rows <= BLOCK_ROWS, {}
+    refuters: set[int] = set()
+    tested: dict[int, list[int]] = {}
+    while fresh := {s for sets in _open_sets(n, refuters, filled) for s in sets} - tested.keys():
+        place = {s: -1 if small else next((c for c in layouts if s >> c & 1), None) for s in fresh}
+        # Sets of one layout at a time, since what it refutes spares others.
+        layout = next((c for c in (-1, *layouts) if c in place.values()), None)
+        chosen = sorted(s for s in fresh if place[s] == layout)
+        if layout is None:
+            values, found = _by_grouping(rows, columns, chosen[:BATCH])
+        elif layout not in blocks:
+            number = F.lit(0) if small else F.pmod(F.xxhash64(columns[layout]), F.lit(-(-n_rows // BLOCK_ROWS)))
+            part = rows if small else rows.where(F.col(columns[layout]).isNotNull())
+            cut = part.select(number.alias("block"), *columns).groupBy("block").applyInArrow(packed, "rows binary")
+            blocks[layout] = materialize(cut, "column-blocks")
+            values, found = _in_blocks(blocks[layout].limit(1), n, None, refuters, filled)
+        else:
+            values, found = _in_blocks(blocks[layout], n, chosen, refuters, filled)
+        tested |= values
+        refuters |= found
     named = lambda s: [c for i, c in enumerate(columns) if s >> i & 1]
-    return [(named(s), columns[a], *tested[s][a]) for a in range(n) for s in candidates[a]]
+    count = lambda s: sum(k for held, k in patterns.items() if held & s == s)
+    return [(named(s), columns[a], count(s | 1 << a), tested[s][a]) for a, sets in enumerate(_open_sets(n, refuters, filled)) for s in sets]
 
 
 def column_dependencies(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 
 from caseledger.plans import profiling
 from caseledger.plans.registry import Registry
+from caseledger.session import materialize
 from oracle import assert_same
 
 
@@ -50,6 +51,29 @@ def test_dependencies_equal_a_full_search(spark, seed):
     assert found_in(df.limit(0)) == {}
 
 
+@pytest.mark.parametrize("hot_rows", [10, 15, 1000])
+def test_dependencies_across_blocks_equal_a_full_search(spark, monkeypatch, hot_rows):
+    # Few rows a block, and columns with frequent values that lay out none.
+    monkeypatch.setattr(profiling, "BLOCK_ROWS", 16)
+    monkeypatch.setattr(profiling, "HOT_ROWS", hot_rows)
+    rng = random.Random(7)
+    rows = []
+    for _ in range(120):
+        a, b = rng.randrange(40), rng.choice([None, *range(12)])
+        rows.append((a, b, None if b is None else b * b % 7, rng.randrange(3), f"{a % 9}", rng.randrange(30)))
+    expected = every_dependency(rows, "abcdef")
+    assert expected and found_in(spark.createDataFrame(rows, "a int, b int, c int, d int, e string, f int")) == expected
+
+
+def test_rows_are_moved_once_per_layout_and_not_per_column_set(spark, monkeypatch):
+    monkeypatch.setattr(profiling, "BLOCK_ROWS", 1000)
+    written = []
+    monkeypatch.setattr(profiling, "materialize", lambda df, label: written.append(label) or materialize(df, label))
+    rows = spark.range(3000).selectExpr("id AS a", *[f"CAST(xxhash64(id, {i}) % 40 AS int) AS c{i}" for i in range(7)])
+    assert len(profiling.dependencies(rows)) > 7
+    assert "profiled" in written and written.count("column-blocks") <= len(rows.columns)
+
+
 @pytest.mark.parametrize("name", ["leader", "equipment", "incident"])
 def test_dependencies_of_stored_tables(spark, odd_dir, name):
     table = Registry(spark, odd_dir).table(name)
