@@ -20,7 +20,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from caseledger.session import materialize
+from caseledger.session import enough_tasks, materialize
+
+MANY_PARENTS = 300_000  # beyond these, rows meet only the references that no parent has
 
 
 def any_of(*conds: Column) -> Column:
@@ -73,17 +75,22 @@ def first_wins(valid: DataFrame, key: Sequence[str], order: Sequence[Column], re
 
 
 def check_and_compete(
-    df: DataFrame, rules: Sequence[tuple[str, Column]], key: Sequence[str], order: Sequence[Column], reason: str
+    df: DataFrame, rules: Sequence[tuple[str, Column]], key: Sequence[str], order: Sequence[Column], reason: str,
+    flags: Sequence[str] = (), together: Sequence[str] = (), n_rows: int = 0,
 ) -> tuple[DataFrame, DataFrame]:
     """(winners, all rejected rows): ``split_valid`` and ``first_wins`` over one staged table.
 
     Rows that break a rule take no part in the competition; they are spread by their hash,
-    since many may share a missing key.
+    since many may share a missing key.  ``flags`` are columns that only the rules need.  Rows
+    that agree in ``together``, some of the key's columns, stay side by side, which packs them
+    tighter.  ``n_rows`` makes tasks small enough to sort their rows in memory.
     """
     invalid = F.size("reasons") > 0
-    apart = F.when(invalid, F.xxhash64(*[F.col(c) for c in df.columns]))
-    w = Window.partitionBy(*key, apart).orderBy(*order)
-    ranked = materialize(df.withColumn("reasons", reasons_of(rules)).withColumn("_rank", F.row_number().over(w)), "checked")
+    checked = df.withColumn("reasons", reasons_of(rules)).drop(*flags)
+    checked = checked.withColumn("_apart", F.when(invalid, F.xxhash64(*[F.col(c) for c in checked.columns if c != "reasons"])))
+    placed = checked.repartition(*enough_tasks(df.sparkSession, n_rows), *(together or key), "_apart")
+    w = Window.partitionBy(*key, "_apart").orderBy(*order)
+    ranked = materialize(placed.withColumn("_rank", F.row_number().over(w)).drop("_apart"), "checked")
     winners = ranked.where(~invalid & (F.col("_rank") == 1)).drop("_rank", "reasons")
     rejected = ranked.where(invalid | (F.col("_rank") > 1)).drop("_rank")
     return winners, rejected.withColumn("reasons", F.when(invalid, F.col("reasons")).otherwise(F.array(F.lit(reason))))
@@ -109,8 +116,17 @@ def flag_missing(
 ) -> DataFrame:
     """Add boolean ``flag``: True when all ``child_cols`` are non-NULL and no parent has them.
 
-    ``parent_keys`` must already be distinct on ``parent_cols`` (accepted keys are).
+    ``parent_keys`` must already be distinct on ``parent_cols`` (accepted keys are).  Parents too
+    many to send to every task would have all rows moved and sorted by their reference; then
+    only distinct references meet them, and rows those few that are missing.
     """
+    if parent_keys.count() > MANY_PARENTS:
+        references = rows.select(*child_cols).dropna().distinct()
+        same = [references[c] == parent_keys[p] for c, p in zip(child_cols, parent_cols, strict=True)]
+        missing = materialize(references.join(parent_keys, same, "left_anti"), "missing-parents")
+        missing = missing.select(*[F.col(c).alias(f"_p{i}") for i, c in enumerate(child_cols)], F.lit(True).alias("_missing"))
+        found = rows.join(missing, [rows[c] == missing[f"_p{i}"] for i, c in enumerate(child_cols)], "left")
+        return found.withColumn(flag, F.col("_missing").isNotNull()).drop("_missing", *[f"_p{i}" for i in range(len(child_cols))])
     renamed = parent_keys.select(
         *[F.col(p).alias(f"_p{i}") for i, p in enumerate(parent_cols)], F.lit(True).alias("_found")
     )

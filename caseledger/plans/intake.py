@@ -36,7 +36,7 @@ from caseledger.plans.quality import (
     ORDINAL,
     REPORT_TYPES,
 )
-from caseledger.sources.tables import OPERATION_KEY
+from caseledger.sources.tables import OPERATION_IDENTITY, OPERATION_KEY
 
 DEFAULT_SALARY = 13000
 CLAMP_WEEKS = 5
@@ -208,7 +208,7 @@ def incident_log_of(accepted_rows: DataFrame) -> DataFrame:
 def incident_batch(raw: DataFrame) -> tuple[IntakeResult, DataFrame]:
     """Accepted incidents and, second, their audit rows (who entered each and when)."""
     order = incident_order(raw)
-    by_name, bad = check_and_compete(raw, incident_rules(), ["name"], order, "repeated_name")
+    by_name, bad = check_and_compete(raw, incident_rules(), ["name"], order, "repeated_name", n_rows=raw.count())
     by_nr, lost_nr = first_wins(by_name, ["nr"], order, "repeated_nr")
     accepted = by_nr.select("name", "nr", "place")
     log = incident_log_of(by_nr)
@@ -222,6 +222,7 @@ _OP_WIDTHS = {
     "code_name": 3, "op_type": 40, "incident_name": 30, "equipment_name": 20, "leader_code": 1, "agent_code": 1,
 }
 _OP_KEY_TYPED = [c if c != "start_date" else "start_d" for c in OPERATION_KEY]
+_OP_IDENTITY = [c for c in _OP_KEY_TYPED if c in ("start_d", *OPERATION_IDENTITY)]
 
 
 def repaired_operations(raw: DataFrame, weeks: int = CLAMP_WEEKS) -> DataFrame:
@@ -297,8 +298,8 @@ OPERATION_KEY_TYPED = tuple(_OP_KEY_TYPED)
 def operation_batch(raw: DataFrame, parents: dict[str, DataFrame], finished: bool = True) -> IntakeResult:
     rows, rules = _operation_rules(raw, parents, finished)
     order = operation_order(rows.drop(*_OP_FLAGS), finished)
-    winners, rejected = check_and_compete(rows, rules, _OP_KEY_TYPED, order, "repeated_key")
-    rejected = rejected.drop(*_OP_FLAGS, *_OP_READ)
+    winners, rejected = check_and_compete(rows, rules, _OP_KEY_TYPED, order, "repeated_key", _OP_FLAGS, _OP_IDENTITY, raw.count())
+    rejected = rejected.drop(*_OP_READ)
     accepted = typed_operations(winners, finished)
     warn_rules = [
         ("code_name_pattern", ~code_name_ok("code_name")),
@@ -344,14 +345,14 @@ def typed_reports(df: DataFrame) -> DataFrame:
 def report_batch(raw: DataFrame, parents: dict[str, DataFrame]) -> IntakeResult:
     rows, rules = _report_rules(raw, parents)
     order = report_order(rows.drop(*_REPORT_FLAGS))
-    winners, rejected = check_and_compete(rows, rules, ["date_d", "title"], order, "repeated_key")
+    winners, rejected = check_and_compete(rows, rules, ["date_d", "title"], order, "repeated_key", _REPORT_FLAGS, n_rows=raw.count())
     accepted = typed_reports(winners)
     warnings = warnings_of(
         accepted,
         ["report_date", "title"],
         [("report_type", ~_c("report_type").isin(*REPORT_TYPES)), ("negative_count", _c("n_lines") < 0)],
     )
-    return IntakeResult(accepted, rejected.drop(*_REPORT_FLAGS, "date_d"), warnings)
+    return IntakeResult(accepted, rejected.drop("date_d"), warnings)
 
 
 @dataclass(frozen=True)

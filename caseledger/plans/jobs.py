@@ -188,7 +188,7 @@ def operation_version_history(spark: SparkSession, source_dir: str) -> DataFrame
     reg = Registry(spark, source_dir)
     parents = {p: reg.table(p) for p in ("incident", "leader", "field_agent", "equipment")}
     valid, rejected = operation_checks(reg.feeds.operation_finished, parents, has_success=True, stage=True)
-    reg.store.write(version_history(valid), "operation_history")
+    reg.store.write(version_history(valid, valid.count()), "operation_history")
     reg.store.write(rejected, "quarantine_operation_history")
     return reg.store.read("operation_history")
 

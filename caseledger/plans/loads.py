@@ -108,8 +108,9 @@ class Loads:
         months = [r[0].isoformat() for r in valid.select("month").distinct().collect()]
         rivals = self._stored(name, months, before=number).unionByName(valid)
         order = feed.order(rivals.drop("load", "month"))
-        winners, beaten = check_and_compete(rivals, [], feed.key, order, "repeated_key")
-        self.store.write_parts(winners, f"{self.series}/{name}", "month", number)
+        n_rows = rivals.count()
+        winners, beaten = check_and_compete(rivals, [], feed.key, order, "repeated_key", n_rows=n_rows)
+        self.store.write_parts(winners, f"{self.series}/{name}", "month", number, n_rows)
         left = found.where(~again).drop("_arrived")
         for part in (bad.drop(*feed.flags, *feed.read), beaten.drop(*feed.read, "load", "month")):
             left = left.unionByName(part)

@@ -22,7 +22,7 @@ from caseledger.operators.rules import insert_by_name, session_stamp
 from caseledger.plans import intake as rules
 from caseledger.plans.stats import leader_stats
 from caseledger.plans.views import incident_history, leader_names_of, leader_stats_of
-from caseledger.session import store_dir
+from caseledger.session import enough_tasks, store_dir
 from caseledger.sources.storage import TableStore
 from caseledger.sources.tables import OPERATION_IDENTITY, OPERATION_KEY, Tables, table_path
 
@@ -335,7 +335,7 @@ def latest_versions(versions: DataFrame, *placed: str) -> DataFrame:
 VERSION_VALUES = ("end_date", "success", "leader_code", "leader_nr")
 
 
-def version_history(valid: DataFrame) -> DataFrame:
+def version_history(valid: DataFrame, n_rows: int = 0) -> DataFrame:
     """Every version of each eight-column key with the time from which and to which it held.
 
     ``valid`` holds checked rows with their read start (``start_d``) and repaired end
@@ -347,8 +347,9 @@ def version_history(valid: DataFrame) -> DataFrame:
         F.col("success").cast("tinyint").alias("success"), F.col("end_d").alias("end_date"), "leader_code",
         F.col("leader_nr").cast("tinyint").alias("leader_nr"),
     )
-    # Rows meet by key at once, so that neither the grouping nor the windows move them again.
-    together = valid.select(*key, "entered_at", values.alias("v")).repartition(*key)
+    # Rows of an operation meet at once, so that neither the grouping nor the windows move them again.
+    place = ["start_d", *[c for c in OPERATION_IDENTITY if c != "start_date"]]
+    together = valid.select(*key, "entered_at", values.alias("v")).repartition(*enough_tasks(valid.sparkSession, n_rows), *place)
     entered = together.groupBy(*key, "entered_at").agg(F.max("v").alias("v"))
     w = Window.partitionBy(*key).orderBy("entered_at")
     opening = entered.withColumn("before", F.lag("v").over(w)).where(~F.col("v").eqNullSafe(F.col("before")))

@@ -67,6 +67,15 @@ def local_session(app: str = "caseledger", cores: int = 8, checkpoint_dir: str |
     return builder.getOrCreate()
 
 
+TASK_ROWS = 500_000  # rows that a task can sort in memory
+
+
+def enough_tasks(spark: SparkSession, n_rows: int) -> tuple[int, ...]:
+    """The number of tasks for ``repartition`` if rows need more than the session's shuffles have, else none."""
+    tasks = -(-n_rows // TASK_ROWS)
+    return (tasks,) if tasks > int(spark.conf.get("spark.sql.shuffle.partitions")) else ()
+
+
 def materialize(df, label: str = "step"):
     """Write ``df`` to a new folder under the shared folder and read it back.
 

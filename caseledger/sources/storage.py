@@ -19,6 +19,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caseledger.session import enough_tasks
+
 # A version folder: v + at least six digits, with a suffix that grows with time when written by ``write``.
 _VERSION = re.compile(r"^v(\d{6,})(?:-[0-9a-f]+)?$")
 
@@ -140,18 +142,21 @@ class TableStore:
     # -- partition-versioned tables (merges that touch some partitions)
     PART, SPREAD = "_part", "_spread"
 
-    def by_part(self, df: DataFrame, part_col: str, key: list[str] | None = None) -> DataFrame:
+    def by_part(self, df: DataFrame, part_col: str, key: list[str] | None = None, n_rows: int = 0) -> DataFrame:
         """Lay rows out as ``write_parts`` does, rows that agree in ``key`` (all columns by default) together.
 
-        Groupings by ``part_col``, ``SPREAD`` and the key then move no row again.
+        Groupings by ``part_col``, ``SPREAD`` and the key then move no row again.  ``n_rows``
+        makes tasks small enough to sort their rows in memory.
         """
         # Range-partitioning on (partition value, row hash) gives each task a contiguous
         # run of partitions, so files stay few, while a partition holding a large share of
         # the rows is still split over several tasks by the hash.
         spread = F.xxhash64(*[F.col(c) for c in key or df.columns])
-        return df.withColumn(self.SPREAD, spread).repartitionByRange(F.col(part_col), F.col(self.SPREAD))
+        return df.withColumn(self.SPREAD, spread).repartitionByRange(
+            *enough_tasks(self.spark, n_rows), F.col(part_col), F.col(self.SPREAD)
+        )
 
-    def write_parts(self, df: DataFrame, name: str, part_col: str, number: int | None = None) -> str:
+    def write_parts(self, df: DataFrame, name: str, part_col: str, number: int | None = None, n_rows: int = 0) -> str:
         """Write the partitions present in ``df`` (by ``part_col``) as the next version, or as ``number``.
 
         Partitions absent from ``df`` keep the version they had, so a merge rewrites only
@@ -159,7 +164,7 @@ class TableStore:
         Rows that ``by_part`` has laid out are written as they lie.
         """
         target = self._new_version_path(name, number)
-        laid_out = (df if self.SPREAD in df.columns else self.by_part(df, part_col)).drop(self.SPREAD)
+        laid_out = (df if self.SPREAD in df.columns else self.by_part(df, part_col, n_rows=n_rows)).drop(self.SPREAD)
         laid_out.withColumn(self.PART, F.col(part_col).cast("string")).write.mode("errorifexists").partitionBy(
             self.PART
         ).parquet(target)

@@ -1,9 +1,11 @@
 """Physical plans read only the columns a query needs and push filters to the scan."""
 
+from caseledger import session
+from caseledger.operators import intake as guarded
 from caseledger.operators.clustering import slice_of
 from caseledger.operators.near_names import names_within
 from caseledger.plans import activity, stats, views
-from caseledger.plans.intake import repaired_operations
+from caseledger.plans.intake import operation_batch, repaired_operations
 from caseledger.plans.jobs import current_operations
 from caseledger.plans.registry import Registry, version_history
 from caseledger.sources.storage import TableStore
@@ -72,3 +74,22 @@ def test_current_operations_need_no_accepted_table(spark, sf0001, tmp_path):
         assert not Registry(spark, sf0001).store.exists("operation_finished")
     finally:
         spark.conf.unset("caseledger.store.dir")
+
+
+def test_many_rows_are_ranked_in_small_tasks(spark, sf0001, monkeypatch):
+    raw, reg = Tables(spark, sf0001).operation_finished, Registry(spark, sf0001)
+    parents = {p: reg.table(p) for p in ("incident", "leader", "field_agent", "equipment")}
+    usual = operation_batch(raw, parents)
+    monkeypatch.setattr(session, "TASK_ROWS", 100)
+    monkeypatch.setattr(guarded, "MANY_PARENTS", 10)
+    plans, materialize = [], guarded.materialize
+    monkeypatch.setattr(guarded, "materialize", lambda df, label: plans.append((label, _plan(df))) or materialize(df, label))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "3000")
+    try:
+        many = operation_batch(raw, parents)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "REPARTITION_BY_NUM" in dict(plans)["checked"]
+    for part in ("accepted", "rejected", "warnings"):
+        assert getattr(usual, part).exceptAll(getattr(many, part)).isEmpty()
+        assert getattr(many, part).exceptAll(getattr(usual, part)).isEmpty()
