@@ -4,7 +4,7 @@ from caseledger import session
 from caseledger.operators import intake as guarded
 from caseledger.operators.clustering import slice_of
 from caseledger.operators.near_names import names_within
-from caseledger.plans import activity, stats, views
+from caseledger.plans import activity, quality, stats, views
 from caseledger.plans.intake import operation_batch, repaired_operations
 from caseledger.plans.jobs import current_operations
 from caseledger.plans.registry import Registry, version_history
@@ -93,3 +93,8 @@ def test_many_rows_are_ranked_in_small_tasks(spark, sf0001, monkeypatch):
     for part in ("accepted", "rejected", "warnings"):
         assert getattr(usual, part).exceptAll(getattr(many, part)).isEmpty()
         assert getattr(many, part).exceptAll(getattr(usual, part)).isEmpty()
+
+
+def test_copies_meet_before_they_are_counted(spark, sf0001):
+    plan = _plan(quality.operation_exact_duplicates(spark, sf0001))
+    assert "HashAggregate" in plan and "HashAggregate" not in plan.split("Exchange ", 1)[1]
