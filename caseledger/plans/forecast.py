@@ -104,12 +104,16 @@ class SuccessFeatures:
 
     def __init__(self, finished: DataFrame, field_agent: DataFrame, train_before: datetime.date = TRAIN_BEFORE):
         self.train_before = train_before
-        ops = operation_frame(finished)
-        self.train_ops = ops.where(F.col("start_date") < F.lit(train_before))
+        # Rates and features read these several times; each is grouped from the feed once.
+        self.finished = finished
+        self.ops = materialize(operation_frame(finished), "operations")
+        self.teams = materialize(self.members(finished), "teams")
+        self.train_ops = self.ops.where(F.col("start_date") < F.lit(train_before))
         prior_row = self.train_ops.where(F.col("label").isNotNull()).agg(F.avg("label").alias("p"))
         self.prior = prior_row.first()["p"] or 0.5
-        self.agent_stats = _member_stats(self.train_ops, self.members(finished), ["agent_code", "agent_nr"])
-        self.leader_stats = _member_stats(self.train_ops, self.leaders(self.train_ops), ["leader_code", "leader_nr"])
+        self.agent_stats = materialize(_member_stats(self.train_ops, self.teams, ["agent_code", "agent_nr"]), "agent-rates")
+        leaders = _member_stats(self.train_ops, self.leaders(self.train_ops), ["leader_code", "leader_nr"])
+        self.leader_stats = materialize(leaders, "leader-rates")
         self.competence = _competence(field_agent)
 
     @staticmethod
@@ -141,9 +145,9 @@ class SuccessFeatures:
         return out.withColumn(name, _smoothed(s, n, self.prior)).drop("s", "n", "s_f", "n_f")
 
     def features(self, rows: DataFrame) -> DataFrame:
-        ops = operation_frame(rows)
+        ops, teams = (self.ops, self.teams) if rows is self.finished else (operation_frame(rows), self.members(rows))
         folds = self._folds(ops)
-        team = self.members(rows).join(folds, list(IDENTITY))
+        team = teams.join(folds, list(IDENTITY))
         team = self._rate(team, self.agent_stats, ["agent_code", "agent_nr"], "agent_rate")
         team = team.join(self.competence, ["agent_code", "agent_nr"], "left")
         team_stats = team.groupBy(*IDENTITY).agg(

@@ -4,7 +4,7 @@ from caseledger import session
 from caseledger.operators import intake as guarded
 from caseledger.operators.clustering import slice_of
 from caseledger.operators.near_names import names_within
-from caseledger.plans import activity, quality, stats, views
+from caseledger.plans import activity, forecast, quality, stats, views
 from caseledger.plans.intake import operation_batch, repaired_operations
 from caseledger.plans.jobs import current_operations
 from caseledger.plans.registry import Registry, version_history
@@ -98,3 +98,10 @@ def test_many_rows_are_ranked_in_small_tasks(spark, sf0001, monkeypatch):
 def test_copies_meet_before_they_are_counted(spark, sf0001):
     plan = _plan(quality.operation_exact_duplicates(spark, sf0001))
     assert "HashAggregate" in plan and "HashAggregate" not in plan.split("Exchange ", 1)[1]
+
+
+def test_success_features_group_the_feed_once(spark, sf0001):
+    t = Tables(spark, sf0001)
+    finished = t.operation_finished
+    plan = _plan(forecast.SuccessFeatures(finished, t.field_agent).features(finished))
+    assert "operation_finished.parquet" not in plan
