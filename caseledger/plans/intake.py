@@ -363,13 +363,14 @@ class DatedFeed:
     flags: Sequence[str]  # columns that only the rules need
     read: Sequence[str]  # dates as read
     key: Sequence[str]
+    together: Sequence[str]  # columns of the key whose rows stay side by side
     order: Callable[[DataFrame], list[Column]]
     typed: Callable[[DataFrame], DataFrame]
 
 
 def _operations(finished: bool) -> DatedFeed:
     return DatedFeed(
-        lambda raw, parents: _operation_rules(raw, parents, finished), _OP_FLAGS, _OP_READ, _OP_KEY_TYPED,
+        lambda raw, parents: _operation_rules(raw, parents, finished), _OP_FLAGS, _OP_READ, _OP_KEY_TYPED, _OP_IDENTITY,
         lambda rows: operation_order(rows, finished), lambda rows: typed_operations(rows, finished),
     )
 
@@ -377,7 +378,9 @@ def _operations(finished: bool) -> DatedFeed:
 DATED_FEEDS = {
     "operation_finished": _operations(True),
     "operation_ongoing": _operations(False),
-    "report": DatedFeed(_report_rules, _REPORT_FLAGS, ("date_d",), ("date_d", "title"), report_order, typed_reports),
+    "report": DatedFeed(
+        _report_rules, _REPORT_FLAGS, ("date_d",), ("date_d", "title"), ("date_d", "title"), report_order, typed_reports
+    ),
 }
 
 

@@ -12,7 +12,7 @@ of their key's date, and only months that a load touches are read and written.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -97,8 +97,10 @@ class Loads:
 
     def _load_dated(self, number: int, name: str, fresh: DataFrame, parents: dict[str, DataFrame], arrived: DataFrame) -> None:
         feed, refused = DATED_FEEDS[name], self.quarantine(name, number)
-        found = refused.join(arrived.withColumn("_arrived", F.lit(True)), "incident_name", "left")
-        again = F.coalesce(F.col("_arrived"), F.lit(False)) & F.array_contains("reasons", "orphan")
+        # Only rows without a parent meet the incidents that have arrived.
+        orphan = F.array_contains("reasons", "orphan")
+        found = refused.where(orphan).join(arrived.withColumn("_arrived", F.lit(True)), "incident_name", "left")
+        again = F.col("_arrived").isNotNull()
         rows = fresh.unionByName(found.where(again).select(*fresh.columns))
         valid, bad = split_valid(*feed.rules(rows, parents), stage=True)
 
@@ -108,11 +110,14 @@ class Loads:
         months = [r[0].isoformat() for r in valid.select("month").distinct().collect()]
         rivals = self._stored(name, months, before=number).unionByName(valid)
         order = feed.order(rivals.drop("load", "month"))
-        n_rows = rivals.count()
-        winners, beaten = check_and_compete(rivals, [], feed.key, order, "repeated_key", n_rows=n_rows)
-        self.store.write_parts(winners, f"{self.series}/{name}", "month", number, n_rows)
-        left = found.where(~again).drop("_arrived")
-        for part in (bad.drop(*feed.flags, *feed.read), beaten.drop(*feed.read, "load", "month")):
+        # Rows are laid out for their table first and compete where they lie, so a load moves and writes them once.
+        placed = self.store.by_part(rivals, "month", feed.together, rivals.count())
+        w = Window.partitionBy("month", self.store.SPREAD, *feed.key).orderBy(*order)
+        ranked = placed.withColumn("_beaten", F.row_number().over(w) > 1)
+        version = self.store.write_parts(ranked, f"{self.series}/{name}", "month", number, aside="_beaten")
+        beaten = _refused(self.store.read_aside(version, rivals.schema), "repeated_key")
+        left = refused.where(~orphan)
+        for part in (found.where(~again).drop("_arrived"), bad.drop(*feed.flags, *feed.read), beaten.drop(*feed.read, "load", "month")):
             left = left.unionByName(part)
         self.store.write(left.select(*refused.columns), f"{self.series}/quarantine_{name}", number)
 

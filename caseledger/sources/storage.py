@@ -15,6 +15,7 @@ import hashlib
 import re
 import time
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -140,9 +141,9 @@ class TableStore:
         return reader.parquet(*paths)
 
     # -- partition-versioned tables (merges that touch some partitions)
-    PART, SPREAD = "_part", "_spread"
+    PART, SPREAD, ASIDE = "_part", "_spread", "aside"
 
-    def by_part(self, df: DataFrame, part_col: str, key: list[str] | None = None, n_rows: int = 0) -> DataFrame:
+    def by_part(self, df: DataFrame, part_col: str, key: Sequence[str] | None = None, n_rows: int = 0) -> DataFrame:
         """Lay rows out as ``write_parts`` does, rows that agree in ``key`` (all columns by default) together.
 
         Groupings by ``part_col``, ``SPREAD`` and the key then move no row again.  ``n_rows``
@@ -156,20 +157,31 @@ class TableStore:
             *enough_tasks(self.spark, n_rows), F.col(part_col), F.col(self.SPREAD)
         )
 
-    def write_parts(self, df: DataFrame, name: str, part_col: str, number: int | None = None, n_rows: int = 0) -> str:
+    def write_parts(self, df: DataFrame, name: str, part_col: str, number: int | None = None, aside: str | None = None) -> str:
         """Write the partitions present in ``df`` (by ``part_col``) as the next version, or as ``number``.
 
         Partitions absent from ``df`` keep the version they had, so a merge rewrites only
         what it touches.  ``part_col`` stays in the files; the folder name repeats it.
-        Rows that ``by_part`` has laid out are written as they lie.
+        Rows that ``by_part`` has laid out are written as they lie.  Rows in which the flag
+        ``aside`` is true are no part of the table; ``read_aside`` finds them in the returned folder.
         """
         target = self._new_version_path(name, number)
-        laid_out = (df if self.SPREAD in df.columns else self.by_part(df, part_col, n_rows=n_rows)).drop(self.SPREAD)
-        laid_out.withColumn(self.PART, F.col(part_col).cast("string")).write.mode("errorifexists").partitionBy(
+        laid_out = (df if self.SPREAD in df.columns else self.by_part(df, part_col)).drop(self.SPREAD)
+        folder = F.col(part_col).cast("string")
+        if aside:
+            folder = F.when(F.col(aside), F.lit(self.ASIDE)).otherwise(folder)
+        laid_out.withColumn(self.PART, folder).drop(*filter(None, [aside])).write.mode("errorifexists").partitionBy(
             self.PART
         ).parquet(target)
         return target
 
+    def read_aside(self, version_path: str, schema) -> DataFrame:
+        """The rows that ``write_parts`` put aside in this version."""
+        folder = f"{self.PART}={self.ASIDE}"
+        if folder not in self._children(version_path):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(f"{version_path}/{folder}")
+
     def part_paths(self, name: str, values: list[str] | None = None, before: int | None = None) -> list[str]:
         """Folders of the newest committed version of each partition (optionally only
         of the partitions named by ``values``, as written in the folder names, and of
@@ -180,7 +192,7 @@ class TableStore:
             if (before is not None and number >= before) or not self._committed(folder):
                 continue
             for child in self._children(folder):
-                if child.startswith(f"{self.PART}="):
+                if child.startswith(f"{self.PART}=") and child != f"{self.PART}={self.ASIDE}":
                     latest[child] = f"{folder}/{child}"
         if values is not None:
             wanted = {f"{self.PART}={x}" for x in values}
