@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from caseledger.operators.operations import IDENTITY, operation_rows
 from caseledger.plans.registry import Registry
-from caseledger.session import materialize
+from caseledger.session import enough_tasks, materialize
 from caseledger.sources.storage import TableStore
 from caseledger.sources.tables import Tables, table_path
 
@@ -51,23 +51,24 @@ def _competence(field_agent: DataFrame) -> DataFrame:
 
 
 def operation_frame(rows: DataFrame) -> DataFrame:
-    """One row per operation: identity, label (when known), span and team size."""
-    ops = operation_rows(rows, "end_date", "agent_code", "agent_nr", "leader_code", "leader_nr", "equipment_nr")
-    has_success = "success" in ops.columns
-    aggs = [
+    """One row per operation: identity, label (when known), span, leader and team (its distinct agents)."""
+    ops = operation_rows(rows, "end_date", "agent_code", "agent_nr", "leader_code", "leader_nr")
+    # Rows of an operation meet first, so that its distinct agents need no move of their own.
+    placed = ops.repartition(*enough_tasks(rows.sparkSession, rows.count()), *IDENTITY)
+    agent = F.when(F.col("agent_code").isNotNull() & F.col("agent_nr").isNotNull(), F.struct("agent_code", "agent_nr"))
+    success = F.min("success") if "success" in ops.columns else F.lit(None).cast("int")
+    out = placed.groupBy(*IDENTITY).agg(
         F.max("end_date").alias("planned_end"),
-        F.count_distinct("agent_code", "agent_nr").alias("team_size"),
+        F.collect_set(agent).alias("team"),
         F.min(F.struct("leader_code", "leader_nr")).alias("leader"),
-    ]
-    if has_success:
-        aggs.append(F.min("success").alias("min_success"))
-    out = ops.groupBy(*IDENTITY).agg(*aggs)
-    if has_success:
-        out = out.withColumn("label", F.when(F.col("min_success").isNotNull(), (F.col("min_success") == 1).cast("double")))
-    else:
-        out = out.withColumn("label", F.lit(None).cast("double"))
-    return out.withColumn("span_days", F.datediff("planned_end", "start_date").cast("double")).withColumn(
-        "start_month", F.month("start_date").cast("double")
+        success.alias("min_success"),
+    )
+    return out.select(
+        *IDENTITY,
+        F.when(F.col("min_success").isNotNull(), (F.col("min_success") == 1).cast("double")).alias("label"),
+        F.datediff("planned_end", "start_date").cast("double").alias("span_days"),
+        F.month("start_date").cast("double").alias("start_month"),
+        F.size("team").alias("team_size"), "team", "leader.leader_code", "leader.leader_nr",
     )
 
 
@@ -79,10 +80,9 @@ def _fold() -> F.Column:
     return F.pmod(F.xxhash64(*IDENTITY), F.lit(FOLDS)).cast("int")
 
 
-def _member_stats(train_ops: DataFrame, members: DataFrame, member: list[str]) -> DataFrame:
+def _member_stats(labelled: DataFrame, member: list[str]) -> DataFrame:
     """Per member and fold: labelled training operations ``n_f`` and successes ``s_f``,
     with the member's totals ``s`` and ``n`` over all folds."""
-    labelled = members.join(train_ops.select(*IDENTITY, "label"), list(IDENTITY)).where(F.col("label").isNotNull())
     by_fold = labelled.groupBy(*member, _fold().alias("fold")).agg(
         F.sum("label").alias("s_f"), F.count(F.lit(1)).alias("n_f")
     )
@@ -104,37 +104,18 @@ class SuccessFeatures:
 
     def __init__(self, finished: DataFrame, field_agent: DataFrame, train_before: datetime.date = TRAIN_BEFORE):
         self.train_before = train_before
-        # Rates and features read these several times; each is grouped from the feed once.
+        # Rates and features read these several times; the feed is grouped once.
         self.finished = finished
         self.ops = materialize(operation_frame(finished), "operations")
-        self.teams = materialize(self.members(finished), "teams")
-        self.train_ops = self.ops.where(F.col("start_date") < F.lit(train_before))
-        prior_row = self.train_ops.where(F.col("label").isNotNull()).agg(F.avg("label").alias("p"))
-        self.prior = prior_row.first()["p"] or 0.5
-        self.agent_stats = materialize(_member_stats(self.train_ops, self.teams, ["agent_code", "agent_nr"]), "agent-rates")
-        leaders = _member_stats(self.train_ops, self.leaders(self.train_ops), ["leader_code", "leader_nr"])
-        self.leader_stats = materialize(leaders, "leader-rates")
+        labelled = self.ops.where(self._in_training())
+        self.prior = labelled.agg(F.avg("label").alias("p")).first()["p"] or 0.5
+        members = labelled.select(*IDENTITY, "label", F.inline("team"))
+        self.agent_stats = materialize(_member_stats(members, ["agent_code", "agent_nr"]), "agent-rates")
+        self.leader_stats = materialize(_member_stats(labelled, ["leader_code", "leader_nr"]), "leader-rates")
         self.competence = _competence(field_agent)
 
-    @staticmethod
-    def members(rows: DataFrame) -> DataFrame:
-        return (
-            operation_rows(rows, "agent_code", "agent_nr")
-            .where(F.col("agent_code").isNotNull() & F.col("agent_nr").isNotNull())
-            .select(*IDENTITY, "agent_code", "agent_nr")
-            .distinct()
-        )
-
-    @staticmethod
-    def leaders(ops: DataFrame) -> DataFrame:
-        return ops.select(
-            *IDENTITY, F.col("leader.leader_code").alias("leader_code"), F.col("leader.leader_nr").alias("leader_nr")
-        )
-
-    def _folds(self, ops: DataFrame) -> DataFrame:
-        """Per operation: its fold when it is a labelled training operation, else -1."""
-        in_train = (F.col("start_date") < F.lit(self.train_before)) & F.col("label").isNotNull()
-        return ops.select(*IDENTITY, F.when(in_train, _fold()).otherwise(F.lit(-1)).alias("fold"))
+    def _in_training(self) -> F.Column:
+        return (F.col("start_date") < F.lit(self.train_before)) & F.col("label").isNotNull()
 
     def _rate(self, keyed: DataFrame, stats: DataFrame, member: list[str], name: str) -> DataFrame:
         totals = stats.select(*member, "s", "n").distinct()
@@ -145,28 +126,26 @@ class SuccessFeatures:
         return out.withColumn(name, _smoothed(s, n, self.prior)).drop("s", "n", "s_f", "n_f")
 
     def features(self, rows: DataFrame) -> DataFrame:
-        ops, teams = (self.ops, self.teams) if rows is self.finished else (operation_frame(rows), self.members(rows))
-        folds = self._folds(ops)
-        team = teams.join(folds, list(IDENTITY))
+        ops = self.ops if rows is self.finished else operation_frame(rows)
+        # A labelled training operation has its fold, others -1.
+        ops = ops.withColumn("fold", F.when(self._in_training(), _fold()).otherwise(F.lit(-1)))
+        facts = [c for c in ops.columns if c != "team"]
+        team = ops.select(*facts, F.inline_outer("team"))
         team = self._rate(team, self.agent_stats, ["agent_code", "agent_nr"], "agent_rate")
         team = team.join(self.competence, ["agent_code", "agent_nr"], "left")
-        team_stats = team.groupBy(*IDENTITY).agg(
-            F.avg("agent_rate").alias("agent_rate_mean"),
-            F.min("agent_rate").alias("agent_rate_min"),
-            F.max("agent_rate").alias("agent_rate_max"),
+        rate = F.when(F.col("agent_code").isNotNull(), F.col("agent_rate"))
+        # What is known of an operation goes along, so that nothing is joined to it afterwards.
+        out = team.groupBy(*facts).agg(
+            F.avg(rate).alias("agent_rate_mean"),
+            F.min(rate).alias("agent_rate_min"),
+            F.max(rate).alias("agent_rate_max"),
             F.avg("competence").alias("competence_mean"),
             F.min("competence").alias("competence_min"),
         )
-        lead = self.leaders(ops).join(folds, list(IDENTITY))
-        lead = self._rate(lead, self.leader_stats, ["leader_code", "leader_nr"], "leader_rate").select(
-            *IDENTITY, "leader_rate"
-        )
-        out = ops.join(team_stats, list(IDENTITY), "left").join(lead, list(IDENTITY), "left")
-        filled = {c: -1.0 for c in NUMERIC}
-        filled["leader_rate"] = self.prior
+        out = self._rate(out, self.leader_stats, ["leader_code", "leader_nr"], "leader_rate")
         out = out.select(*IDENTITY, "label", F.col("op_type").alias("op_type_cat"),
                          *[F.col(c).cast("double").alias(c) for c in NUMERIC])
-        return out.na.fill(filled)
+        return out.na.fill({c: -1.0 for c in NUMERIC})
 
 
 def success_pipeline() -> Pipeline:
@@ -222,6 +201,5 @@ def ongoing_success_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     else:
         model, feats, _ = train_and_score(t.operation_finished, t.field_agent)
         model.write().overwrite().save(store.path(name))
-    done = operation_rows(t.operation_finished).select(*IDENTITY).distinct()
-    frame = feats.features(t.operation_ongoing).join(done, list(IDENTITY), "left_anti")
+    frame = feats.features(t.operation_ongoing).join(feats.ops.select(*IDENTITY), list(IDENTITY), "left_anti")
     return p_success(model.transform(frame))

@@ -105,3 +105,17 @@ def test_success_features_group_the_feed_once(spark, sf0001):
     finished = t.operation_finished
     plan = _plan(forecast.SuccessFeatures(finished, t.field_agent).features(finished))
     assert "operation_finished.parquet" not in plan
+
+
+def test_rows_of_an_operation_are_moved_once_for_its_team(spark):
+    # Made-up rows: one agent twice, one without a number.
+    rows = spark.createDataFrame(
+        [("A10", "Spaning", "2020-1-5", "2020-01-15", "Myr 1", s, "L", 1, a, n) for s, a, n in ((1, "A", 1), (0, "A", 1), (None, "B", 2), (1, "C", None))],
+        "code_name string, op_type string, start_date string, end_date string, incident_name string, success int, "
+        "leader_code string, leader_nr int, agent_code string, agent_nr int",
+    )
+    ops = forecast.operation_frame(rows)
+    assert _plan(ops).count("Exchange ") == 1
+    (op,) = ops.collect()
+    assert sorted(map(tuple, op.team)) == [("A", 1), ("B", 2)]
+    assert (op.label, op.span_days, op.team_size, op.leader_code, op.leader_nr) == (0.0, 10.0, 2, "L", 1)
